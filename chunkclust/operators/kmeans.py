@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkclust.functions.vectors import euclid, nearest
+from chunkclust.operators.kmeans_local import fit_in_tasks
+from chunkclust.session import ship_package
 
 # Largest centroid table (rows of (fit, restart, cluster)) shipped to every
 # task as a broadcast; beyond it the assignment uses a shuffle join.
@@ -44,6 +46,10 @@ MAX_BROADCAST_CENTROIDS = 2_000_000
 # Mask of the member-id hash summed per cluster to detect unchanged clusters;
 # 24 bits keep the sum exact for up to 2^39 points per cluster.
 _SIG_MASK = (1 << 24) - 1
+# Fits with at most this many points are fitted inside one task each (and
+# pick farthest-point seeds there); larger fits use one Spark job per Lloyd
+# iteration and per farthest pick.
+MAX_IN_TASK_POINTS = 50_000
 
 CENT_SCHEMA = T.StructType([
     T.StructField("gid", T.LongType()), T.StructField("restart", T.IntegerType()),
@@ -165,6 +171,13 @@ class _Batch:
                  .select("gid", "restart", "p.point_id", "p.coords").toPandas())
         picks = {(int(r.gid), int(r.restart)): [(int(r.point_id), [float(x) for x in r.coords])]
                  for r in first.itertuples()}
+        small = [(g, r) for (g, r) in picks if self.n_distinct.get(g, 0) <= MAX_IN_TASK_POINTS
+                 and self.k_eff[g] > 1]
+        if small:
+            for key, got in self._farthest_in_tasks(small, picks).items():
+                picks[key] = got
+                if len(got) < self.k_eff[key[0]]:
+                    self.k_eff[key[0]] = len(got)
         sch = T.StructType([T.StructField("gid", T.LongType()), T.StructField("restart", T.IntegerType()),
                             T.StructField("chosen", T.ArrayType(T.ArrayType(T.DoubleType())))])
         while True:
@@ -190,6 +203,26 @@ class _Batch:
         rows = [(g, r, j, pid, c) for (g, r), p in picks.items() for j, (pid, c) in enumerate(p)]
         return pd.DataFrame(rows, columns=["gid", "restart", "cluster_id", "point_id", "coords"])
 
+    def _farthest_in_tasks(self, keys: list[tuple[int, int]], picks: dict) -> dict:
+        """Farthest-point picks 1.. of small fits, one Arrow task per (fit, restart).
+
+        Same rule and summation order as the distributed loop; used only for
+        fits with at most MAX_IN_TASK_POINTS distinct vectors.
+        """
+        rows = [(g, r, int(self.k_eff[g]), picks[(g, r)][0][0], picks[(g, r)][0][1]) for g, r in keys]
+        sch = T.StructType([T.StructField("gid", T.LongType()), T.StructField("restart", T.IntegerType()),
+                            T.StructField("m", T.IntegerType()), T.StructField("first_id", T.LongType()),
+                            T.StructField("first_c", T.ArrayType(T.DoubleType()))])
+        ship_package(self.spark)
+        req = F.broadcast(self.spark.createDataFrame(rows, sch))
+        d = self.distinct.join(req, "gid").select("gid", "restart", "m", "first_id", "first_c", "point_id", "coords")
+        out = d.groupBy("gid", "restart").applyInPandas(_farthest_group, _PICK_SCHEMA).toPandas()
+        res: dict = {}
+        for (g, r), grp in out.groupby(["gid", "restart"]):
+            grp = grp.sort_values("cluster_id")
+            res[(int(g), int(r))] = [(int(x.point_id), [float(v) for v in x.coords]) for x in grp.itertuples()]
+        return res
+
     # -- Lloyd iterations -----------------------------------------------------------------
     def step(self, cents: dict) -> pd.DataFrame:
         """One assignment + aggregation over all (gid, restart) in ``cents``.
@@ -212,6 +245,41 @@ class _Batch:
         return agg.toPandas()
 
 
+_PICK_SCHEMA = T.StructType([
+    T.StructField("gid", T.LongType()), T.StructField("restart", T.IntegerType()),
+    T.StructField("cluster_id", T.IntegerType()), T.StructField("point_id", T.LongType()),
+    T.StructField("coords", T.ArrayType(T.DoubleType())),
+])
+
+
+def _dist_rows(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Euclidean distance of every row to c, summing dimensions in order."""
+    acc = np.zeros(x.shape[0])
+    for j in range(x.shape[1]):
+        acc = acc + (x[:, j] - c[j]) * (x[:, j] - c[j])
+    return np.sqrt(acc)
+
+
+def _farthest_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sequential farthest-point picks over one fit's distinct vectors."""
+    g, r, m = int(pdf.gid.iloc[0]), int(pdf.restart.iloc[0]), int(pdf.m.iloc[0])
+    x = np.stack([np.asarray(v, dtype=float) for v in pdf.coords.values])
+    ids = pdf.point_id.to_numpy(dtype=np.int64)
+    c0 = np.asarray(pdf.first_c.iloc[0], dtype=float)
+    chosen = [(int(pdf.first_id.iloc[0]), c0)]
+    alive = ~np.all(x == c0, axis=1)
+    score = _dist_rows(x, c0)
+    while len(chosen) < m and alive.any():
+        cand = np.flatnonzero(alive)
+        best = cand[np.lexsort((ids[cand], -score[cand]))[0]]
+        c = x[best]
+        chosen.append((int(ids[best]), c))
+        alive &= ~np.all(x == c, axis=1)
+        score = score + _dist_rows(x, c)
+    return pd.DataFrame({"gid": g, "restart": r, "cluster_id": list(range(len(chosen))),
+                         "point_id": [p for p, _ in chosen], "coords": [list(map(float, c)) for _, c in chosen]})
+
+
 def _collect_steps(df: pd.DataFrame) -> dict:
     """{(gid, restart): {cid: (n, sums array, sig, d2)}} from a step frame."""
     out: dict = {}
@@ -234,11 +302,62 @@ def fit_kmeans(spark: SparkSession, points: DataFrame, specs: list[KMeansSpec],
     for s in specs:
         if s.init not in ("random", "farthest", "given"):
             raise ValueError(f"unknown initialisation {s.init!r} for fit {s.gid}")
-    b = _Batch(spark, points, specs)
+    given = given or {}
+    pts = points.select(F.col("gid").cast("long").alias("gid"), "point_id", "coords").persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit(b, specs, given or {})
+        counts = {int(r["gid"]): int(r["count"]) for r in pts.groupBy("gid").count().collect()}
+        small = [s for s in specs if 0 < counts.get(s.gid, 0) <= MAX_IN_TASK_POINTS]
+        large = [s for s in specs if counts.get(s.gid, 0) > MAX_IN_TASK_POINTS]
+        parts = []
+        if small:
+            keep = F.broadcast(spark.createDataFrame([(s.gid,) for s in small], "gid long"))
+            ship_package(spark)
+            parts.append(_from_long_form(fit_in_tasks(pts.join(keep, "gid"), small, given)))
+        if large:
+            keep = F.broadcast(spark.createDataFrame([(s.gid,) for s in large], "gid long"))
+            b = _Batch(spark, pts.join(keep, "gid"), large)
+            try:
+                parts.append(_fit(b, large, given))
+            finally:
+                b.release()
+        k_eff = {s.gid: 0 for s in specs}
+        for f in parts:
+            k_eff.update(f.k_eff)
+        if not parts:
+            return KMeansFit(pd.DataFrame(columns=["gid", "cluster_id", "coords", "n_points"]),
+                             pd.DataFrame(columns=["gid", "restart", "inertia", "iterations", "converged", "chosen"]),
+                             pd.DataFrame(columns=["gid", "restart", "cluster_id", "point_id", "coords"]),
+                             pd.DataFrame(columns=["gid", "restart", "iteration", "cluster_id", "point_id", "coords"]),
+                             k_eff)
+        return KMeansFit(*(pd.concat([getattr(f, a) for f in parts], ignore_index=True)
+                           for a in ("centroids", "restarts", "seeds", "reseeds")), k_eff)
     finally:
-        b.release()
+        pts.unpersist()
+
+
+def _from_long_form(t: pd.DataFrame) -> KMeansFit:
+    """KMeansFit from the long-form rows of the in-task path."""
+    c = t[t.kind == "C"]
+    centroids = pd.DataFrame({"gid": c.gid.astype("int64"), "cluster_id": c.cluster_id.astype("int64"),
+                              "coords": c.coords, "n_points": c.n.astype("int64")})
+    r = t[t.kind == "R"]
+    restarts = pd.DataFrame({"gid": r.gid.astype("int64"), "restart": r.restart.astype("int64"),
+                             "inertia": r.inertia.astype(float), "iterations": r.iterations.astype("int64"),
+                             "converged": r.converged.astype(bool)})
+    restarts = restarts.sort_values(["gid", "inertia", "restart"]).reset_index(drop=True)
+    restarts["chosen"] = ~restarts.duplicated("gid")
+    restarts = restarts.sort_values(["gid", "restart"]).reset_index(drop=True)
+    sd = t[t.kind == "S"]
+    seeds = pd.DataFrame({"gid": sd.gid.astype("int64"), "restart": sd.restart.astype("int64"),
+                          "cluster_id": sd.cluster_id.astype("int64"), "point_id": sd.point_id, "coords": sd.coords})
+    e = t[t.kind == "E"]
+    reseeds = pd.DataFrame({"gid": e.gid.astype("int64"), "restart": e.restart.astype("int64"),
+                            "iteration": e.iteration.astype("int64"), "cluster_id": e.cluster_id.astype("int64"),
+                            "point_id": e.point_id.astype("int64"), "coords": e.coords})
+    k = t[t.kind == "K"]
+    return KMeansFit(centroids.reset_index(drop=True), restarts, seeds.reset_index(drop=True),
+                     reseeds.reset_index(drop=True), {int(a): int(b) for a, b in zip(k.gid, k.k_eff)})
 
 
 def _fit(b: _Batch, specs: list[KMeansSpec], given: dict) -> KMeansFit:

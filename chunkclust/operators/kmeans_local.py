@@ -1,0 +1,169 @@
+"""k-means of small fits inside one Arrow task per fit.
+
+Many fits of a batch are small (the retained points of a run, a sample of a
+first chunk).  Iterating them with one Spark job per Lloyd step costs job
+overhead per iteration; a fit of at most ``MAX_IN_TASK_POINTS`` points is
+instead fitted completely in one ``applyInPandas`` task.  The rules are those
+of :mod:`chunkclust.operators.kmeans`, including every random choice: the
+task recomputes Spark's ``xxhash64`` of (seed, fit id, restart, salt, point
+id) with the same byte encoding, so both paths pick the same seeds and
+re-seeds.
+"""
+
+from __future__ import annotations
+
+import struct
+
+import numpy as np
+import pandas as pd
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_M64 = (1 << 64) - 1
+
+OUT_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("gid", T.LongType()),
+    T.StructField("restart", T.IntegerType()), T.StructField("cluster_id", T.IntegerType()),
+    T.StructField("point_id", T.LongType()), T.StructField("coords", T.ArrayType(T.DoubleType())),
+    T.StructField("n", T.LongType()), T.StructField("inertia", T.DoubleType()),
+    T.StructField("iterations", T.IntegerType()), T.StructField("converged", T.BooleanType()),
+    T.StructField("iteration", T.IntegerType()), T.StructField("k_eff", T.IntegerType()),
+])
+
+
+def _signed(u: int) -> int:
+    return u - (1 << 64) if u >= (1 << 63) else u
+
+
+def spark_xxhash64(parts: list) -> int:
+    """Spark's xxhash64 over typed values: ('l', long), ('i', int) or ('s', string), seed 42."""
+    h = 42
+    for kind, v in parts:
+        if kind == "l":
+            data = struct.pack("<q", v)
+        elif kind == "i":
+            data = struct.pack("<i", v)
+        else:
+            data = v.encode("utf-8")
+        h = _signed(xxhash.xxh64_intdigest(data, seed=h & _M64))
+    return h
+
+
+def _dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """(n, k) Euclidean distances, summing dimensions in order."""
+    acc = np.zeros((x.shape[0], c.shape[0]))
+    for j in range(x.shape[1]):
+        t = x[:, j:j + 1] - c[None, :, j]
+        acc = acc + t * t
+    return np.sqrt(acc)
+
+
+def _ranked(ids: np.ndarray, hashes: list) -> np.ndarray:
+    """Indexes ordered by (hash, id)."""
+    return np.lexsort((ids, np.asarray(hashes, dtype=np.int64)))
+
+
+def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    gid = int(pdf.gid.iloc[0])
+    k, max_iter, init = int(pdf.k.iloc[0]), int(pdf.max_iter.iloc[0]), str(pdf.init.iloc[0])
+    n_init, seed = int(pdf.n_init.iloc[0]), int(pdf.seed.iloc[0])
+    given = pdf.given.iloc[0]
+    x = np.stack([np.asarray(v, dtype=float) for v in pdf.coords.values])
+    ids = pdf.point_id.to_numpy(dtype=np.int64)
+    first_of: dict = {}
+    for i, row in enumerate(map(tuple, x)):
+        j = first_of.get(row)
+        if j is None or ids[i] < ids[j]:
+            first_of[row] = i
+    dix = np.array(sorted(first_of.values()), dtype=np.int64)
+    dx, dids = x[dix], ids[dix]
+    out: list = []
+
+    def row(kind, **kw):
+        base = dict(kind=kind, gid=gid, restart=None, cluster_id=None, point_id=None, coords=None, n=None,
+                    inertia=None, iterations=None, converged=None, iteration=None, k_eff=None)
+        base.update(kw)
+        out.append(base)
+
+    k_eff = min(k, len(dix))
+    finals = []
+    for r in range(n_init):
+        if init == "random":
+            h = [spark_xxhash64([("l", seed), ("l", gid), ("i", r), ("s", "seed"), ("l", int(p))]) for p in dids]
+            pick = _ranked(dids, h)[:k_eff]
+            seeds = [(int(dids[i]), dx[i]) for i in pick]
+        elif init == "farthest":
+            h = [spark_xxhash64([("l", seed), ("l", gid), ("i", r), ("s", "first"), ("l", int(p))]) for p in ids]
+            f = _ranked(ids, h)[0]
+            seeds = [(int(ids[f]), x[f])]
+            alive = ~np.all(dx == x[f], axis=1)
+            score = _dist(dx, x[f][None, :])[:, 0]
+            while len(seeds) < k_eff and alive.any():
+                cand = np.flatnonzero(alive)
+                b = cand[np.lexsort((dids[cand], -score[cand]))[0]]
+                seeds.append((int(dids[b]), dx[b]))
+                alive &= ~np.all(dx == dx[b], axis=1)
+                score = score + _dist(dx, dx[b][None, :])[:, 0]
+            k_eff = min(k_eff, len(seeds))
+        else:
+            seeds = [(None, np.asarray(c, dtype=float)) for c in given]
+        for j, (p, c) in enumerate(seeds):
+            row("S", restart=r, cluster_id=j, point_id=p, coords=[float(v) for v in c])
+        cents = np.stack([c for _, c in seeds])
+        kk = cents.shape[0]
+        prev = None
+        converged, it, stats = False, 0, None
+        while it < max_iter:
+            it += 1
+            d = _dist(x, cents)
+            lab = np.argmin(d, axis=1)
+            best = d[np.arange(len(lab)), lab]
+            counts = np.bincount(lab, minlength=kk)
+            sums = np.stack([np.bincount(lab, weights=x[:, j], minlength=kk) for j in range(x.shape[1])], axis=1)
+            empties = [c for c in range(kk) if counts[c] == 0]
+            with np.errstate(invalid="ignore", divide="ignore"):
+                new = sums / counts[:, None]
+            if not empties and ((prev is not None and np.array_equal(lab, prev)) or np.array_equal(new, cents)):
+                converged, stats = True, (counts, float(np.sum(best * best)))
+                break
+            prev = lab
+            if empties:
+                h = [spark_xxhash64([("l", seed), ("l", gid), ("i", r), ("s", "reseed"), ("i", it), ("l", int(p))])
+                     for p in dids]
+                order = _ranked(dids, h)[:len(empties)]
+                for c in empties:
+                    new[c] = cents[c]
+                for c, i in zip(empties, order):
+                    new[c] = dx[i]
+                    row("E", restart=r, iteration=it, cluster_id=c, point_id=int(dids[i]),
+                        coords=[float(v) for v in dx[i]])
+            cents = new
+        if stats is None:
+            d = _dist(x, cents)
+            lab = np.argmin(d, axis=1)
+            best = d[np.arange(len(lab)), lab]
+            stats = (np.bincount(lab, minlength=kk), float(np.sum(best * best)))
+        row("R", restart=r, inertia=stats[1], iterations=it, converged=converged)
+        finals.append((stats[1], r, cents, stats[0]))
+    if finals:
+        inertia, r, cents, counts = min(finals, key=lambda t: (t[0], t[1]))
+        for c in range(cents.shape[0]):
+            row("C", restart=r, cluster_id=c, coords=[float(v) for v in cents[c]], n=int(counts[c]))
+    row("K", k_eff=int(k_eff))
+    return pd.DataFrame(out, columns=[f.name for f in OUT_SCHEMA.fields])
+
+
+def fit_in_tasks(points: DataFrame, specs: list, given: dict) -> pd.DataFrame:
+    """Long-form results (kinds S, E, R, C, K) of small fits, one task per fit."""
+    spark = points.sparkSession
+    rows = [(int(s.gid), int(s.k), int(s.max_iter), s.init, int(s.n_init), int(s.seed),
+             [list(map(float, c)) for c in given[s.gid]] if s.init == "given" else None) for s in specs]
+    sch = T.StructType([T.StructField("gid", T.LongType()), T.StructField("k", T.IntegerType()),
+                        T.StructField("max_iter", T.IntegerType()), T.StructField("init", T.StringType()),
+                        T.StructField("n_init", T.IntegerType()), T.StructField("seed", T.LongType()),
+                        T.StructField("given", T.ArrayType(T.ArrayType(T.DoubleType())))])
+    cfg = F.broadcast(spark.createDataFrame(rows, sch))
+    p = points.join(cfg, "gid")
+    return p.groupBy("gid").applyInPandas(_fit_group, OUT_SCHEMA).toPandas()

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from chunkclust.functions.vectors import add_arrays, centroid, mahalanobis, nearest, std_dev
 from chunkclust.operators.assign import pack_centroids
 from chunkclust.operators.summary import merge_summaries, summarize
+from chunkclust.session import ship_package
 
 
 def cs_pairs(cs: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -58,6 +59,7 @@ def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def greedy_matching(pairs: DataFrame) -> DataFrame:
     """Taken pairs (run_id, cs_a, cs_b, taken_order) of the greedy pass per run."""
+    ship_package(pairs.sparkSession)
     return pairs.groupBy("run_id").applyInPandas(_greedy, _MATCH_SCHEMA)
 
 
@@ -133,6 +135,7 @@ def cs_into_ds_sequential(ds: DataFrame, cs: DataFrame) -> DataFrame:
     """Mini-clusters placed one by one in id order; each placement moves its target centroid."""
     both = (ds.withColumn("kind", F.lit("DS")).unionByName(cs.withColumn("kind", F.lit("CS")))
             .select("run_id", "kind", "cluster_id", "n", "sum", "sumsq"))
+    ship_package(ds.sparkSession)
     has_ds = ds.select("run_id").distinct()
     return both.join(has_ds, "run_id").groupBy("run_id").applyInPandas(_fold_sequential, _FOLD_SCHEMA)
 

@@ -418,7 +418,7 @@ class ChunkedJob:
         return [run for run in ids if run not in self.failed]
 
     # -- driver ------------------------------------------------------------------------------------------
-    def _resume(self) -> int:
+    def resume(self) -> int:
         """Loads the state of the last committed round; returns the next round to run."""
         self._tables: dict = {}
         last = -1
@@ -445,38 +445,65 @@ class ChunkedJob:
                 self.failed[int(x["run_id"])] = x["reason"]
         return last + 1
 
-    def run(self) -> "ChunkedResult":
-        start = self._resume()
+    def _ensure_points(self):
         if not path_exists(self.spark, f"{self.dir}/points/_SUCCESS"):
             sets = F.broadcast(self.spark.createDataFrame(
                 [(int(x),) for x in sorted(set(self.runs.set_id))], "set_id long"))
             (self.points_in.join(sets, "set_id").select("set_id", "point_id", "coords", "round_id")
              .write.mode("overwrite").partitionBy("round_id").parquet(f"{self.dir}/points"))
+
+    def _commit(self, r: int, ids, rows: list):
+        self._write(self.spark.createDataFrame(rows, MODEL_SCHEMA), r, "model")
+        log = [(int(run), r, len(self.m.ds.get(run, {})), sum(v[0] for v in self.m.ds.get(run, {}).values()),
+                len(self.m.cs.get(run, {})), sum(v[0] for v in self.m.cs.get(run, {}).values()),
+                int(self.m.rs.get(run, 0))) for run in ids]
+        self._write(self.spark.createDataFrame(log, LOG_SCHEMA), r, "log")
+        tables = sorted(self._tables.get(r, set()))
+        self.spark.createDataFrame([(r, tables)], "round_id int, tables array<string>").write.mode(
+            "overwrite").parquet(f"{self._rd(r)}/commit")
+
+    def process_round(self, r: int, ids) -> None:
+        """Round r for runs ``ids`` (points under ``<job>/points/round_id=r``), then commit."""
+        ids = [run for run in ids if run not in self.failed]
+        if r == 0:
+            self._init(ids)
+            ids = self._alive(ids)
+        else:
+            self._route_round(r, self._round_points(r, ids), ids)
+        self._recluster(r, ids)
+        rows = self._model_rows(r, "routed", ids)
+        self._merge(ids)
+        rows += self._model_rows(r, "merged", ids)
+        self._fold(r, [run for run in ids if self.last_round.get(run) == r])
+        rows += self._model_rows(r, "final", ids)
+        self._commit(r, ids, rows)
+
+    def finish(self, r: int, ids) -> None:
+        """Explicit end of input after committed round r: fold every CS into DS, recommit r."""
+        ids = self._alive(ids)
+        model = self.spark.read.parquet(f"{self._rd(r)}/model").where(F.col("stage") != "final").toPandas()
+        rows = [tuple(x) for x in model[["run_id", "round_id", "stage", "set_kind", "cluster_id", "n", "sum",
+                                         "sumsq"]].itertuples(index=False)]
+        rows = [(int(a), int(b), c, d, int(e), int(f), _flist(g), _flist(h)) for a, b, c, d, e, f, g, h in rows]
+        self._fold(r, ids)
+        rows += self._model_rows(r, "final", ids)
+        for run in ids:
+            self.last_round[run] = r
+        self._commit(r, ids, rows)
+
+    def result(self) -> "ChunkedResult":
+        return ChunkedResult(self.spark, self.dir, self._tables, self.last_round, self.failed, self.runs)
+
+    def run(self) -> "ChunkedResult":
+        """Runs every round not yet committed (resuming a stopped job) and returns the tables."""
+        start = self.resume()
+        self._ensure_points()
         top = max(self.last_round.values(), default=-1)
         for r in range(start, top + 1):
-            ids = [run for run, last in self.last_round.items() if last >= r and run not in self.failed]
-            if r == 0:
-                self._init(ids)
-                ids = self._alive(ids)
-            else:
-                self._route_round(r, self._round_points(r, ids), ids)
-            self._recluster(r, ids)
-            rows = self._model_rows(r, "routed", ids)
-            self._merge(ids)
-            rows += self._model_rows(r, "merged", ids)
-            self._fold(r, [run for run in ids if self.last_round[run] == r])
-            rows += self._model_rows(r, "final", ids)
-            self._write(self.spark.createDataFrame(rows, MODEL_SCHEMA), r, "model")
-            log = [(int(run), r, len(self.m.ds.get(run, {})), sum(v[0] for v in self.m.ds.get(run, {}).values()),
-                    len(self.m.cs.get(run, {})), sum(v[0] for v in self.m.cs.get(run, {}).values()),
-                    int(self.m.rs.get(run, 0))) for run in ids]
-            self._write(self.spark.createDataFrame(log, LOG_SCHEMA), r, "log")
-            tables = sorted(self._tables.get(r, set()))
-            self.spark.createDataFrame([(r, tables)], "round_id int, tables array<string>").write.mode(
-                "overwrite").parquet(f"{self._rd(r)}/commit")
+            self.process_round(r, [run for run, last in self.last_round.items() if last >= r])
             if self.options.stop_after_round is not None and r >= self.options.stop_after_round:
                 break
-        return ChunkedResult(self.spark, self.dir, self._tables, self.last_round, self.failed, self.runs)
+        return self.result()
 
 
 class ChunkedResult:

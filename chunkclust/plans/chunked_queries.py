@@ -367,14 +367,16 @@ def lineitem_points(spark: SparkSession, folder: str) -> DataFrame:
     coords = F.array(*[(F.col(c) - F.lit(stats[f"m{i}"])) / F.lit(stats[f"s{i}"] or 1.0) for i, c in enumerate(cols)])
     order = ["l_orderkey", "l_linenumber", "l_shipdate"] + cols
     srt = (li.repartitionByRange(*order).sortWithinPartitions(*order)
-           .select(F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"),
+           .select(F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("mono"),
                    coords.alias("coords"), F.year("l_shipdate").alias("chunk")))
     srt = srt.checkpoint()
-    offs = srt.groupBy("_p").agg(F.count(F.lit(1)).alias("c"), F.min("_m").alias("m0")).toPandas().sort_values("_p")
+    offs = srt.groupBy("part").agg(F.count(F.lit(1)).alias("c"), F.min("mono").alias("m0")).toPandas()
+    offs = offs.sort_values("part")
     offs["off"] = offs.c.cumsum() - offs.c
-    odf = F.broadcast(spark.createDataFrame([(int(r._p), int(r.m0), int(r.off)) for r in offs.itertuples()],
-                                            "_p int, m0 long, off long"))
-    return (srt.join(odf, "_p").select((F.col("_m") - F.col("m0") + F.col("off")).alias("point_id"), "coords", "chunk")
+    odf = F.broadcast(spark.createDataFrame([(int(r.part), int(r.m0), int(r.off)) for r in offs.itertuples()],
+                                            "part int, m0 long, off long"))
+    return (srt.join(odf, "part").select((F.col("mono") - F.col("m0") + F.col("off")).alias("point_id"), "coords",
+                                         "chunk")
             .where(F.col("chunk").isNotNull()).withColumn("set_id", F.lit(0).cast("long")))
 
 

@@ -77,3 +77,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder}/{name}.parquet"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``chunkclust`` importable in Python workers (once per context).
+
+    Arrow-batched pandas functions of the library run in Python workers;
+    this adds a zip of the package with ``addPyFile`` -- the programmatic
+    form of ``spark-submit --py-files``.  The zip is written to a new
+    folder below the session's checkpoint root.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_chunkclust_shipped", False):
+        return
+    import chunkclust
+    import shutil
+    pkg = os.path.dirname(os.path.abspath(chunkclust.__file__))
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        # A remote checkpoint store: stage the zip next to the driver process.
+        local = tempfile.mkdtemp(prefix="chunkclust-pkg-")
+    out = os.path.join(local, f"pkg-{uuid.uuid4().hex[:8]}")
+    os.makedirs(out, exist_ok=True)
+    zipped = shutil.make_archive(os.path.join(out, "chunkclust"), "zip", os.path.dirname(pkg), "chunkclust")
+    sc.addPyFile(zipped)
+    sc._chunkclust_shipped = True

@@ -32,6 +32,29 @@ def _with_reason(points: DataFrame, point_sets: DataFrame) -> DataFrame:
     return points.join(sets, "set_id", "left").withColumn("reason", reason)
 
 
+def resolve_copies(distinct_rows: DataFrame) -> DataFrame:
+    """Status of distinct valid rows (``_ROW`` columns + copies), as in ``_resolve_valid``."""
+    w = Window.partitionBy("set_id", "point_id")
+    ranked = (distinct_rows
+              .withColumn("latest", F.max("arrived_at").over(w))
+              .withColumn("n_latest", F.sum(F.when(F.col("arrived_at") == F.col("latest"), 1)
+                                           .otherwise(0)).over(w)))
+    status = (F.when(F.col("arrived_at") < F.col("latest"), "superseded")
+              .when(F.col("n_latest") > 1, "conflict")
+              .otherwise("accepted"))
+    return ranked.withColumn("status", status)
+
+
+def rejected_copies(resolved: DataFrame) -> DataFrame:
+    """Quarantine rows for the rejected copies of resolved distinct rows."""
+    n_rejected = (F.when(F.col("status") == "accepted", F.col("copies") - 1)
+                  .otherwise(F.col("copies")))
+    return (resolved.withColumn("n_rej", n_rejected).where(F.col("n_rej") > 0)
+            .withColumn("reason", F.when(F.col("status") == "conflict", "conflict").otherwise("superseded"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n_rej").cast("int"))))
+            .select(*QUARANTINE_COLUMNS))
+
+
 def _resolve_valid(valid: DataFrame) -> DataFrame:
     """Distinct valid rows with their copy count and status.
 
