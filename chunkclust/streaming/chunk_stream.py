@@ -47,10 +47,11 @@ def run_chunk_file_stream(spark: SparkSession, landing: str, point_sets: DataFra
     sets = point_sets.select("set_id", "name", "dims")
     name_to_set = {r["name"]: int(r["set_id"]) for r in sets.collect()}
     src = (spark.readStream.option("maxFilesPerTrigger", 1).text(landing)
-           .select("value", F.col("_metadata.file_name").alias("file_name"),
-                   F.monotonically_increasing_id().alias("pos")))
+           .select("value", F.col("_metadata.file_name").alias("file_name")))
 
     def batch(df: DataFrame, epoch: int) -> None:
+        # Within one file, ids grow with the byte offset, so they order its lines.
+        df = df.withColumn("pos", F.monotonically_increasing_id())
         emap = f"{base}/epochs/epoch={epoch}"
         if path_exists(spark, f"{emap}/_SUCCESS"):
             m = spark.read.parquet(emap).collect()[0]
