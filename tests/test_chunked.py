@@ -18,7 +18,8 @@ CENTERS = [(0.0, 0.0), (12.0, 0.0), (0.0, 12.0)]
 
 
 def _write(folder, name, df, schema):
-    pq.write_table(pa.Table.from_pandas(df, schema=schema, preserve_index=False), os.path.join(folder, f"{name}.parquet"))
+    table = schema.empty_table() if df.empty else pa.Table.from_pandas(df, schema=schema, preserve_index=False)
+    pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
 
 
 @pytest.fixture(scope="module")

@@ -42,7 +42,7 @@ def _cs(spark, rows):
 
 def _summ(pts):
     a = np.asarray(pts, dtype=float)
-    return len(a), list(a.sum(axis=0)), list((a * a).sum(axis=0))
+    return len(a), a.sum(axis=0).tolist(), (a * a).sum(axis=0).tolist()
 
 
 def test_cs_merge_takes_closest_pair_first(spark):
