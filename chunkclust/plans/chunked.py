@@ -418,16 +418,29 @@ class ChunkedJob:
         return [run for run in ids if run not in self.failed]
 
     # -- driver ------------------------------------------------------------------------------------------
+    def _committed_rounds(self) -> list[int]:
+        """Committed rounds 0..r with no gap, from one listing of the commit markers."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.dir}/round=*/commit/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = set()
+        for st in fs.globStatus(pattern) or []:
+            name = st.getPath().getParent().getParent().getName()
+            found.add(int(name.split("=", 1)[1]))
+        out = []
+        while len(out) in found:
+            out.append(len(out))
+        return out
+
     def resume(self) -> int:
         """Loads the state of the last committed round; returns the next round to run."""
         self._tables: dict = {}
-        last = -1
-        r = 0
-        while self._committed(r):
-            c = self.spark.read.parquet(f"{self._rd(r)}/commit").collect()
-            self._tables[r] = set(c[0]["tables"])
-            last = r
-            r += 1
+        done = self._committed_rounds()
+        if done:
+            commits = self.spark.read.parquet(*[f"{self._rd(r)}/commit" for r in done]).collect()
+            for c in commits:
+                self._tables[int(c["round_id"])] = set(c["tables"])
+        last = done[-1] if done else -1
         if last < 0:
             return 0
         model = self.spark.read.parquet(f"{self._rd(last)}/model").where(F.col("stage") == "final").toPandas()

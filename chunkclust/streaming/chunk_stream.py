@@ -1,25 +1,30 @@
 """Chunked clustering fed by streams.
 
 ``run_chunk_file_stream``: text chunk files land in a folder; each file is
-one micro-batch (``maxFilesPerTrigger=1``, files in modification-time
-order) and one round of the runs of its set.  The landed file name starts
-with the set's name followed by ``__``.  Its lines are parsed with the batch
-rules; within the file, the last line of a point id wins.  Every set has its
-own :class:`~chunkclust.plans.chunked.ChunkedJob` folder; the micro-batch's
-epoch is mapped to (set, round) before the round runs, so a replayed epoch
-redoes an uncommitted round or skips a committed one.  End of input is
+one round of the runs of its set, in modification-time order per set.  The
+landed file name starts with the set's name followed by ``__``.  Its lines
+are parsed with the batch rules; within the file, the last line of a point
+id wins.  Every set has its own :class:`~chunkclust.plans.chunked.ChunkedJob`
+folder.  A micro-batch takes every file landed so far; it first parses all
+of them in one pass and stores a plan ``(set, round, file)`` under its epoch
+id, so a replayed epoch redoes uncommitted rounds and skips committed ones.
+The sets' rounds then run side by side (each set's own rounds in order) from
+a pool of driver threads, which share the cluster.  End of input is
 explicit: ``finish_chunk_file_stream`` folds the mini-clusters of every run
 into its discard set once.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkclust.plans.chunked import ChunkedJob, ChunkedOptions, ChunkedResult
-from chunkclust.session import path_exists
+from chunkclust.session import path_exists, ship_package
 from chunkclust.sources.lines import _parsed
 
 # Runs of a stream have no known last round until the end of input is signalled.
@@ -41,49 +46,77 @@ def _committed_rounds(job: ChunkedJob) -> int:
     return len(job._tables)
 
 
+def _plan(spark: SparkSession, base: str, epoch: int, pts: DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
+    """(set_id, round_id, file_name, n) of the epoch: files with points, rounds after the committed ones."""
+    emap = f"{base}/epochs/epoch={epoch}"
+    if path_exists(spark, f"{emap}/_SUCCESS"):
+        return spark.read.parquet(emap).toPandas()
+    files = (pts.groupBy("set_id", "file_name").agg(F.count(F.lit(1)).alias("n"), F.max("mtime").alias("mtime"))
+             .toPandas().sort_values(["set_id", "mtime", "file_name"]))
+    rows = []
+    for set_id, grp in files.groupby("set_id"):
+        empty = pd.DataFrame({"set_id": pd.Series(dtype="int64"), "round_id": pd.Series(dtype="int64"),
+                              "n_points": pd.Series(dtype="int64")})
+        r0 = len(ChunkedJob(spark, None, runs[runs.set_id == set_id], empty,
+                            job_dir=f"{base}/set={set_id}")._committed_rounds())
+        for i, x in enumerate(grp.itertuples()):
+            rows.append((int(set_id), r0 + i, x.file_name, int(x.n)))
+    plan = pd.DataFrame(rows, columns=["set_id", "round_id", "file_name", "n"])
+    spark.createDataFrame(rows, "set_id long, round_id int, file_name string, n long") \
+        .write.mode("overwrite").parquet(emap)
+    return plan
+
+
 def run_chunk_file_stream(spark: SparkSession, landing: str, point_sets: DataFrame, runs: pd.DataFrame,
-                          base: str, options: ChunkedOptions | None = None) -> None:
+                          base: str, options: ChunkedOptions | None = None,
+                          max_files_per_trigger: int | None = None, parallel_sets: int = 8) -> None:
     """Processes every file landed so far, one round per file; resumable from the checkpoint."""
     sets = point_sets.select("set_id", "name", "dims")
     name_to_set = {r["name"]: int(r["set_id"]) for r in sets.collect()}
-    src = (spark.readStream.option("maxFilesPerTrigger", 1).text(landing)
-           .select("value", F.col("_metadata.file_name").alias("file_name")))
+    stream_sets = {int(x) for x in runs.set_id} & set(name_to_set.values())
+    names = spark.createDataFrame([(k, v) for k, v in name_to_set.items() if v in stream_sets],
+                                  "set_name string, set_id long")
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    src = reader.text(landing).select("value", F.col("_metadata.file_name").alias("file_name"),
+                                      F.col("_metadata.file_modification_time").alias("mtime"))
+    ship_package(spark)
 
     def batch(df: DataFrame, epoch: int) -> None:
         # Within one file, ids grow with the byte offset, so they order its lines.
-        df = df.withColumn("pos", F.monotonically_increasing_id())
-        emap = f"{base}/epochs/epoch={epoch}"
-        if path_exists(spark, f"{emap}/_SUCCESS"):
-            m = spark.read.parquet(emap).collect()[0]
-            set_id, r, fname = int(m["set_id"]), int(m["round_id"]), m["file_name"]
-        else:
-            first = df.select("file_name").limit(1).collect()
-            if not first:
-                return
-            fname = first[0]["file_name"]
-            set_id = name_to_set.get(fname.split("__", 1)[0])
-            if set_id is None or set_id not in set(runs.set_id):
-                return
-            job = _set_job(spark, base, set_id, runs, options)
-            r = _committed_rounds(job)
-            spark.createDataFrame([(epoch, set_id, r, fname)], "epoch long, set_id long, round_id int, file_name string") \
-                .write.mode("overwrite").parquet(emap)
-        job = _set_job(spark, base, set_id, runs, options)
-        if job._committed(r):
-            return
-        lines = df.select(F.col("file_name"), F.col("pos").alias("line_no"), F.col("value").alias("line"))
-        files = spark.createDataFrame([(fname, set_id)], "file_name string, set_id long")
-        valid = _parsed(files, lines, sets).where(F.col("reason").isNull())
-        w = Window.partitionBy("point_id").orderBy(F.col("line_no").desc())
+        lines = (df.withColumn("line_no", F.monotonically_increasing_id())
+                 .withColumn("set_name", F.substring_index("file_name", "__", 1))
+                 .join(F.broadcast(names), "set_name"))
+        files = lines.select("file_name", "set_id").distinct()
+        valid = (_parsed(files, lines.select("file_name", "line_no", F.col("value").alias("line")), sets)
+                 .where(F.col("reason").isNull()))
+        w = Window.partitionBy("file_name", "point_id").orderBy(F.col("line_no").desc())
+        mtimes = lines.groupBy("file_name").agg(F.max("mtime").alias("mtime"))
         pts = (valid.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-               .select(F.lit(set_id).cast("long").alias("set_id"), "point_id", "coords"))
-        pts.write.mode("overwrite").parquet(f"{job.dir}/points/round_id={r}")
-        n = spark.read.parquet(f"{job.dir}/points/round_id={r}").count()
-        if n == 0:
-            return
-        if r == 0:
-            job.n0[set_id] = n
-        job.process_round(r, [int(x) for x in runs[runs.set_id == set_id].run_id])
+               .select("set_id", "file_name", "point_id", "coords").join(mtimes, "file_name")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+        plan = _plan(spark, base, epoch, pts, runs)
+
+        def one_set(set_id: int, grp: pd.DataFrame) -> None:
+            job = _set_job(spark, base, set_id, runs, options)
+            ids = [int(x) for x in runs[runs.set_id == set_id].run_id]
+            for x in grp.sort_values("round_id").itertuples():
+                r = int(x.round_id)
+                if r < _committed_rounds(job):
+                    continue
+                (pts.where(F.col("file_name") == x.file_name).select("set_id", "point_id", "coords")
+                 .write.mode("overwrite").parquet(f"{job.dir}/points/round_id={r}"))
+                if r == 0:
+                    job.n0[set_id] = int(x.n)
+                job.process_round(r, ids)
+
+        groups = [(int(k), g) for k, g in plan.groupby("set_id")]
+        if groups:
+            with ThreadPoolExecutor(max_workers=max(1, min(parallel_sets, len(groups)))) as pool:
+                for f in [pool.submit(one_set, k, g) for k, g in groups]:
+                    f.result()
+        pts.unpersist()
 
     q = (src.writeStream.foreachBatch(batch).option("checkpointLocation", f"{base}/_checkpoint")
          .trigger(availableNow=True).start())

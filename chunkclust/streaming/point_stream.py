@@ -99,26 +99,26 @@ class PointStream:
         return sorted(w for w in weeks if w is not None)
 
     # -- rounds ------------------------------------------------------------------------------------
-    def job(self) -> ChunkedJob:
+    def _new_job(self) -> ChunkedJob:
         empty = pd.DataFrame({"set_id": pd.Series(dtype="int64"), "round_id": pd.Series(dtype="int64"),
                               "n_points": pd.Series(dtype="int64")})
-        job = ChunkedJob(self.spark, None, self.runs, empty, self.options, job_dir=f"{self.base}/job")
+        return ChunkedJob(self.spark, None, self.runs, empty, self.options, job_dir=f"{self.base}/job")
+
+    def job(self) -> ChunkedJob:
+        """The chunked job with the state of its last committed round loaded."""
+        job = self._new_job()
         job.resume()
         job.last_round = {int(r): _OPEN for r in self.runs.run_id}
         return job
 
-    def _rounds_table(self) -> pd.DataFrame:
-        if not path_exists(self.spark, f"{self.base}/rounds"):
-            return pd.DataFrame({"round_id": [], "week": []})
-        return self.spark.read.parquet(f"{self.base}/rounds").select("round_id", "week").toPandas()
-
     def closed_weeks(self) -> list[int]:
-        """Weeks whose round is committed."""
-        rt = self._rounds_table()
-        if rt.empty:
+        """Weeks whose round is committed (a listing of commit markers plus the small rounds table)."""
+        n_committed = len(self._new_job()._committed_rounds())
+        if n_committed == 0:
             return []
-        job_rounds = len(self.job()._tables)
-        return sorted(int(w) for r, w in zip(rt.round_id, rt.week) if int(r) < job_rounds)
+        paths = [f"{self.base}/rounds/round={r}" for r in range(n_committed)]
+        rows = self.spark.read.parquet(*paths).select("week").distinct().collect()
+        return sorted(int(x["week"]) for x in rows)
 
     def _chunk_points(self, week: int) -> DataFrame:
         """Accepted points of one chunk from every row stored so far (partition-pruned read)."""
@@ -126,11 +126,12 @@ class PointStream:
              .drop("epoch").groupBy(*_ROW).agg(F.sum("copies").alias("copies")))
         return resolve_copies(v).where(F.col("status") == "accepted").select(*ACCEPTED_COLUMNS)
 
-    def close_round(self, week: int) -> None:
-        """Runs the round of ``week`` (the next one), unless it is already committed."""
-        if week in self.closed_weeks():
-            return
-        job = self.job()
+    def close_round(self, week: int, job: ChunkedJob | None = None) -> ChunkedJob:
+        """Runs the round of ``week`` as the job's next round; returns the job for the next one."""
+        if job is None:
+            if week in self.closed_weeks():
+                return self.job()
+            job = self.job()
         r = len(job._tables)
         close = _close_time(self.first_week_start, week)
         acc = self._chunk_points(week)
@@ -154,6 +155,7 @@ class PointStream:
                 if counts.get(int(x.set_id), 0) == 0:
                     job.failed[int(x.run_id)] = "no accepted points in the first chunk"
         job.process_round(r, ids)
+        return job
 
     def advance(self) -> None:
         """Closes, in week order, every stored week whose close is behind the watermark."""
@@ -162,12 +164,13 @@ class PointStream:
             return
         watermark = clock - self.lateness
         closed = set(self.closed_weeks())
+        job = None
         for week in self.stored_weeks():
             if week <= max(closed, default=0):
                 continue  # closed, or rows of a week that closed with no rows: too late
             if _close_time(self.first_week_start, week) > watermark:
                 break
-            self.close_round(week)
+            job = self.close_round(week, job or self.job())
             closed.add(week)
 
 
@@ -193,11 +196,11 @@ def finish_point_stream(spark: SparkSession, point_sets: DataFrame, runs: pd.Dat
     """Explicit end of input: closes every open chunk in week order, then folds mini-clusters once."""
     ps = PointStream(spark, point_sets, runs, base, first_week_start, dt.timedelta(0), options)
     closed = set(ps.closed_weeks())
+    job = ps.job()
     for week in ps.stored_weeks():
         if week > max(closed, default=0):
-            ps.close_round(week)
+            job = ps.close_round(week, job)
             closed.add(week)
-    job = ps.job()
     r = len(job._tables) - 1
     if r < 0:
         return None
