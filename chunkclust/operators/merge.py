@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkclust.functions.vectors import add_arrays, centroid, mahalanobis, nearest, std_dev
-from chunkclust.operators.assign import pack_centroids
+from chunkclust.operators.assign import bounded_broadcast, pack_centroids
 from chunkclust.operators.summary import merge_summaries, summarize
 from chunkclust.session import ship_package
 
@@ -84,7 +84,7 @@ def cs_to_ds_target(ds: DataFrame, cs: DataFrame) -> DataFrame:
     """For each mini-cluster: the discard cluster with the nearest centroid (Euclidean)."""
     packed = pack_centroids(ds.select("run_id", "cluster_id", centroid("sum", "n").alias("coords")), ["run_id"])
     best = nearest(centroid("sum", "n"), F.col("cents"))
-    return (cs.join(F.broadcast(packed), "run_id").withColumn("_b", best)
+    return (cs.join(bounded_broadcast(packed), "run_id").withColumn("_b", best)
             .select("run_id", F.col("cluster_id").alias("cs_id"), F.col("_b.cid").alias("ds_id"),
                     F.col("_b.dist").alias("dist")))
 
@@ -146,7 +146,7 @@ def rs_into_ds(ds: DataFrame, rs: DataFrame) -> DataFrame:
     ``rs``: (run_id, point_id, coords).  Returns (run_id, cluster_id, n, sum, sumsq, n_rs).
     """
     packed = pack_centroids(ds.select("run_id", "cluster_id", centroid("sum", "n").alias("coords")), ["run_id"])
-    a = (rs.join(F.broadcast(packed), "run_id").withColumn("_b", nearest(F.col("coords"), F.col("cents")))
+    a = (rs.join(bounded_broadcast(packed), "run_id").withColumn("_b", nearest(F.col("coords"), F.col("cents")))
          .select("run_id", F.col("_b.cid").alias("cluster_id"), "coords"))
     add = summarize(a, ["run_id", "cluster_id"]).withColumnRenamed("n", "n_rs")
     j = ds.join(add.withColumnRenamed("sum", "s2").withColumnRenamed("sumsq", "q2"), ["run_id", "cluster_id"], "left")

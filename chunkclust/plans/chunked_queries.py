@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkclust.functions.vectors import centroid, mahalanobis, nearest, squares, std_dev, variance
-from chunkclust.operators.assign import pack_centroids
+from chunkclust.operators.assign import MAX_BROADCAST_ROWS, bounded_broadcast, pack_centroids
 from chunkclust.operators.merge import (
     cs_into_ds as _cs_into_ds, cs_into_ds_sequential as _cs_seq, cs_merge as _cs_merge,
     cs_pairs as _cs_pairs, cs_to_ds_target as _cs_target, rs_into_ds as _rs_into_ds,
@@ -155,8 +155,8 @@ def label_points(points: DataFrame, final_ds: DataFrame, retained: DataFrame | N
     ``points``: run_id, point_id, coords, label_retained.  ``retained``:
     (run_id, point_id) of the final retained set, or None.
     """
-    packed = F.broadcast(pack_centroids(final_ds.select("run_id", "cluster_id", centroid("sum", "n").alias("coords")),
-                                        ["run_id"]))
+    packed = bounded_broadcast(pack_centroids(
+        final_ds.select("run_id", "cluster_id", centroid("sum", "n").alias("coords")), ["run_id"]))
     p = points.join(packed, "run_id", "left").withColumn("_b", nearest(F.col("coords"), F.col("cents")))
     if retained is not None:
         p = p.join(retained.select("run_id", "point_id", F.lit(True).alias("_rs")), ["run_id", "point_id"], "left")
@@ -311,7 +311,7 @@ def label_new_chunk(spark: SparkSession, folder: str) -> DataFrame:
     lab = label_points(pts, ds, None)
     st = ds.select("run_id", F.col("cluster_id").alias("label"), centroid("sum", "n").alias("c"),
                    std_dev("sum", "sumsq", "n").alias("s"))
-    j = lab.join(F.broadcast(st), ["run_id", "label"])
+    j = lab.join(bounded_broadcast(st), ["run_id", "label"])
     md = mahalanobis("coords", "c", "s")
     thr = F.col("alpha") * F.sqrt(F.col("dims").cast("double"))
     return j.select("run_id", "point_id", "label", "dist", md.alias("md"), (md < thr).alias("inside"))
@@ -331,7 +331,8 @@ def _rounds_of(points: DataFrame) -> tuple[DataFrame, pd.DataFrame]:
     r = points.groupBy("set_id", "chunk").agg(F.count(F.lit(1)).alias("n_points"))
     r = r.withColumn("round_id", (F.dense_rank().over(Window.partitionBy("set_id").orderBy("chunk")) - 1).cast("int"))
     pdf = r.toPandas()
-    rmap = F.broadcast(r.select("set_id", "chunk", "round_id"))
+    rmap = r.select("set_id", "chunk", "round_id")
+    rmap = F.broadcast(rmap) if len(pdf) <= MAX_BROADCAST_ROWS else rmap
     return points.join(rmap, ["set_id", "chunk"]), pdf[["set_id", "round_id", "n_points"]]
 
 
