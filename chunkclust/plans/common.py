@@ -52,10 +52,21 @@ def cached(spark: SparkSession, folder: str, what: str, build: Callable[[], obje
 def valid_runs(spark: SparkSession, folder: str, algo: str | None = None) -> DataFrame:
     """Validated runs (all run_configs columns + dims, large_k resolved), valid ones only."""
     t = Tables(spark, folder)
-    r = checked_runs(t.run_configs, t.point_sets, t.start_centroids).where("valid")
+    r = resolve_run_defaults(checked_runs(t.run_configs, t.point_sets, t.start_centroids).where("valid"))
     return r if algo is None else r.where(F.col("algo") == algo)
 
 
+def resolve_run_defaults(runs: DataFrame) -> DataFrame:
+    """Settings that no check rejects take the algorithm's defaults when null.
+
+    seed 0; merge_cs false (no mini-cluster merging); label_retained true
+    (retained outliers are labelled -1).
+    """
+    return (runs.withColumn("seed", F.coalesce(F.col("seed"), F.lit(0).cast("bigint")))
+            .withColumn("merge_cs", F.coalesce(F.col("merge_cs"), F.lit(False)))
+            .withColumn("label_retained", F.coalesce(F.col("label_retained"), F.lit(True))))
+
+
 def given_starts(spark: SparkSession, folder: str, run_ids: list[int]) -> dict:
     """{run_id: [coords of cluster 0..k-1]} from start_centroids (small table)."""
     if not run_ids:

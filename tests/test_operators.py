@@ -93,3 +93,11 @@ def test_exact_sample_sizes_and_determinism(spark):
     assert {r.point_id for r in brute} == {r.point_id for r in s1.where("run_id = 0").collect()}
     s2 = smallest_by_hash(spark, df.repartition(7), "run_id", sizes)
     assert sorted(r.point_id for r in s2.collect()) == sorted(r.point_id for r in s1.collect())
+
+
+def test_unchecked_null_settings_take_defaults(spark):
+    from chunkclust.plans.common import resolve_run_defaults
+    runs = spark.createDataFrame([(1, None, None, None), (2, 9, True, False)],
+                                 "run_id long, seed long, merge_cs boolean, label_retained boolean")
+    got = {r.run_id: (r.seed, r.merge_cs, r.label_retained) for r in resolve_run_defaults(runs).collect()}
+    assert got == {1: (0, False, True), 2: (9, True, False)}
