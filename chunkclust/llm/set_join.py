@@ -91,8 +91,13 @@ def frequent_tokens(docs: DataFrame, extract: Extract, share: float = 0.005, lea
     return table
 
 
-def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.ndarray, order: str | None = None) -> DataFrame:
-    """(list_id, members): items that share an index key, those with the smallest ``order`` value first."""
+def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.ndarray, percent: int,
+                    order: str | None = None) -> DataFrame:
+    """(list_id, members): items that share an index key, those with the smallest ``order`` value first.
+
+    The items of a key are split wherever sizes, in ascending order, jump so
+    far that no set before the jump can match one behind it.
+    """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -105,8 +110,8 @@ def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.
                 once = np.zeros(len(sets.items), bool)
                 once[np.unique(sets.items, return_index=True)[1]] = True
                 key, owner = key[once[owner]], owner[once[owner]]
-                rank = part.column(order).to_numpy(zero_copy_only=False).astype(np.uint32)[sets.rows[owner]] if order else np.zeros(len(key), np.uint32)
-                held.append((key, sets.items[owner], rank))
+                rank = part.column(order).to_numpy(zero_copy_only=False).astype(np.uint32)[sets.rows[owner]] if order else key[:0].astype(np.uint32)
+                held.append((key, sets.items[owner], sets.n[owner].astype(np.uint32), rank))
                 n += len(key)
                 if n >= _BUFFER:
                     yield packed(held)
@@ -115,27 +120,35 @@ def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.
             yield packed(held)
 
     def packed(held) -> pa.RecordBatch:
-        key, item, rank = (np.concatenate(x) for x in zip(*held))
+        key, *values = (np.concatenate(x) for x in zip(*held))
         to = (key % np.uint64(partitions)).astype(np.int64)
         by = np.argsort(to, kind="stable")
         ends = np.searchsorted(to[by], np.arange(partitions + 1))
         some = np.flatnonzero(np.diff(ends))
-        columns = [pa.array([x[by[ends[p]:ends[p + 1]]].tobytes() for p in some], pa.binary()) for x in (key, item, rank)]
-        return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *columns], ["part", "keys", "items", "ranks"])
+        columns = [pa.array([x[by[ends[p]:ends[p + 1]]].tobytes() if len(x) else b"" for p in some], pa.binary()) for x in (key, *values)]
+        return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *columns], ["part", "keys", "items", "sizes", "ranks"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
         if not batches:
             return
         rows = pa.Table.from_batches(batches)
-        key, item, rank = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in
-                           (("keys", np.uint64), ("items", np.int64), ("ranks", np.uint32)))
-        by = np.lexsort((item, rank, key))
-        key, item = key[by], item[by]
-        new = np.concatenate(([True], (key[1:] != key[:-1]) | (item[1:] != item[:-1])))
-        key, item = key[new], item[new]
-        starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-        size = np.diff(np.append(starts, len(key)))
+        key, item, n, rank = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in
+                              (("keys", np.uint64), ("items", np.int64), ("sizes", np.uint32), ("ranks", np.uint32)))
+        by = np.lexsort((n, key))
+        key, n = key[by], n[by].astype(np.int64)
+        group = np.cumsum(np.concatenate(([True], (key[1:] != key[:-1]) | (100 * n[:-1] < percent * n[1:]))))
+        many = np.bincount(group)[group] > 1
+        by, group = by[many], group[many]
+        item = item[by]
+        again = np.lexsort((item, rank[by], group) if len(rank) else (item, group))
+        group, item = group[again], item[again]
+        if not len(group):
+            return
+        new = np.concatenate(([True], (group[1:] != group[:-1]) | (item[1:] != item[:-1])))
+        group, item = group[new], item[new]
+        starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+        size = np.diff(np.append(starts, len(group)))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(item.view(np.uint64)), dtype=np.uint64)))
         name = sums[starts + size] - sums[starts] + size.astype(np.uint64)
         shared_by_some = np.flatnonzero(size > 1)
@@ -147,7 +160,7 @@ def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.
             members = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n))).astype(np.int32)), pa.array(item[at]))
             yield pa.RecordBatch.from_arrays([pa.array(name[chosen].view(np.int64)), members], ["list_id", "members"])
 
-    dealt = docs.mapInArrow(deal, "part int, keys binary, items binary, ranks binary").repartition(partitions, "part")
+    dealt = docs.mapInArrow(deal, "part int, keys binary, items binary, sizes binary, ranks binary").repartition(partitions, "part")
     return dealt.mapInArrow(gather, "list_id long, members array<long>")
 
 
@@ -176,6 +189,42 @@ def wanted_sets(docs: DataFrame, wanted: DataFrame, extract: Extract) -> DataFra
     return docs.join(small(by_doc), "doc_id").select("text", "items").mapInArrow(run, "item long, tokens binary").dropDuplicates(["item"])
 
 
+def bitmaps(sets: TokenSets) -> list[bytes]:
+    """A bitmap of each item's tokens, with at least two bits per token."""
+    out = []
+    for a, b in zip(sets.off, sets.off[1:]):
+        bits = np.zeros(max(64, 1 << int(2 * (b - a) - 1).bit_length()) if b > a else 64, bool)
+        bits[(sets.tokens[a:b] & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+        out.append(np.packbits(bits, bitorder="little").tobytes())
+    return out
+
+
+def possible_pairs(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) pairs that sizes and bitmaps do not rule out; ``items`` has (item, n, bits).
+
+    A bit that one side alone has stands for a token that the other lacks,
+    which bounds the overlap.  No similar pair is lost.
+    """
+
+    def rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for i, (n, m, x, y) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("na", "nb", "left", "right")))):
+                if 100 * min(n, m) < percent * max(n, m):
+                    continue
+                x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+                width = min(len(x), len(y))
+                x, y = (np.bitwise_or.reduce(v.reshape(-1, width), axis=0) for v in (x, y))
+                most = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+                if 100 * most >= percent * (n + m - most):
+                    keep.append(i)
+            yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
+
+    full = pairs.join(items.select(F.col("item").alias("b"), F.col("n").alias("nb"), F.col("bits").alias("right")), "b") \
+        .join(items.select(F.col("item").alias("a"), F.col("n").alias("na"), F.col("bits").alias("left")), "a")
+    return full.select("a", "b", "na", "nb", "left", "right").mapInArrow(rule_out, "a long, b long")
+
+
 def _packed(tokens: np.ndarray) -> bytes:
     """Sorted 44-bit tokens in six bytes each."""
     return np.ascontiguousarray(np.sort(tokens)[:, None].view(np.uint8)[:, :6]).tobytes()
@@ -187,6 +236,14 @@ def _unpacked(raw: bytes) -> np.ndarray:
     return out.view(np.uint64)[:, 0]
 
 
+def verified_pairs(docs: DataFrame, pairs: DataFrame, items: DataFrame, extract: Extract, percent: int) -> DataFrame:
+    """The (a, b) pairs that are similar; ``items`` has (item, doc_id, n, bits)."""
+    near = save(possible_pairs(pairs, items, percent), "near")
+    ends = near.select(F.col("a").alias("item")).union(near.select("b")).distinct()
+    sets = save(wanted_sets(docs, items.select("item", "doc_id").join(ends, "item"), extract), "sets")
+    return save(similar_pairs(near, sets, percent), "similar")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs whose sets overlap in ``percent`` of their union or more."""
 

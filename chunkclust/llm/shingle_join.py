@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkclust.llm.set_join import (TokenSets, candidate_lists, components, first_pairs, frequent_tokens, save, similar_pairs,
-                                     wanted_sets)
+from chunkclust.llm.set_join import (TokenSets, bitmaps, candidate_lists, components, first_pairs, frequent_tokens, save,
+                                     verified_pairs)
 from chunkclust.llm.text import documents, mix, shingles, slices, word_hashes
 
 
@@ -66,18 +66,17 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         for batch in batches:
             for part in slices(batch):
                 sets = extract(part, None)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets.n), pa.array(sets.items)], ["doc_id", "n_shingles", "item"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets.n), pa.array(sets.items), pa.array(bitmaps(sets), pa.binary())],
+                                                 ["doc_id", "n", "item", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    sizes = save(docs.mapInArrow(measure, f"doc_id {kind}, n_shingles long, item long"), "sizes")
-    first = sizes.where("n_shingles > 0").groupBy("item").agg(F.min("doc_id").alias("doc_id"))
+    sizes = save(docs.mapInArrow(measure, f"doc_id {kind}, n long, item long, bits binary"), "sizes")
+    first = save(sizes.where("n > 0").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "items")
 
-    lists = save(candidate_lists(docs, extract, _combination_keys(percent), frequent_tokens(docs, extract)), "lists")
+    lists = save(candidate_lists(docs, extract, _combination_keys(percent), frequent_tokens(docs, extract), percent), "lists")
     tried = save(first_pairs(lists), "pairs")
-    ends = tried.select(F.col("a").alias("item")).union(tried.select("b")).distinct()
-    sets = save(wanted_sets(docs, first.join(ends, "item"), extract), "sets")
-    links = save(similar_pairs(tried, sets, percent), "links")
+    links = verified_pairs(docs, tried, first, extract, percent)
     roots = components(links)
 
     # Members of one list that are still apart are compared across their components.
@@ -88,18 +87,18 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     left = placed.select("list_id", F.col("item").alias("a"), F.col("root").alias("ra"))
     right = placed.select("list_id", F.col("item").alias("b"), F.col("root").alias("rb"))
     apart = left.join(right, "list_id").where("ra < rb").select("a", "b").distinct()
-    apart = save(apart.join(tried, ["a", "b"], "left_anti").join(tried.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "apart")
-    more = save(similar_pairs(apart, sets, percent), "links")
+    apart = (apart.join(tried, ["a", "b"], "left_anti").join(tried.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
+    more = verified_pairs(docs, apart, first, extract, percent)
     if not more.isEmpty():
         links = links.union(more)
         roots = components(links)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = first.join(roots, "item", "left").join(degree, "item", "left").withColumn("root", F.coalesce("root", "item"))
+    classes = first.select("item", "doc_id").join(roots, "item", "left").join(degree, "item", "left").withColumn("root", F.coalesce("root", "item"))
     names = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     classes = classes.join(names, "root").select("item", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    alone = sizes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
-    return sizes.where("n_shingles > 0").join(classes, "item").select("doc_id", "n_shingles", "component_id", "n_links").union(alone)
+    alone = sizes.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
+    return sizes.where("n > 0").join(classes, "item").select("doc_id", F.col("n").alias("n_shingles"), "component_id", "n_links").union(alone)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
