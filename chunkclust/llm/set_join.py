@@ -22,7 +22,7 @@ from chunkclust.llm.text import mix, slices
 from chunkclust.session import checkpoint_root
 
 _ITEM_BITS, _TOKEN_BITS = 19, 44
-FREQUENT_BITS = 22
+FREQUENT_BITS = 23
 _BUFFER = 2_000_000
 #: Tables of up to so many narrow rows are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -70,19 +70,30 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def frequent_tokens(docs: DataFrame, extract: Extract, share: float = 0.005, least: int = 4, most: int = 200_000) -> np.ndarray:
-    """Table that marks tokens found in many items of some slice of the corpus.
+def frequent_tokens(docs: DataFrame, extract: Extract, least: int = 3, most: int = 500_000) -> np.ndarray:
+    """Table that marks tokens found ``least`` times or more in some stretch of the corpus.
 
-    Every slice names the tokens of ``share`` of its rows.  The table only
-    sets the order and class of tokens; results do not depend on it.
+    A stretch holds some thousand texts and names its own repeated tokens.
+    The table only sets the order and class of tokens; results do not depend
+    on it, so its size is fixed.
     """
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
         for batch in batches:
-            for part in slices(batch, limit=4 << 20):
-                found, n = np.unique(extract(part, None).tokens, return_counts=True)
-                keep = n >= max(least, share * part.num_rows)
-                yield pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(n[keep])], ["token", "n"])
+            for part in slices(batch):
+                held.append(extract(part, None).tokens)
+                n += len(held[-1])
+                if n >= 2 * _BUFFER:
+                    yield repeated(held)
+                    held, n = [], 0
+        if n:
+            yield repeated(held)
+
+    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        keep = n >= least
+        return pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(n[keep])], ["token", "n"])
 
     top = docs.mapInArrow(name, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")) \
         .orderBy(F.desc("n"), "token").limit(most).select("token").toPandas()["token"].to_numpy(np.int64)
@@ -225,6 +236,57 @@ def possible_pairs(pairs: DataFrame, items: DataFrame, percent: int) -> DataFram
     return full.select("a", "b", "na", "nb", "left", "right").mapInArrow(rule_out, "a long, b long")
 
 
+def pairs_across(lists: DataFrame, roots: DataFrame, items: DataFrame, percent: int, block: int = 1000) -> DataFrame:
+    """(a, b): members of one list in different groups that sizes and bitmaps do not rule out.
+
+    ``roots`` gives each item's group.  Lists whose members are all in one
+    group are done.  The others are compared in blocks of about ``block``
+    members, so no task holds a long list and no ruled-out pair becomes a row.
+    """
+    members = lists.where(F.size("members") > 2).select("list_id", F.explode("members").alias("item")).distinct()
+    placed = save(members.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item")), "placed")
+    apart = placed.groupBy("list_id").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("size")) \
+        .where("low <> high").select("list_id", F.ceil(F.col("size") / block).cast("int").alias("blocks"))
+    rows = placed.join(apart, "list_id").join(items.select("item", "n", "bits"), "item")
+    own = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
+    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select("list_id", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "item", "root", "n", "bits")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held is not None else table
+            key = np.stack([table[c].to_numpy() for c in ("list_id", "x", "y")])
+            starts = np.flatnonzero(np.concatenate(([True], (key[:, 1:] != key[:, :-1]).any(axis=0))))
+            for a, b in zip(starts, starts[1:]):
+                yield within(table.slice(a, b - a))
+            held = table.slice(starts[-1])
+        if held is not None:
+            yield within(held)
+
+    def within(group: pa.Table) -> pa.RecordBatch:
+        item, root, n, own = (group[c].to_numpy() for c in ("item", "root", "n", "own"))
+        raw = [np.frombuffer(x, np.uint64) for x in group["bits"].to_pylist()]
+        width = min(map(len, raw))
+        bits = np.stack([np.bitwise_or.reduce(x.reshape(-1, width), axis=0) for x in raw])
+        split = group["x"][0].as_py() != group["y"][0].as_py()
+        left, right = [], []
+        for i in range(len(item) - 1):
+            other = np.flatnonzero((root[i + 1:] != root[i]) & (~split | (own[i + 1:] != own[i]))
+                                   & (100 * np.minimum(n[i + 1:], n[i]) >= percent * np.maximum(n[i + 1:], n[i]))) + i + 1
+            most = np.minimum(n[i] - np.bitwise_count(bits[i] & ~bits[other]).sum(axis=1, dtype=np.int64),
+                              n[other] - np.bitwise_count(bits[other] & ~bits[i]).sum(axis=1, dtype=np.int64))
+            other = other[100 * most >= percent * (n[i] + n[other] - most)]
+            left.append(np.minimum(item[i], item[other]))
+            right.append(np.maximum(item[i], item[other]))
+        pairs = [np.concatenate(v) if v else item[:0] for v in (left, right)]
+        return pa.RecordBatch.from_arrays([pa.array(v) for v in pairs], ["a", "b"])
+
+    dealt = rows.repartition("list_id", "x", "y").sortWithinPartitions("list_id", "x", "y")
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
+
+
 def _packed(tokens: np.ndarray) -> bytes:
     """Sorted 44-bit tokens in six bytes each."""
     return np.ascontiguousarray(np.sort(tokens)[:, None].view(np.uint8)[:, :6]).tobytes()

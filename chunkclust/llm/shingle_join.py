@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkclust.llm.set_join import (TokenSets, bitmaps, candidate_lists, components, first_pairs, frequent_tokens, save,
-                                     verified_pairs)
+from chunkclust.llm.set_join import (TokenSets, bitmaps, candidate_lists, components, first_pairs, frequent_tokens, pairs_across,
+                                     save, verified_pairs)
 from chunkclust.llm.text import documents, mix, shingles, slices, word_hashes
 
 
@@ -80,14 +80,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     roots = components(links)
 
     # Members of one list that are still apart are compared across their components.
-    members = lists.where(F.size("members") > 2).select("list_id", F.explode("members").alias("item")).distinct()
-    placed = members.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item"))
-    open_lists = placed.groupBy("list_id").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("list_id")
-    placed = save(placed.join(open_lists, "list_id"), "open")
-    left = placed.select("list_id", F.col("item").alias("a"), F.col("root").alias("ra"))
-    right = placed.select("list_id", F.col("item").alias("b"), F.col("root").alias("rb"))
-    apart = left.join(right, "list_id").where("ra < rb").select("a", "b").distinct()
-    apart = (apart.join(tried, ["a", "b"], "left_anti").join(tried.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
+    apart = pairs_across(lists, roots, first, percent)
     more = verified_pairs(docs, apart, first, extract, percent)
     if not more.isEmpty():
         links = links.union(more)
