@@ -24,8 +24,8 @@ from chunkclust.session import checkpoint_root
 _ITEM_BITS, _TOKEN_BITS = 19, 44
 FREQUENT_BITS = 23
 _BUFFER = 2_000_000
-#: Tables of up to so many narrow rows are broadcast; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+#: Tables of up to so many rows and items (eight bytes each) are broadcast; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 4_000_000
 
 
 class TokenSets:
@@ -55,7 +55,8 @@ class TokenSets:
 
 
 Extract = Callable[[pa.RecordBatch, np.ndarray | None], TokenSets]
-Keys = Callable[[TokenSets], tuple[np.ndarray, np.ndarray]]
+#: Index keys, the item that each belongs to, and how many of its tokens come before the key (0 if unknown).
+Keys = Callable[[TokenSets], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def save(df: DataFrame, name: str) -> DataFrame:
@@ -65,9 +66,10 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame) -> DataFrame:
-    """Marks a saved narrow table for broadcast if it has few rows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def small(by_doc: DataFrame) -> DataFrame:
+    """Marks a saved (doc_id, items) table for broadcast if it holds few rows and items."""
+    rows = by_doc.agg(F.count(F.lit(1)) + F.sum(F.size("items"))).first()[0] or 0
+    return F.broadcast(by_doc) if rows <= BROADCAST_ROWS else by_doc
 
 
 def frequent_tokens(docs: DataFrame, extract: Extract, least: int = 3, most: int = 500_000) -> np.ndarray:
@@ -106,8 +108,9 @@ def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.
                     order: str | None = None) -> DataFrame:
     """(list_id, members): items that share an index key, those with the smallest ``order`` value first.
 
-    The items of a key are split wherever sizes, in ascending order, jump so
-    far that no set before the jump can match one behind it.
+    The items of a key are split where no set before can match one behind:
+    sizes, in ascending order, jump too far, or too few tokens are left
+    behind the shared key.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -117,12 +120,13 @@ def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.
         for batch in batches:
             for part in slices(batch):
                 sets = extract(part, shared.value)
-                key, owner = keys(sets)
+                key, owner, before = keys(sets)
                 once = np.zeros(len(sets.items), bool)
                 once[np.unique(sets.items, return_index=True)[1]] = True
-                key, owner = key[once[owner]], owner[once[owner]]
+                key, owner, before = key[once[owner]], owner[once[owner]], before[once[owner]]
+                before = np.where(before < 65536, before, 0).astype(np.uint16)
                 rank = part.column(order).to_numpy(zero_copy_only=False).astype(np.uint32)[sets.rows[owner]] if order else key[:0].astype(np.uint32)
-                held.append((key, sets.items[owner], sets.n[owner].astype(np.uint32), rank))
+                held.append((key, sets.items[owner], sets.n[owner].astype(np.uint32), before, rank))
                 n += len(key)
                 if n >= _BUFFER:
                     yield packed(held)
@@ -137,27 +141,33 @@ def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.
         ends = np.searchsorted(to[by], np.arange(partitions + 1))
         some = np.flatnonzero(np.diff(ends))
         columns = [pa.array([x[by[ends[p]:ends[p + 1]]].tobytes() if len(x) else b"" for p in some], pa.binary()) for x in (key, *values)]
-        return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *columns], ["part", "keys", "items", "sizes", "ranks"])
+        return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *columns], ["part", "keys", "items", "sizes", "places", "ranks"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
         if not batches:
             return
         rows = pa.Table.from_batches(batches)
-        key, item, n, rank = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in
-                              (("keys", np.uint64), ("items", np.int64), ("sizes", np.uint32), ("ranks", np.uint32)))
+        key, item, n, before, rank = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in
+                              (("keys", np.uint64), ("items", np.int64), ("sizes", np.uint32), ("places", np.uint16), ("ranks", np.uint32)))
         by = np.lexsort((n, key))
         key, n = key[by], n[by].astype(np.int64)
-        group = np.cumsum(np.concatenate(([True], (key[1:] != key[:-1]) | (100 * n[:-1] < percent * n[1:]))))
+        new = np.concatenate(([True], key[1:] != key[:-1]))
+        # Most tokens that any earlier set of the key can still share.
+        shift = np.cumsum(new) << 32
+        most = np.maximum.accumulate(n - before[by] + shift) - shift
+        group = np.cumsum(new | np.concatenate(([True], 100 * most[:-1] < percent * n[1:])))
         many = np.bincount(group)[group] > 1
         by, group = by[many], group[many]
-        item = item[by]
-        again = np.lexsort((item, rank[by], group) if len(rank) else (item, group))
-        group, item = group[again], item[again]
-        if not len(group):
+        if not len(by):
             return
+        item, rank = item[by], rank[by] if len(rank) else np.zeros(len(by), np.uint32)
+        again = np.lexsort((rank, item, group))
+        group, item, rank = group[again], item[again], rank[again]
         new = np.concatenate(([True], (group[1:] != group[:-1]) | (item[1:] != item[:-1])))
-        group, item = group[new], item[new]
+        group, item, rank = group[new], item[new], rank[new]
+        again = np.lexsort((item, rank, group))
+        group, item = group[again], item[again]
         starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
         size = np.diff(np.append(starts, len(group)))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(item.view(np.uint64)), dtype=np.uint64)))
@@ -171,7 +181,7 @@ def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.
             members = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n))).astype(np.int32)), pa.array(item[at]))
             yield pa.RecordBatch.from_arrays([pa.array(name[chosen].view(np.int64)), members], ["list_id", "members"])
 
-    dealt = docs.mapInArrow(deal, "part int, keys binary, items binary, sizes binary, ranks binary").repartition(partitions, "part")
+    dealt = docs.mapInArrow(deal, "part int, keys binary, items binary, sizes binary, places binary, ranks binary").repartition(partitions, "part")
     return dealt.mapInArrow(gather, "list_id long, members array<long>")
 
 

@@ -37,7 +37,7 @@ def _sets_of(words: int):
 def _combination_keys(percent: int):
     """Index keys: single rare tokens, and neighbouring pairs of frequent ones."""
 
-    def keys(sets: TokenSets) -> tuple[np.ndarray, np.ndarray]:
+    def keys(sets: TokenSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         n = sets.n
         owner = np.repeat(np.arange(len(n)), n)
         at = np.arange(len(owner)) - sets.off[:-1][owner]
@@ -49,7 +49,7 @@ def _combination_keys(percent: int):
         follows = np.append(owner[1:] == owner[:-1], False) if len(owner) else np.zeros(0, bool)
         pair = np.flatnonzero(sets.common & follows & (rare <= lacks)[owner] & (at - rare[owner] <= 2 * differ[owner]))
         value = np.concatenate((mix(sets.tokens[single]), mix(mix(sets.tokens[pair]) + sets.tokens[pair + 1] if len(pair) else sets.tokens[:0])))
-        return value, owner[np.concatenate((single, pair))]
+        return value, owner[np.concatenate((single, pair))], np.concatenate((at[single], np.zeros(len(pair), np.int64)))
 
     return keys
 
