@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkclust.llm.set_join import (TokenSets, bitmaps, candidate_lists, first_pairs, frequent_tokens, pairs_across, save, small,
+from chunkclust.llm.set_join import (PIVOTS, TokenSets, bitmaps, candidate_lists, frequent_tokens, pairs_across, pivot_pairs, save, small,
                                      verified_pairs)
 from chunkclust.llm.text import SpanHasher, documents, shingles, slices, utf8, word_bounds
 
@@ -86,7 +86,13 @@ def repeated_lines(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         return both.select(F.when(F.col("at_a") <= F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("item")).distinct()
 
     lists = save(candidate_lists(docs, extract, _prefix_keys(percent), frequent_tokens(docs, extract), percent, order="rank"), "lists")
-    gone = save(later(verified_pairs(docs, first_pairs(lists), first, extract, percent)), "gone")
+    gone = save(later(verified_pairs(docs, pivot_pairs(lists), first, extract, percent)), "gone")
+    for pivot in range(2, PIVOTS + 1):
+        open_pairs = pivot_pairs(lists, pivot).join(gone.toDF("b"), "b", "left_anti").select("a", "b")
+        more = save(later(verified_pairs(docs, open_pairs, first, extract, percent)), "gone")
+        if more.isEmpty():
+            break
+        gone = gone.union(more).distinct()
     # Lines still kept are compared with all others of their lists; removed ones need no further comparison.
     apart = pairs_across(lists, gone.withColumn("root", F.lit(0).cast("long")), first, percent)
     gone = gone.union(later(verified_pairs(docs, apart, first, extract, percent))).distinct().withColumn("gone", F.lit(True))

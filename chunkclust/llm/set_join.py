@@ -23,7 +23,7 @@ from chunkclust.session import checkpoint_root
 
 _ITEM_BITS, _TOKEN_BITS = 19, 44
 FREQUENT_BITS = 23
-_BUFFER = 2_000_000
+_BUFFER = 1_000_000
 #: Tables of up to so many rows and items (eight bytes each) are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 4_000_000
 
@@ -185,9 +185,14 @@ def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.
     return dealt.mapInArrow(gather, "list_id long, members array<long>")
 
 
-def first_pairs(lists: DataFrame) -> DataFrame:
-    """(a, b): every member b of a list with the list's first item a."""
-    return lists.select(F.element_at("members", 1).alias("a"), F.explode(F.slice("members", F.lit(2), F.size("members"))).alias("b")).distinct()
+#: Members of a list that serve as pivots before what is left is compared in full.
+PIVOTS = 6
+
+
+def pivot_pairs(lists: DataFrame, place: int = 1) -> DataFrame:
+    """(a, b): every later member b of a list with the member a at ``place``."""
+    rest = F.slice("members", F.lit(place + 1), F.size("members"))
+    return lists.where(F.size("members") > place).select(F.element_at("members", place).alias("a"), F.explode(rest).alias("b")).distinct()
 
 
 def wanted_sets(docs: DataFrame, wanted: DataFrame, extract: Extract) -> DataFrame:
@@ -211,10 +216,10 @@ def wanted_sets(docs: DataFrame, wanted: DataFrame, extract: Extract) -> DataFra
 
 
 def bitmaps(sets: TokenSets) -> list[bytes]:
-    """A bitmap of each item's tokens, with at least two bits per token."""
+    """A bitmap of each item's tokens, with at least four bits per token."""
     out = []
     for a, b in zip(sets.off, sets.off[1:]):
-        bits = np.zeros(max(64, 1 << int(2 * (b - a) - 1).bit_length()) if b > a else 64, bool)
+        bits = np.zeros(max(128, 1 << int(4 * (b - a) - 1).bit_length()), bool)
         bits[(sets.tokens[a:b] & np.uint64(len(bits) - 1)).astype(np.int64)] = True
         out.append(np.packbits(bits, bitorder="little").tobytes())
     return out
@@ -269,13 +274,18 @@ def pairs_across(lists: DataFrame, roots: DataFrame, items: DataFrame, percent:
             table = pa.concat_tables([held, table]) if held is not None else table
             key = np.stack([table[c].to_numpy() for c in ("list_id", "x", "y")])
             starts = np.flatnonzero(np.concatenate(([True], (key[:, 1:] != key[:, :-1]).any(axis=0))))
-            for a, b in zip(starts, starts[1:]):
-                yield within(table.slice(a, b - a))
+            found = [within(table.slice(a, b - a)) for a, b in zip(starts, starts[1:])]
+            if found:
+                yield once(np.concatenate(found, axis=1))
             held = table.slice(starts[-1])
         if held is not None:
-            yield within(held)
+            yield once(within(held))
+
+    def once(pairs: np.ndarray) -> pa.RecordBatch:
+        pairs = np.unique(pairs, axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    def within(group: pa.Table) -> pa.RecordBatch:
+    def within(group: pa.Table) -> np.ndarray:
         item, root, n, own = (group[c].to_numpy() for c in ("item", "root", "n", "own"))
         raw = [np.frombuffer(x, np.uint64) for x in group["bits"].to_pylist()]
         width = min(map(len, raw))
@@ -290,8 +300,7 @@ def pairs_across(lists: DataFrame, roots: DataFrame, items: DataFrame, percent:
             other = other[100 * most >= percent * (n[i] + n[other] - most)]
             left.append(np.minimum(item[i], item[other]))
             right.append(np.maximum(item[i], item[other]))
-        pairs = [np.concatenate(v) if v else item[:0] for v in (left, right)]
-        return pa.RecordBatch.from_arrays([pa.array(v) for v in pairs], ["a", "b"])
+        return np.stack([np.concatenate(v) if v else item[:0] for v in (left, right)])
 
     dealt = rows.repartition("list_id", "x", "y").sortWithinPartitions("list_id", "x", "y")
     return dealt.mapInArrow(compare, "a long, b long").distinct()

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkclust.llm.set_join import (TokenSets, bitmaps, candidate_lists, components, first_pairs, frequent_tokens, pairs_across,
+from chunkclust.llm.set_join import (PIVOTS, TokenSets, bitmaps, candidate_lists, components, frequent_tokens, pairs_across, pivot_pairs,
                                      save, verified_pairs)
 from chunkclust.llm.text import documents, mix, shingles, slices, word_hashes
 
@@ -75,9 +75,18 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     first = save(sizes.where("n > 0").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "items")
 
     lists = save(candidate_lists(docs, extract, _combination_keys(percent), frequent_tokens(docs, extract), percent), "lists")
-    tried = save(first_pairs(lists), "pairs")
-    links = verified_pairs(docs, tried, first, extract, percent)
+    links = verified_pairs(docs, pivot_pairs(lists), first, extract, percent)
     roots = components(links)
+    for place in range(2, PIVOTS + 1):
+        # In a group of copies that differ much, a few more pivots join nearly all; each round costs one pair per member at most.
+        group = [roots.toDF(x, f"root_{x}") for x in ("a", "b")]
+        open_pairs = pivot_pairs(lists, place).join(group[0], "a", "left").join(group[1], "b", "left") \
+            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+        more = verified_pairs(docs, open_pairs, first, extract, percent)
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        roots = components(links)
 
     # Members of one list that are still apart are compared across their components.
     apart = pairs_across(lists, roots, first, percent)
