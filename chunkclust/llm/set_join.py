@@ -260,29 +260,31 @@ def pairs_across(lists: DataFrame, roots: DataFrame, items: DataFrame, percent:
     """
     members = lists.where(F.size("members") > 2).select("list_id", F.explode("members").alias("item")).distinct()
     placed = save(members.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item")), "placed")
-    apart = placed.groupBy("list_id").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("size")) \
-        .where("low <> high").select("list_id", F.ceil(F.col("size") / block).cast("int").alias("blocks"))
+    apart = placed.groupBy("list_id").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("size"),
+                                          F.min("item").alias("head")) \
+        .where("low <> high").select("list_id", "head", F.ceil(F.col("size") / block).cast("int").alias("blocks"))
     rows = placed.join(apart, "list_id").join(items.select("item", "n", "bits"), "item")
     own = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("list_id", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "item", "root", "n", "bits")
+    rows = rows.select("head", "list_id", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "item", "root", "n", "bits")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, found = None, []
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([held, table]) if held is not None else table
             key = np.stack([table[c].to_numpy() for c in ("list_id", "x", "y")])
             starts = np.flatnonzero(np.concatenate(([True], (key[:, 1:] != key[:, :-1]).any(axis=0))))
-            found = [within(table.slice(a, b - a)) for a, b in zip(starts, starts[1:])]
-            if found:
-                yield once(np.concatenate(found, axis=1))
+            found += [within(table.slice(a, b - a)) for a, b in zip(starts, starts[1:])]
+            if sum(x.shape[1] for x in found) > _BUFFER:
+                yield once(found)
+                found = []
             held = table.slice(starts[-1])
         if held is not None:
-            yield once(within(held))
+            yield once([*found, within(held)])
 
-    def once(pairs: np.ndarray) -> pa.RecordBatch:
-        pairs = np.unique(pairs, axis=1)
+    def once(found: list[np.ndarray]) -> pa.RecordBatch:
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     def within(group: pa.Table) -> np.ndarray:
@@ -302,7 +304,8 @@ def pairs_across(lists: DataFrame, roots: DataFrame, items: DataFrame, percent:
             right.append(np.maximum(item[i], item[other]))
         return np.stack([np.concatenate(v) if v else item[:0] for v in (left, right)])
 
-    dealt = rows.repartition("list_id", "x", "y").sortWithinPartitions("list_id", "x", "y")
+    # Lists of one group of copies often share their smallest item; side by side, their common pairs are named once.
+    dealt = rows.repartition("head", "x", "y").sortWithinPartitions("list_id", "x", "y")
     return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
