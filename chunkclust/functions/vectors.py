@@ -1,8 +1,8 @@
 """Column builders for point vectors stored as ``ARRAY<DOUBLE>``.
 
-All of these compile to Catalyst higher-order functions (``zip_with``,
-``aggregate``, ``transform``), so they run inside whole-stage code
-generation on the executors; no Python runs per row.
+All of these are Catalyst higher-order functions (``zip_with``,
+``aggregate``, ``transform``): they run on the executors' JVMs, element by
+element, without Python.
 """
 
 from __future__ import annotations
@@ -11,6 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: A variance below this share of the mean square is rounding error of the two sums.
+ROUNDING = 1e-14
+
+
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
@@ -42,14 +46,18 @@ def centroid(sum_col, n_col) -> Column:
 
 
 def variance(sum_col, sumsq_col, n_col) -> Column:
-    """Population variance per dimension, sumsq/n - (sum/n)^2, raised to 0.
+    """Population variance per dimension, sumsq/n - (sum/n)^2.
 
-    The difference can come out slightly negative through rounding (three
-    copies of 0.1 give about -1.7e-18); it is clamped before any root.
+    Equal values give exactly 0: the difference of the two terms then holds
+    rounding error only, on either side of 0.
     """
     n = _c(n_col)
-    return F.zip_with(_c(sum_col), _c(sumsq_col),
-                      lambda s, q: F.greatest(q / n - (s / n) * (s / n), F.lit(0.0)))
+
+    def of(s: Column, q: Column) -> Column:
+        v = q / n - (s / n) * (s / n)
+        return F.when(v > q / n * ROUNDING, v).otherwise(0.0)
+
+    return F.zip_with(_c(sum_col), _c(sumsq_col), of)
 
 
 def std_dev(sum_col, sumsq_col, n_col) -> Column:

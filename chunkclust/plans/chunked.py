@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkclust.functions.vectors import nearest_gated
+from chunkclust.functions.vectors import ROUNDING, nearest_gated
 from chunkclust.operators.kmeans import KMeansSpec, fit_kmeans
 from chunkclust.operators.merge import cs_into_ds, cs_into_ds_sequential, cs_merge, cs_to_ds_target, rs_into_ds
 from chunkclust.operators.sample import smallest_by_hash
@@ -92,7 +92,8 @@ class ChunkedOptions:
 
 
 def _sd(s, q, n):
-    return np.sqrt(np.maximum(q / n - (s / n) * (s / n), 0.0))
+    v = q / n - (s / n) * (s / n)
+    return np.sqrt(np.where(v > q / n * ROUNDING, v, 0.0))
 
 
 def _flist(a) -> list:
@@ -284,7 +285,7 @@ class ChunkedJob:
         maps = []
         for run in todo:
             gid = run * 10 + 5
-            if k_eff.get(gid, 0) < 2:
+            if k_eff.get(gid, 0) < min(2, int(self.runs.loc[run, "large_k"])):
                 continue
             cs_sizes = {c: n for c, n in sizes.get(gid, {}).items() if n > 1}
             ids_new = self._ranked(cs_sizes)
@@ -315,7 +316,16 @@ class ChunkedJob:
             self.m.cs[int(run)] = {i: [int(x.n), np.asarray(x.sum, dtype=float), np.asarray(x.sumsq, dtype=float)]
                                    for i, x in enumerate(grp.itertuples())}
 
+    def _promote(self, ids):
+        """Runs whose sample left no discard set take their largest mini-clusters, at most k, as one."""
+        for run in ids:
+            cs = self.m.cs.get(run)
+            if cs and not self.m.ds.get(run):
+                largest = sorted(cs, key=lambda c: (-cs[c][0], c))[:int(self.runs.loc[run, "k"])]
+                self.m.ds[run] = {i: cs.pop(c) for i, c in enumerate(largest)}
+
     def _fold(self, r: int, ids):
+        self._promote(ids)
         todo = [run for run in ids if self.m.cs.get(run) and self.m.ds.get(run)]
         if todo:
             ds, cs = self._summary_df("DS", todo), self._summary_df("CS", todo)

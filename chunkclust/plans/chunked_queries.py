@@ -256,11 +256,17 @@ def nmi_from_pairs(pairs: DataFrame, key: list[str], a: str, b: str) -> DataFram
 
 
 def nmi(spark: SparkSession, folder: str) -> DataFrame:
-    """NMI between each run's labels and the planted truth (truth null or -1 left out)."""
+    """NMI between each run's labels and the planted truth (truth null or -1 left out).
+
+    A labelled run without any usable truth has nothing to disagree with: nmi 1 over 0 points.
+    """
     runs = valid_runs(spark, folder).select("run_id", "set_id")
-    p = (_all_labels(spark, folder).join(_truth(spark, folder, runs), ["run_id", "point_id"])
+    labels = _all_labels(spark, folder)
+    p = (labels.join(_truth(spark, folder, runs), ["run_id", "point_id"])
          .where(F.col("truth").isNotNull() & (F.col("truth") != -1)))
-    return nmi_from_pairs(p, ["run_id"], "label", "truth")
+    found = nmi_from_pairs(p, ["run_id"], "label", "truth")
+    return labels.select("run_id").distinct().join(found, "run_id", "left").select(
+        "run_id", F.coalesce("nmi", F.lit(1.0)).alias("nmi"), F.coalesce("n_points", F.lit(0)).alias("n_points"))
 
 
 def label_truth_contingency(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,18 +43,19 @@ def build_session(master: str = "local[*]", app: str = "chunkclust",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When
-    neither is set and the master is local, a new folder below the temp dir
-    is created and registered; on a cluster an unset folder is an error.
+    The configured ``spark.checkpoint.dir`` comes first: it is the same for
+    every session, so a stopped job finds its state again, while the
+    context's own folder is new each time.  When neither is set and the
+    master is local, a new folder below the temp dir is created and
+    registered; on a cluster an unset folder is an error.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
+    d = sc.getCheckpointDir()
+    if conf_dir and not d:
         sc.setCheckpointDir(conf_dir)
-        return conf_dir.rstrip("/")
+    if conf_dir or d:
+        return (conf_dir or d).rstrip("/")
     if sc.master.startswith("local"):
         d = tempfile.mkdtemp(prefix="chunkclust-")
         sc.setCheckpointDir(d)

@@ -32,7 +32,9 @@ def _parsed(chunk_files: DataFrame, chunk_lines: DataFrame, point_sets: DataFram
     values = F.transform(F.col("fields"), lambda f: f.try_cast("double"))
     df = df.withColumn("values", values)
     id_value = F.col("values")[0]
-    df = df.withColumn("point_id", F.when(F.abs(id_value) < F.lit(9.2e18), id_value.cast("bigint")))
+    # Plain integers are read as such; a double would merge different ids above 2^53.
+    df = df.withColumn("point_id", F.coalesce(F.col("fields")[0].try_cast("bigint"),
+                                              F.when(F.abs(id_value) < F.lit(9.2e18), id_value.cast("bigint"))))
     bad_field = F.exists(F.col("fields"), lambda f: ~(f.rlike(DECIMAL_PATTERN) | f.rlike(NON_FINITE_PATTERN)))
     not_finite = F.exists(F.col("values"), lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
     reason = (F.when(F.col("dims").isNull(), "unknown_set")
