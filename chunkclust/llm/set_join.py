@@ -59,9 +59,19 @@ Extract = Callable[[pa.RecordBatch, np.ndarray | None], TokenSets]
 Keys = Callable[[TokenSets], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def save(df: DataFrame, name: str) -> DataFrame:
-    """Writes a table below the shared checkpoint folder and reads it back, which cuts the lineage."""
+#: Rows of a narrow table that one file should hold at least.
+FILE_ROWS = 50_000
+
+
+def save(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
+    """Writes a table below the shared checkpoint folder and reads it back, which cuts the lineage.
+
+    Where a narrow table has about ``rows`` rows, it is not spread over more
+    files than they fill: later steps start one task for each file.
+    """
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
+    if rows is not None:
+        df = df.coalesce(1 + rows // FILE_ROWS)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -186,7 +196,7 @@ def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.
 
 
 #: Members of a list that serve as pivots before what is left is compared in full.
-PIVOTS = 6
+PIVOTS = 4
 
 
 def pivot_pairs(lists: DataFrame, place: int = 1) -> DataFrame:
@@ -352,19 +362,20 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, rows: int | None = None) -> DataFrame:
     """(item, root) of every linked item: the smallest item it can reach.
 
     Each step takes the smallest root among neighbours, then the root's own
-    root, so long chains close in few steps.
+    root, so long chains close in few steps.  ``rows`` is the number of items
+    where it is known.
     """
-    both = save(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    roots = save(both.groupBy(F.col("a").alias("item")).agg(F.least("item", F.min("b")).alias("root")), "roots")
+    both = save(links.select("a", "b").union(links.select("b", "a")).distinct(), "links", rows)
+    roots = save(both.groupBy(F.col("a").alias("item")).agg(F.least("item", F.min("b")).alias("root")), "roots", rows)
     while True:
         near = both.join(roots.withColumnRenamed("item", "b"), "b").groupBy("a").agg(F.min("root").alias("near"))
         step = roots.join(near.withColumnRenamed("a", "item"), "item").select("item", F.col("root").alias("old"), F.least("root", "near").alias("root"))
         hop = roots.select(F.col("item").alias("root"), F.col("root").alias("next"))
-        moved = save(step.join(hop, "root").select("item", "old", F.least("root", "next").alias("root")), "roots")
+        moved = save(step.join(hop, "root").select("item", "old", F.least("root", "next").alias("root")), "roots", rows)
         roots = moved.select("item", "root")
         if moved.where("old <> root").isEmpty():
             return roots

@@ -73,10 +73,11 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     docs = docs.select("doc_id", "text")
     sizes = save(docs.mapInArrow(measure, f"doc_id {kind}, n long, item long, bits binary"), "sizes")
     first = save(sizes.where("n > 0").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "items")
+    n_items = first.count()
 
     lists = save(candidate_lists(docs, extract, _combination_keys(percent), frequent_tokens(docs, extract), percent), "lists")
     links = verified_pairs(docs, pivot_pairs(lists), first, extract, percent)
-    roots = components(links)
+    roots = components(links, n_items)
     for place in range(2, PIVOTS + 1):
         # In a group of copies that differ much, a few more pivots join nearly all; each round costs one pair per member at most.
         group = [roots.toDF(x, f"root_{x}") for x in ("a", "b")]
@@ -86,14 +87,14 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         if more.isEmpty():
             break
         links = links.union(more)
-        roots = components(links)
+        roots = components(links, n_items)
 
     # Members of one list that are still apart are compared across their components.
     apart = pairs_across(lists, roots, first, percent)
     more = verified_pairs(docs, apart, first, extract, percent)
     if not more.isEmpty():
         links = links.union(more)
-        roots = components(links)
+        roots = components(links, n_items)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n_links"))
     classes = first.select("item", "doc_id").join(roots, "item", "left").join(degree, "item", "left").withColumn("root", F.coalesce("root", "item"))
