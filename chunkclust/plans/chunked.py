@@ -134,8 +134,10 @@ class ChunkedJob:
     def _committed(self, r: int) -> bool:
         return path_exists(self.spark, f"{self._rd(r)}/commit/_SUCCESS")
 
-    def _write(self, df: DataFrame, r: int, name: str, first: bool = True):
-        df.write.mode("overwrite" if first else "append").parquet(f"{self._rd(r)}/{name}")
+    def _write(self, df: DataFrame, r: int, name: str, replace: bool = False):
+        """Adds to a table of round r; what a stopped attempt at the round left there is overwritten."""
+        more = name in self._tables.get(r, set()) and not replace
+        df.write.mode("append" if more else "overwrite").parquet(f"{self._rd(r)}/{name}")
         self._tables.setdefault(r, set()).add(name)
 
     def _runs_df(self, ids) -> DataFrame:
@@ -200,7 +202,7 @@ class ChunkedJob:
                 int(r.n), np.asarray(r.sum, dtype=float), np.asarray(r.sumsq, dtype=float))
         return a, sizes, sums, fit.k_eff
 
-    def _split_cs_rs(self, r: int, a: DataFrame, phase: int, sizes: dict, sums: dict, runs, first_rs: bool):
+    def _split_cs_rs(self, r: int, a: DataFrame, phase: int, sizes: dict, sums: dict, runs):
         """Fine clusters of ``phase`` -> CS (n > 1, ids by size rank) and RS (single points)."""
         singles = []
         for run in runs:
@@ -217,9 +219,7 @@ class ChunkedJob:
             rs = (a.join(sdf, ["gid", "cluster_id"])
                   .select((F.col("gid") / 10).cast("long").alias("run_id"), "point_id", "coords",
                           F.lit(r).alias("round_id")))
-            self._write(rs, r, "rs_added", first_rs)
-            return True
-        return False
+            self._write(rs, r, "rs_added")
 
     def _ds_from(self, phase: int, sums: dict, runs):
         for run in runs:
@@ -227,7 +227,7 @@ class ChunkedJob:
             ids = self._ranked({c: v[0] for c, v in s.items()})
             self.m.ds[run] = {ids[c]: list(v) for c, v in s.items()}
 
-    def _route(self, r: int, pts: DataFrame, ids, first_rs: bool, first_routes: bool, tag: str):
+    def _route(self, r: int, pts: DataFrame, ids):
         """Routes ``pts`` (run_id, point_id, coords) against the frozen model, then updates it."""
         model = self._route_model(ids)
         j = pts.join(model, "run_id")
@@ -239,9 +239,9 @@ class ChunkedJob:
                           .otherwise("RS").alias("set_kind"),
                           F.coalesce(F.col("_d.cid"), F.col("_c.cid")).alias("cluster_id"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
-        self._write(routed.drop("coords"), r, "routes", first_routes)
+        self._write(routed.drop("coords"), r, "routes")
         self._write(routed.where(F.col("set_kind") == "RS").select("run_id", "point_id", "coords", "round_id"),
-                    r, "rs_added", first_rs)
+                    r, "rs_added")
         add = summarize(routed, ["run_id", "set_kind", "cluster_id"]).toPandas()
         routed.unpersist()
         for x in add.itertuples():
@@ -254,14 +254,14 @@ class ChunkedJob:
             d[int(x.cluster_id)] = [cur[0] + int(x.n), cur[1] + np.asarray(x.sum, dtype=float),
                                     cur[2] + np.asarray(x.sumsq, dtype=float)]
 
-    def _route_round(self, r: int, pts: DataFrame, ids, first_rs: bool = True):
+    def _route_round(self, r: int, pts: DataFrame, ids):
         m = max(1, int(self.options.sub_batches))
         if m == 1:
-            self._route(r, pts, ids, first_rs, True, "all")
+            self._route(r, pts, ids)
             return
         part = F.pmod(F.xxhash64(F.col("point_id"), F.lit("sub")), F.lit(m))
         for j in range(m):
-            self._route(r, pts.where(part == j), ids, first_rs and j == 0, j == 0, f"sub{j}")
+            self._route(r, pts.where(part == j), ids)
 
     def _current_rs(self, r: int, ids) -> DataFrame:
         added = [f"{self._rd(q)}/rs_added" for q in range(r + 1) if "rs_added" in self._tables.get(q, set())]
@@ -343,18 +343,15 @@ class ChunkedJob:
                 for x in rs_into_ds(self._summary_df("DS", todo), rs).toPandas().itertuples():
                     self.m.ds[int(x.run_id)][int(x.cluster_id)] = [
                         int(x.n), np.asarray(x.sum, dtype=float), np.asarray(x.sumsq, dtype=float)]
-                self._write(rs.select("run_id", "point_id"), r, "rs_removed",
-                            "rs_removed" not in self._tables.get(r, set()))
+                self._write(rs.select("run_id", "point_id"), r, "rs_removed")
                 rs.unpersist()
                 for run in todo:
                     self.m.rs[run] = 0
 
-    # -- round 0 -----------------------------------------------------------------------------------
-    def _init(self, ids):
-        r = 0
-        if not ids:
-            return
-        p0 = self._round_points(0, ids)
+    # -- first round of a run -----------------------------------------------------------------------------------
+    def _init(self, r: int, ids):
+        """Starts the model of ``ids`` from their points of round r."""
+        p0 = self._round_points(r, ids)
         sizes = {}
         for run in ids:
             n0 = int(self.n0.get(int(self.runs.loc[run, "set_id"]), 0))
@@ -389,7 +386,7 @@ class ChunkedJob:
             pts = pts.unionByName(f)
         a, sz, sums, _ = self._fit(pts, jobs)
         self._ds_from(0, sums, cmode)
-        wrote_rs = self._split_cs_rs(r, a, 1, sz, sums, cmode, True)
+        self._split_cs_rs(r, a, 1, sz, sums, cmode)
         for run in cmode:
             self.m.rs.setdefault(run, 0)
         if omode:
@@ -411,12 +408,12 @@ class ChunkedJob:
                 jobs2 += [(run * 10 + 4, run, int(self.runs.loc[run, "large_k"])) for run in ok]
                 a2, sz2, sums2, _ = self._fit(pts2, jobs2)
                 self._ds_from(3, sums2, ok)
-                wrote_rs = self._split_cs_rs(r, a2, 4, sz2, sums2, ok, not wrote_rs) or wrote_rs
+                self._split_cs_rs(r, a2, 4, sz2, sums2, ok)
                 for run in ok:
                     self.m.rs.setdefault(run, 0)
                 a2.unpersist()
                 keep_ok = self._runs_df(ok).select("run_id")
-                self._route_round(r, comp.join(keep_ok, "run_id"), ok, first_rs=not wrote_rs)
+                self._route_round(r, comp.join(keep_ok, "run_id"), ok)
         a.unpersist()
         self._write(self.spark.createDataFrame(self._model_rows(r, "init", self._alive(ids)), MODEL_SCHEMA),
                     r, "model_init")
@@ -453,18 +450,24 @@ class ChunkedJob:
         last = done[-1] if done else -1
         if last < 0:
             return 0
-        model = self.spark.read.parquet(f"{self._rd(last)}/model").where(F.col("stage") == "final").toPandas()
+        logs = self.spark.read.parquet(*[f"{self._rd(q)}/log" for q in range(last + 1)]).toPandas()
+        # A run without points in the last rounds has its model in an earlier one.
+        latest = logs.groupby("run_id").round_id.max().to_dict()
+        model = (self.spark.read.parquet(*[f"{self._rd(q)}/model" for q in sorted(set(latest.values()))])
+                 .where(F.col("stage") == "final").toPandas()) if latest else pd.DataFrame()
         for x in model.itertuples():
+            if latest.get(x.run_id) != x.round_id:
+                continue
             d = self.m.ds if x.set_kind == "DS" else self.m.cs
             d.setdefault(int(x.run_id), {})[int(x.cluster_id)] = [
                 int(x.n), np.asarray(x.sum, dtype=float), np.asarray(x.sumsq, dtype=float)]
-        logs = self.spark.read.parquet(*[f"{self._rd(q)}/log" for q in range(last + 1)]).toPandas()
         for run, grp in logs.groupby("run_id"):
             self.m.rs[int(run)] = int(grp.sort_values("round_id").nof_point_retained.iloc[-1])
             self.m.ds.setdefault(int(run), {})
             self.m.cs.setdefault(int(run), {})
-        if "failed" in self._tables.get(0, set()):
-            for x in self.spark.read.parquet(f"{self._rd(0)}/failed").collect():
+        failed = [f"{self._rd(q)}/failed" for q in done if "failed" in self._tables.get(q, set())]
+        if failed:
+            for x in self.spark.read.parquet(*failed).collect():
                 self.failed[int(x["run_id"])] = x["reason"]
         return last + 1
 
@@ -476,23 +479,28 @@ class ChunkedJob:
              .write.mode("overwrite").partitionBy("round_id").parquet(f"{self.dir}/points"))
 
     def _commit(self, r: int, ids, rows: list):
-        self._write(self.spark.createDataFrame(rows, MODEL_SCHEMA), r, "model")
+        self._write(self.spark.createDataFrame(rows, MODEL_SCHEMA), r, "model", replace=True)
         log = [(int(run), r, len(self.m.ds.get(run, {})), sum(v[0] for v in self.m.ds.get(run, {}).values()),
                 len(self.m.cs.get(run, {})), sum(v[0] for v in self.m.cs.get(run, {}).values()),
                 int(self.m.rs.get(run, 0))) for run in ids]
-        self._write(self.spark.createDataFrame(log, LOG_SCHEMA), r, "log")
+        self._write(self.spark.createDataFrame(log, LOG_SCHEMA), r, "log", replace=True)
         tables = sorted(self._tables.get(r, set()))
         self.spark.createDataFrame([(r, tables)], "round_id int, tables array<string>").write.mode(
             "overwrite").parquet(f"{self._rd(r)}/commit")
 
     def process_round(self, r: int, ids) -> None:
-        """Round r for runs ``ids`` (points under ``<job>/points/round_id=r``), then commit."""
-        ids = [run for run in ids if run not in self.failed]
-        if r == 0:
-            self._init(ids)
+        """Round r for runs ``ids`` (points under ``<job>/points/round_id=r``), then commit.
+
+        Runs without a model start with this round's points; the others route them.
+        """
+        ids = self._alive(ids)
+        new = [run for run in ids if run not in self.m.ds]
+        known = [run for run in ids if run in self.m.ds]
+        if new:
+            self._init(r, new)
             ids = self._alive(ids)
-        else:
-            self._route_round(r, self._round_points(r, ids), ids)
+        if known:
+            self._route_round(r, self._round_points(r, known), known)
         self._recluster(r, ids)
         rows = self._model_rows(r, "routed", ids)
         self._merge(ids)
@@ -503,7 +511,7 @@ class ChunkedJob:
 
     def finish(self, r: int, ids) -> None:
         """Explicit end of input after committed round r: fold every CS into DS, recommit r."""
-        ids = self._alive(ids)
+        ids = [run for run in self._alive(ids) if run in self.m.ds]
         model = self.spark.read.parquet(f"{self._rd(r)}/model").where(F.col("stage") != "final").toPandas()
         rows = [tuple(x) for x in model[["run_id", "round_id", "stage", "set_kind", "cluster_id", "n", "sum",
                                          "sumsq"]].itertuples(index=False)]

@@ -4,20 +4,18 @@
 one round of the runs of its set, in modification-time order per set.  The
 landed file name starts with the set's name followed by ``__``.  Its lines
 are parsed with the batch rules; within the file, the last line of a point
-id wins.  Every set has its own :class:`~chunkclust.plans.chunked.ChunkedJob`
-folder.  A micro-batch takes every file landed so far; it first parses all
-of them in one pass and stores a plan ``(set, round, file)`` under its epoch
-id, so a replayed epoch redoes uncommitted rounds and skips committed ones.
-The sets' rounds then run side by side (each set's own rounds in order) from
-a pool of driver threads, which share the cluster.  End of input is
-explicit: ``finish_chunk_file_stream`` folds the mini-clusters of every run
-into its discard set once.
+id wins.  All sets share one :class:`~chunkclust.plans.chunked.ChunkedJob`:
+its next round takes the next waiting file of every set, so the number of
+rounds is that of the longest queue and not that of all files.  A
+micro-batch takes every file landed so far; it parses all of them in one
+pass and stores a plan ``(set, round, file)`` under its epoch id, so a
+replayed epoch redoes uncommitted rounds and skips committed ones.  End of
+input is explicit: ``finish_chunk_file_stream`` folds the mini-clusters of
+every run into its discard set once.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,14 +29,12 @@ from chunkclust.sources.lines import _parsed
 _OPEN = 1 << 30
 
 
-def _set_job(spark: SparkSession, base: str, set_id: int, runs: pd.DataFrame,
-             options: ChunkedOptions | None) -> ChunkedJob:
-    rr = runs[runs.set_id == set_id]
-    empty = pd.DataFrame({"set_id": pd.Series(dtype="int64"), "round_id": pd.Series(dtype="int64"),
-                          "n_points": pd.Series(dtype="int64")})
-    job = ChunkedJob(spark, None, rr, empty, options, job_dir=f"{base}/set={set_id}")
+def _job(spark: SparkSession, base: str, runs: pd.DataFrame, options: ChunkedOptions | None) -> ChunkedJob:
+    """The shared job of all sets with the state of its last committed round."""
+    none = pd.DataFrame({c: pd.Series(dtype="int64") for c in ("set_id", "round_id", "n_points")})
+    job = ChunkedJob(spark, None, runs, none, options, job_dir=f"{base}/job")
     job.resume()
-    job.last_round = {int(r): _OPEN for r in rr.run_id}
+    job.last_round = {int(r): _OPEN for r in runs.run_id}
     return job
 
 
@@ -46,30 +42,20 @@ def _committed_rounds(job: ChunkedJob) -> int:
     return len(job._tables)
 
 
-def _plan(spark: SparkSession, base: str, epoch: int, pts: DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
-    """(set_id, round_id, file_name, n) of the epoch: files with points, rounds after the committed ones."""
-    emap = f"{base}/epochs/epoch={epoch}"
-    if path_exists(spark, f"{emap}/_SUCCESS"):
-        return spark.read.parquet(emap).toPandas()
-    files = (pts.groupBy("set_id", "file_name").agg(F.count(F.lit(1)).alias("n"), F.max("mtime").alias("mtime"))
-             .toPandas().sort_values(["set_id", "mtime", "file_name"]))
-    rows = []
-    for set_id, grp in files.groupby("set_id"):
-        empty = pd.DataFrame({"set_id": pd.Series(dtype="int64"), "round_id": pd.Series(dtype="int64"),
-                              "n_points": pd.Series(dtype="int64")})
-        r0 = len(ChunkedJob(spark, None, runs[runs.set_id == set_id], empty,
-                            job_dir=f"{base}/set={set_id}")._committed_rounds())
-        for i, x in enumerate(grp.itertuples()):
-            rows.append((int(set_id), r0 + i, x.file_name, int(x.n)))
-    plan = pd.DataFrame(rows, columns=["set_id", "round_id", "file_name", "n"])
-    spark.createDataFrame(rows, "set_id long, round_id int, file_name string, n long") \
-        .write.mode("overwrite").parquet(emap)
-    return plan
+def _plan(spark: SparkSession, base: str, epoch: int, pts: DataFrame, first: int) -> pd.DataFrame:
+    """(set_id, round_id, file_name, n) of the epoch: the files with points, those of a set in rounds from ``first`` on."""
+    stored = f"{base}/epochs/epoch={epoch}"
+    if not path_exists(spark, f"{stored}/_SUCCESS"):
+        files = pts.groupBy("set_id", "file_name").agg(F.count(F.lit(1)).alias("n"), F.max("mtime").alias("mtime"))
+        order = Window.partitionBy("set_id").orderBy("mtime", "file_name")
+        (files.withColumn("round_id", F.row_number().over(order) + F.lit(first - 1))
+         .select("set_id", "round_id", "file_name", "n").write.mode("overwrite").parquet(stored))
+    return spark.read.parquet(stored).toPandas()
 
 
 def run_chunk_file_stream(spark: SparkSession, landing: str, point_sets: DataFrame, runs: pd.DataFrame,
                           base: str, options: ChunkedOptions | None = None,
-                          max_files_per_trigger: int | None = None, parallel_sets: int = 8) -> None:
+                          max_files_per_trigger: int | None = None) -> None:
     """Processes every file landed so far, one round per file; resumable from the checkpoint."""
     sets = point_sets.select("set_id", "name", "dims")
     name_to_set = {r["name"]: int(r["set_id"]) for r in sets.collect()}
@@ -96,26 +82,18 @@ def run_chunk_file_stream(spark: SparkSession, landing: str, point_sets: DataFra
         pts = (valid.withColumn("_r", F.row_number().over(w)).where("_r = 1")
                .select("set_id", "file_name", "point_id", "coords").join(mtimes, "file_name")
                .persist(StorageLevel.MEMORY_AND_DISK))
-        plan = _plan(spark, base, epoch, pts, runs)
-
-        def one_set(set_id: int, grp: pd.DataFrame) -> None:
-            job = _set_job(spark, base, set_id, runs, options)
-            ids = [int(x) for x in runs[runs.set_id == set_id].run_id]
-            for x in grp.sort_values("round_id").itertuples():
-                r = int(x.round_id)
-                if r < _committed_rounds(job):
-                    continue
-                (pts.where(F.col("file_name") == x.file_name).select("set_id", "point_id", "coords")
-                 .write.mode("overwrite").parquet(f"{job.dir}/points/round_id={r}"))
-                if r == 0:
-                    job.n0[set_id] = int(x.n)
-                job.process_round(r, ids)
-
-        groups = [(int(k), g) for k, g in plan.groupby("set_id")]
-        if groups:
-            with ThreadPoolExecutor(max_workers=max(1, min(parallel_sets, len(groups)))) as pool:
-                for f in [pool.submit(one_set, k, g) for k, g in groups]:
-                    f.result()
+        job = _job(spark, base, runs, options)
+        done = _committed_rounds(job)
+        plan = _plan(spark, base, epoch, pts, done)
+        plan = plan[plan.round_id >= done]
+        if len(plan):
+            rounds = spark.createDataFrame([(x.file_name, int(x.round_id)) for x in plan.itertuples()], "file_name string, round_id int")
+            (pts.join(F.broadcast(rounds), "file_name").select("set_id", "point_id", "coords", "round_id")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("round_id")
+             .parquet(f"{job.dir}/points"))
+        for r, files in plan.groupby("round_id"):
+            job.n0 = {int(x.set_id): int(x.n) for x in files.itertuples()}
+            job.process_round(int(r), [int(x.run_id) for x in runs.itertuples() if int(x.set_id) in job.n0])
         pts.unpersist()
 
     q = (src.writeStream.foreachBatch(batch).option("checkpointLocation", f"{base}/_checkpoint")
@@ -124,33 +102,14 @@ def run_chunk_file_stream(spark: SparkSession, landing: str, point_sets: DataFra
 
 
 def finish_chunk_file_stream(spark: SparkSession, runs: pd.DataFrame, base: str,
-                             options: ChunkedOptions | None = None) -> list[ChunkedResult]:
+                             options: ChunkedOptions | None = None) -> ChunkedResult | None:
     """Explicit end of input: every run's mini-clusters join its nearest discard cluster once."""
-    out = []
-    for set_id in sorted(set(int(x) for x in runs.set_id)):
-        if not path_exists(spark, f"{base}/set={set_id}"):
-            continue
-        job = _set_job(spark, base, set_id, runs, options)
-        r = _committed_rounds(job) - 1
-        if r < 0:
-            continue
-        if not path_exists(spark, f"{base}/set={set_id}/finished={r}/_SUCCESS"):
-            job.finish(r, [int(x) for x in runs[runs.set_id == set_id].run_id])
-            spark.createDataFrame([(r,)], "round_id int").write.mode("overwrite").parquet(
-                f"{base}/set={set_id}/finished={r}")
-        else:
-            for run in job.last_round:
-                job.last_round[run] = r
-        out.append(job.result())
-    return out
-
-
-def final_models(results: list[ChunkedResult]) -> DataFrame | None:
-    """Union of the final discard sets of per-set stream jobs."""
-    dfs = [res.final_ds() for res in results]
-    if not dfs:
+    job = _job(spark, base, runs, options)
+    r = _committed_rounds(job) - 1
+    if r < 0:
         return None
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
+    if not path_exists(spark, f"{base}/finished={r}/_SUCCESS"):
+        job.finish(r, [int(x) for x in runs.run_id])
+        spark.createDataFrame([(r,)], "round_id int").write.mode("overwrite").parquet(f"{base}/finished={r}")
+    job.last_round = {run: r for run in job.last_round}
+    return job.result()

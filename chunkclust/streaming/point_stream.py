@@ -148,12 +148,9 @@ class PointStream:
          .write.mode("overwrite").parquet(f"{self.base}/rounds/round={r}"))
         counts = {int(x["set_id"]): int(x["n_points"])
                   for x in self.spark.read.parquet(f"{self.base}/rounds/round={r}").collect()}
-        ids = [int(x) for x in self.runs.run_id]
-        if r == 0:
-            job.n0.update(counts)
-            for x in self.runs.itertuples():
-                if counts.get(int(x.set_id), 0) == 0:
-                    job.failed[int(x.run_id)] = "no accepted points in the first chunk"
+        # A run starts with the first week that has points of its set.
+        job.n0 = counts
+        ids = [int(x.run_id) for x in self.runs.itertuples() if int(x.run_id) in job.m.ds or counts.get(int(x.set_id))]
         job.process_round(r, ids)
         return job
 
