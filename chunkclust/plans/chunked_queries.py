@@ -358,9 +358,15 @@ def event_points(spark: SparkSession, folder: str, week_start: str = "2024-01-01
     return p.join(ok, "point_id").withColumn("set_id", F.lit(0).cast("long"))
 
 
+#: Chunk of the order lines without a ship date; it follows every year.
+UNDATED = 1_000_000
+
+
 def lineitem_points(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised [quantity, price, discount, tax] per lineitem row; chunk = ship year.
 
+    Rows without a ship date form a chunk of their own after the last year.
+
     point_id is the row's 0-based position in (l_orderkey, l_linenumber,
     l_shipdate, measures) order, computed as a range-partitioned sort plus
     per-partition offsets -- no single task ranks all rows.
@@ -375,7 +381,7 @@ def lineitem_points(spark: SparkSession, folder: str) -> DataFrame:
     order = ["l_orderkey", "l_linenumber", "l_shipdate"] + cols
     srt = (li.repartitionByRange(*order).sortWithinPartitions(*order)
            .select(F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("mono"),
-                   coords.alias("coords"), F.year("l_shipdate").alias("chunk")))
+                   coords.alias("coords"), F.coalesce(F.year("l_shipdate"), F.lit(UNDATED)).alias("chunk")))
     srt = srt.checkpoint()
     offs = srt.groupBy("part").agg(F.count(F.lit(1)).alias("c"), F.min("mono").alias("m0")).toPandas()
     offs = offs.sort_values("part")
@@ -384,7 +390,7 @@ def lineitem_points(spark: SparkSession, folder: str) -> DataFrame:
                                             "part int, m0 long, off long"))
     return (srt.join(odf, "part").select((F.col("mono") - F.col("m0") + F.col("off")).alias("point_id"), "coords",
                                          "chunk")
-            .where(F.col("chunk").isNotNull()).withColumn("set_id", F.lit(0).cast("long")))
+            .withColumn("set_id", F.lit(0).cast("long")))
 
 
 def _flagship(spark: SparkSession, points: DataFrame, runs: pd.DataFrame, key: str) -> DataFrame:

@@ -17,9 +17,6 @@ from chunkclust.operators.kmeans import KMeansSpec, fit_kmeans
 from chunkclust.sources.accepted import accepted_points, chunk_rounds, with_rounds
 from chunkclust.sources.tables import Tables
 
-# Fits per set are keyed gid = set_id * ROUND_SLOTS + round_id.
-ROUND_SLOTS = 1000
-
 
 def weekly_centroid_drift(spark: SparkSession, folder: str, seed: int = 0, max_iter: int = 10) -> DataFrame:
     """(set_id, round_id, cluster_id, n_points, next_cluster_id, drift) for consecutive weekly fits."""
@@ -27,11 +24,12 @@ def weekly_centroid_drift(spark: SparkSession, folder: str, seed: int = 0, max_i
     sets = Tables(spark, folder).point_sets.select("set_id", "planted_k").toPandas()
     k_of = {int(r.set_id): int(r.planted_k) for r in sets.itertuples()}
     rounds = chunk_rounds(accepted_points(spark, folder)).toPandas()
-    specs = [KMeansSpec(int(r.set_id) * ROUND_SLOTS + int(r.round_id), k_of[int(r.set_id)], max_iter, "random", 1, seed)
-             for r in rounds.itertuples() if int(r.set_id) in k_of]
-    pts = acc.select((F.col("set_id") * ROUND_SLOTS + F.col("round_id")).alias("gid"), "point_id", "coords")
+    fits = sorted((int(r.set_id), int(r.round_id)) for r in rounds.itertuples() if int(r.set_id) in k_of)
+    specs = [KMeansSpec(i, k_of[s], max_iter, "random", 1, seed) for i, (s, _) in enumerate(fits)]
+    gids = spark.createDataFrame([(i, s, r) for i, (s, r) in enumerate(fits)], "gid long, set_id long, round_id int")
+    pts = acc.join(gids, ["set_id", "round_id"]).select("gid", "point_id", "coords")
     fit = fit_kmeans(spark, pts, specs)
-    rows = [(int(r.gid) // ROUND_SLOTS, int(r.gid) % ROUND_SLOTS, int(r.cluster_id), [float(x) for x in r.coords],
+    rows = [(*fits[int(r.gid)], int(r.cluster_id), [float(x) for x in r.coords],
              int(r.n_points)) for r in fit.centroids.itertuples()]
     sch = T.StructType([T.StructField("set_id", T.LongType()), T.StructField("round_id", T.IntegerType()),
                         T.StructField("cluster_id", T.IntegerType()),

@@ -158,12 +158,12 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, seed: int = 0, max_iter: in
     """Inertia of farthest-seeded k-means for k = 1 .. 2*planted_k on every set."""
     sets = Tables(spark, folder).point_sets.select("set_id", "planted_k").toPandas()
     grid = [(int(r.set_id), k) for r in sets.itertuples() for k in range(1, 2 * int(r.planted_k) + 1)]
-    gmap = spark.createDataFrame([(s * 1000 + k, s) for s, k in grid], "gid long, set_id long")
+    gmap = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(grid)], "gid long, set_id long")
     pts = accepted_points(spark, folder).join(F.broadcast(gmap), "set_id").select("gid", "point_id", "coords")
-    specs = [KMeansSpec(s * 1000 + k, k, max_iter, "farthest", n_init, seed) for s, k in grid]
+    specs = [KMeansSpec(i, k, max_iter, "farthest", n_init, seed) for i, (_, k) in enumerate(grid)]
     fit = fit_kmeans(spark, pts, specs)
     best = fit.restarts[fit.restarts.chosen]
-    rows = [(int(r.gid) // 1000, int(r.gid) % 1000, int(fit.k_eff[int(r.gid)]), float(r.inertia))
+    rows = [(*grid[int(r.gid)], int(fit.k_eff[int(r.gid)]), float(r.inertia))
             for r in best.itertuples()]
     sch = T.StructType([T.StructField("set_id", T.LongType()), T.StructField("k", T.IntegerType()),
                         T.StructField("k_eff", T.IntegerType()), T.StructField("inertia", T.DoubleType())])
