@@ -72,7 +72,7 @@ def repeated_lines(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                 sets = extract(part, None)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(sets.rows)), pa.array(np.arange(len(sets.n))), pa.array(sets.items),
-                     pa.array(sets.n), pa.array(bitmaps(sets), pa.binary())], ["doc_id", "line", "item", "n", "bits"])
+                     pa.array(sets.n), bitmaps(sets)], ["doc_id", "line", "item", "n", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     lines = save(docs.mapInArrow(measure, f"doc_id {kind}, line long, item long, n long, bits binary"), "lines")
@@ -87,12 +87,8 @@ def repeated_lines(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     lists = save(candidate_lists(docs, extract, _prefix_keys(percent), frequent_tokens(docs, extract), percent, order="rank"), "lists")
     gone = save(later(verified_pairs(docs, pivot_pairs(lists), first, extract, percent)), "gone")
-    for pivot in range(2, PIVOTS + 1):
-        open_pairs = pivot_pairs(lists, pivot).join(gone.toDF("b"), "b", "left_anti").select("a", "b")
-        more = save(later(verified_pairs(docs, open_pairs, first, extract, percent)), "gone")
-        if more.isEmpty():
-            break
-        gone = gone.union(more).distinct()
+    open_pairs = pivot_pairs(lists, 2, PIVOTS).join(gone.toDF("b"), "b", "left_anti").select("a", "b")
+    gone = save(gone.union(later(verified_pairs(docs, open_pairs, first, extract, percent))).distinct(), "gone")
     # Lines still kept are compared with all others of their lists; removed ones need no further comparison.
     apart = pairs_across(lists, gone.withColumn("root", F.lit(0).cast("long")), first, percent)
     gone = gone.union(later(verified_pairs(docs, apart, first, extract, percent))).distinct().withColumn("gone", F.lit(True))

@@ -199,10 +199,11 @@ def candidate_lists(docs: DataFrame, extract: Extract, keys: Keys, frequent: np.
 PIVOTS = 4
 
 
-def pivot_pairs(lists: DataFrame, place: int = 1) -> DataFrame:
-    """(a, b): every later member b of a list with the member a at ``place``."""
-    rest = F.slice("members", F.lit(place + 1), F.size("members"))
-    return lists.where(F.size("members") > place).select(F.element_at("members", place).alias("a"), F.explode(rest).alias("b")).distinct()
+def pivot_pairs(lists: DataFrame, first: int = 1, last: int = 1) -> DataFrame:
+    """(a, b): the members a at places ``first`` to ``last`` of a list, each with every later member b."""
+    pivots = lists.where(F.size("members") > first) \
+        .select("members", F.posexplode(F.slice("members", first, last - first + 1)).alias("at", "a"))
+    return pivots.select("a", F.explode(F.slice("members", F.col("at") + first + 1, F.size("members"))).alias("b")).distinct()
 
 
 def wanted_sets(docs: DataFrame, wanted: DataFrame, extract: Extract) -> DataFrame:
@@ -213,11 +214,7 @@ def wanted_sets(docs: DataFrame, wanted: DataFrame, extract: Extract) -> DataFra
         for batch in batches:
             for part in slices(batch):
                 sets = extract(part, None)
-                ask = part.column("items")
-                want = np.asarray(ask.flatten())
-                row = np.repeat(np.arange(part.num_rows), np.asarray(ask.value_lengths()))
-                pairs = set(zip(row.tolist(), want.tolist()))
-                keep = [i for i, p in enumerate(zip(sets.rows.tolist(), sets.items.tolist())) if p in pairs]
+                keep = np.flatnonzero(np.isin(sets.items, np.asarray(part.column("items").flatten())))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(sets.items[keep]), pa.array([_packed(sets.tokens[sets.off[i]:sets.off[i + 1]]) for i in keep], pa.binary())],
                     ["item", "tokens"])
@@ -225,14 +222,13 @@ def wanted_sets(docs: DataFrame, wanted: DataFrame, extract: Extract) -> DataFra
     return docs.join(small(by_doc), "doc_id").select("text", "items").mapInArrow(run, "item long, tokens binary").dropDuplicates(["item"])
 
 
-def bitmaps(sets: TokenSets) -> list[bytes]:
+def bitmaps(sets: TokenSets) -> pa.Array:
     """A bitmap of each item's tokens, with at least four bits per token."""
-    out = []
-    for a, b in zip(sets.off, sets.off[1:]):
-        bits = np.zeros(max(128, 1 << int(4 * (b - a) - 1).bit_length()), bool)
-        bits[(sets.tokens[a:b] & np.uint64(len(bits) - 1)).astype(np.int64)] = True
-        out.append(np.packbits(bits, bitorder="little").tobytes())
-    return out
+    width = np.maximum(128, np.int64(1) << np.frexp(np.maximum(4 * sets.n - 1, 0))[1].astype(np.int64))
+    off = np.concatenate(([0], np.cumsum(width)))
+    bits = np.zeros(off[-1], bool)
+    bits[np.repeat(off[:-1], sets.n) + (sets.tokens & np.repeat(width - 1, sets.n).astype(np.uint64)).astype(np.int64)] = True
+    return pa.Array.from_buffers(pa.binary(), len(width), [None, pa.py_buffer((off // 8).astype(np.int32)), pa.py_buffer(np.packbits(bits, bitorder="little"))])
 
 
 def possible_pairs(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:

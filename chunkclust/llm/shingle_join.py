@@ -66,7 +66,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         for batch in batches:
             for part in slices(batch):
                 sets = extract(part, None)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets.n), pa.array(sets.items), pa.array(bitmaps(sets), pa.binary())],
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets.n), pa.array(sets.items), bitmaps(sets)],
                                                  ["doc_id", "n", "item", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -78,14 +78,12 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     lists = save(candidate_lists(docs, extract, _combination_keys(percent), frequent_tokens(docs, extract), percent), "lists")
     links = verified_pairs(docs, pivot_pairs(lists), first, extract, percent)
     roots = components(links, n_items)
-    for place in range(2, PIVOTS + 1):
-        # In a group of copies that differ much, a few more pivots join nearly all; each round costs one pair per member at most.
-        group = [roots.toDF(x, f"root_{x}") for x in ("a", "b")]
-        open_pairs = pivot_pairs(lists, place).join(group[0], "a", "left").join(group[1], "b", "left") \
-            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-        more = verified_pairs(docs, open_pairs, first, extract, percent)
-        if more.isEmpty():
-            break
+    # In a group of copies that differ much, a few more pivots join nearly all; each costs one pair per open member at most.
+    group = [roots.toDF(x, f"root_{x}") for x in ("a", "b")]
+    open_pairs = pivot_pairs(lists, 2, PIVOTS).join(group[0], "a", "left").join(group[1], "b", "left") \
+        .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    more = verified_pairs(docs, open_pairs, first, extract, percent)
+    if not more.isEmpty():
         links = links.union(more)
         roots = components(links, n_items)
 
