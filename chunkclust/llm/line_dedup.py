@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkclust.llm.set_join import (PIVOTS, TokenSets, bitmaps, candidate_lists, frequent_tokens, pairs_across, pivot_pairs, save, small,
+from chunkclust.llm.set_join import (PIVOTS, TokenSets, candidate_lists, measured_sets, pairs_across, pivot_pairs, save, small,
                                      verified_pairs)
 from chunkclust.llm.text import SpanHasher, documents, shingles, slices, utf8, word_bounds
 
@@ -66,16 +66,7 @@ def repeated_lines(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     rank = ((F.col("doc_id") - F.lit(low or 0)) / float(spread) * 4e9).cast("long")
     docs = docs.withColumn("rank", rank)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                sets = extract(part, None)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(sets.rows)), pa.array(np.arange(len(sets.n))), pa.array(sets.items),
-                     pa.array(sets.n), bitmaps(sets)], ["doc_id", "line", "item", "n", "bits"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = save(docs.mapInArrow(measure, f"doc_id {kind}, line long, item long, n long, bits binary"), "lines")
+    lines, frequent = measured_sets(docs, extract, "lines")
     first = save(lines.groupBy("item").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("n").alias("n"), F.first("bits").alias("bits"))
                  .select("item", F.col("at.doc_id").alias("doc_id"), "at", "n", "bits"), "first")
     place = first.select("item", "at")
@@ -85,7 +76,7 @@ def repeated_lines(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         both = links.join(place.toDF("a", "at_a"), "a").join(place.toDF("b", "at_b"), "b")
         return both.select(F.when(F.col("at_a") <= F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("item")).distinct()
 
-    lists = save(candidate_lists(docs, extract, _prefix_keys(percent), frequent_tokens(docs, extract), percent, order="rank"), "lists")
+    lists = save(candidate_lists(docs, extract, _prefix_keys(percent), frequent, percent, order="rank"), "lists")
     gone = save(later(verified_pairs(docs, pivot_pairs(lists), first, extract, percent)), "gone")
     open_pairs = pivot_pairs(lists, 2, PIVOTS).join(gone.toDF("b"), "b", "left_anti").select("a", "b")
     gone = save(gone.union(later(verified_pairs(docs, open_pairs, first, extract, percent))).distinct(), "gone")

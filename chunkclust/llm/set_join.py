@@ -82,33 +82,61 @@ def small(by_doc: DataFrame) -> DataFrame:
     return F.broadcast(by_doc) if rows <= BROADCAST_ROWS else by_doc
 
 
-def frequent_tokens(docs: DataFrame, extract: Extract, least: int = 3, most: int = 500_000) -> np.ndarray:
-    """Table that marks tokens found ``least`` times or more in some stretch of the corpus.
+class RepeatedTokens:
+    """Names the tokens that occur ``least`` times or more in a stretch of some thousand texts."""
 
-    A stretch holds some thousand texts and names its own repeated tokens.
-    The table only sets the order and class of tokens; results do not depend
-    on it, so its size is fixed.
-    """
+    def __init__(self, schema: pa.Schema, least: int = 3):
+        self._schema, self._least, self._held, self._n = schema, least, [], 0
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-        for batch in batches:
-            for part in slices(batch):
-                held.append(extract(part, None).tokens)
-                n += len(held[-1])
-                if n >= 2 * _BUFFER:
-                    yield repeated(held)
-                    held, n = [], 0
-        if n:
-            yield repeated(held)
+    def add(self, tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
+        self._held.append(tokens)
+        self._n += len(tokens)
+        if self._n >= 2 * _BUFFER:
+            yield from self.finish()
+
+    def finish(self) -> Iterator[pa.RecordBatch]:
+        """One row that has values in ``repeated`` and ``times`` only."""
+        if self._n:
+            found, n = np.unique(np.concatenate(self._held), return_counts=True)
+            keep = n >= self._least
+            row = {"repeated": pa.array([found[keep].view(np.int64)]), "times": pa.array([n[keep]])}
+            yield pa.RecordBatch.from_arrays([row[f.name] if f.name in row else pa.nulls(1, f.type) for f in self._schema], schema=self._schema)
+        self._held, self._n = [], 0
 
-    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(held), return_counts=True)
-        keep = n >= least
-        return pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(n[keep])], ["token", "n"])
 
-    top = docs.mapInArrow(name, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "token").limit(most).select("token").toPandas()["token"].to_numpy(np.int64)
+def measured_sets(docs: DataFrame, extract: Extract, name: str) -> tuple[DataFrame, np.ndarray]:
+    """(doc_id, line, item, n, bits) of every set, and the table of frequent tokens, from one pass over the texts.
+
+    ``line`` numbers the sets of a slice of texts, in their order.
+    """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = None
+        for batch in batches:
+            for part in slices(batch):
+                sets = extract(part, None)
+                ids = part.column("doc_id").take(pa.array(sets.rows))
+                none = pa.nulls(len(sets.n), pa.list_(pa.int64()))
+                out = pa.RecordBatch.from_arrays([ids, pa.array(np.arange(len(sets.n))), pa.array(sets.items), pa.array(sets.n), bitmaps(sets), none, none],
+                                                 ["doc_id", "line", "item", "n", "bits", "repeated", "times"])
+                tokens = tokens or RepeatedTokens(out.schema)
+                yield out
+                yield from tokens.add(sets.tokens)
+        if tokens:
+            yield from tokens.finish()
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    both = save(docs.mapInArrow(measure, f"doc_id {kind}, line long, item long, n long, bits binary, repeated array<long>, times array<long>"), name)
+    return both.where("item is not null").drop("repeated", "times"), frequent_tokens(both.where("item is null"))
+
+
+def frequent_tokens(stretches: DataFrame, most: int = 500_000) -> np.ndarray:
+    """Table that marks the tokens repeated most often within stretches of the corpus.
+
+    It only sets the order and class of tokens; results do not depend on it,
+    so its size is fixed.
+    """
+    top = stretches.select(F.explode(F.arrays_zip("repeated", "times")).alias("t")).groupBy("t.repeated").agg(F.sum("t.times").alias("n")) \
+        .orderBy(F.desc("n"), "repeated").limit(most).select("repeated").toPandas()["repeated"].to_numpy(np.int64)
     table = np.zeros(1 << FREQUENT_BITS, bool)
     table[top & ((1 << FREQUENT_BITS) - 1)] = True
     return table

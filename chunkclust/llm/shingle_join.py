@@ -15,16 +15,14 @@ never name it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkclust.llm.set_join import (PIVOTS, TokenSets, bitmaps, candidate_lists, components, frequent_tokens, pairs_across, pivot_pairs,
+from chunkclust.llm.set_join import (PIVOTS, TokenSets, candidate_lists, components, measured_sets, pairs_across, pivot_pairs,
                                      save, verified_pairs)
-from chunkclust.llm.text import documents, mix, shingles, slices, word_hashes
+from chunkclust.llm.text import documents, mix, shingles, word_hashes
 
 
 def _sets_of(words: int):
@@ -62,20 +60,12 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     """
     extract = _sets_of(words)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                sets = extract(part, None)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets.n), pa.array(sets.items), bitmaps(sets)],
-                                                 ["doc_id", "n", "item", "bits"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    sizes = save(docs.mapInArrow(measure, f"doc_id {kind}, n long, item long, bits binary"), "sizes")
+    sizes, frequent = measured_sets(docs, extract, "sizes")
     first = save(sizes.where("n > 0").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "items")
     n_items = first.count()
 
-    lists = save(candidate_lists(docs, extract, _combination_keys(percent), frequent_tokens(docs, extract), percent), "lists")
+    lists = save(candidate_lists(docs, extract, _combination_keys(percent), frequent, percent), "lists")
     links = verified_pairs(docs, pivot_pairs(lists), first, extract, percent)
     roots = components(links, n_items)
     # In a group of copies that differ much, a few more pivots join nearly all; each costs one pair per open member at most.
