@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chunkclust.session import ship_package, table_path
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 GAP = np.zeros(256, bool)
 GAP[[0x20, *range(0x09, 0x0E)]] = True
 WORD = r"[^\x20\x09-\x0D]+"
@@ -42,6 +42,8 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
+    # Workers wait for their next task between stages; what Arrow holds in reserve would stay with them.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
