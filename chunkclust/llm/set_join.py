@@ -403,3 +403,67 @@ def components(links: DataFrame, rows: int | None = None) -> DataFrame:
         roots = moved.select("item", "root")
         if moved.where("old <> root").isEmpty():
             return roots
+
+
+def shared_tokens(left: list[np.ndarray], right: list[np.ndarray], portion: int = 4096) -> np.ndarray:
+    """Number of tokens that each set on the left shares with each on the right.
+
+    Tokens that stand in the same sets count as one with a weight, so copies
+    that differ in few places are cheap however long they are.
+    """
+    n = len(left) + len(right)
+    owner = np.repeat(np.arange(n), [len(x) for x in (*left, *right)])
+    _, token = np.unique(np.concatenate((*left, *right)), return_inverse=True)
+    label = mix(np.arange(1, n + 1, dtype=np.uint64))
+    by = np.argsort(token, kind="stable")
+    pattern = np.add.reduceat(label[owner[by]], np.flatnonzero(np.diff(token[by], prepend=-1)))
+    _, first, same, weight = np.unique(pattern, return_index=True, return_inverse=True, return_counts=True)
+    # One token stands for each pattern.
+    keep = first[same[token]] == token
+    owner, column = owner[keep], same[token[keep]]
+    several = np.bincount(column, minlength=len(weight)) > 1
+    place = np.cumsum(several) - 1
+    owner, column, weight = owner[several[column]], place[column[several[column]]], weight[several]
+    by = np.argsort(column, kind="stable")
+    owner, column = owner[by], column[by]
+    out = np.zeros((len(left), len(right)), np.int64)
+    for a in range(0, len(weight), portion):
+        i, j = np.searchsorted(column, (a, a + portion))
+        has = np.zeros((n, min(portion, len(weight) - a)), np.float32)
+        has[owner[i:j], column[i:j] - a] = 1
+        out += np.rint((has[:len(left)] * weight[a:a + portion].astype(np.float32)) @ has[len(left):].T).astype(np.int64)
+    return out
+
+
+def link_counts(docs: DataFrame, roots: DataFrame, items: DataFrame, extract: Extract, percent: int, block: int = 250) -> DataFrame:
+    """(item, n_links) of every item in ``roots``: how many other items are similar to it.
+
+    Similar items are in one group, so each group's pairs are compared, every
+    pair once, in blocks of about ``block`` items.  Tasks return sums per
+    item, never pairs.
+    """
+    groups = roots.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    placed = save(roots.join(groups, "root").join(items.select("item", "doc_id"), "item"), "grouped")
+    # Both items of a group of two have one link.
+    twos = placed.where("size = 2").select("item", F.lit(1).cast("long").alias("n_links"))
+    large = placed.where("size > 2").withColumn("blocks", F.ceil(F.col("size") / block).cast("int"))
+    rows = large.join(wanted_sets(docs, large.select("doc_id", "item"), extract), "item") \
+        .withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("root", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "item", "tokens")
+
+    def count(group: pa.Table) -> pa.Table:
+        own, x, y = group["own"].to_numpy(), group["x"][0].as_py(), group["y"][0].as_py()
+        tokens = [_unpacked(t) for t in group["tokens"].to_pylist()]
+        n = np.array([len(t) for t in tokens])
+        left, right = np.flatnonzero(own == x), np.flatnonzero(own == y)
+        common = shared_tokens([tokens[i] for i in left], [tokens[i] for i in right])
+        near = 100 * common >= percent * (n[left][:, None] + n[right] - common)
+        links = np.zeros(len(own), np.int64)
+        links[left] = near.sum(axis=1)
+        # In a block compared with itself, every item has met itself.
+        links[right] = near.sum(axis=0) - (x == y)
+        return pa.table({"item": group["item"], "n_links": pa.array(links)})
+
+    met = rows.groupBy("root", "x", "y").applyInArrow(count, "item long, n_links long")
+    return twos.union(met.groupBy("item").agg(F.sum("n_links").alias("n_links")))

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkclust.llm.set_join import (PIVOTS, TokenSets, candidate_lists, components, measured_sets, pairs_across, pivot_pairs,
-                                     save, verified_pairs)
+from chunkclust.llm.set_join import (PIVOTS, TokenSets, candidate_lists, components, link_counts, measured_sets, pairs_across,
+                                     pivot_pairs, save, verified_pairs)
 from chunkclust.llm.text import documents, mix, shingles, word_hashes
 
 
@@ -52,11 +52,13 @@ def _combination_keys(percent: int):
     return keys
 
 
-def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
+def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, count_links: bool = True) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) of every (doc_id, text) row.
 
     ``component_id`` is the smallest doc_id that links lead to, ``n_links``
-    the verified links between the row's set and other sets.
+    the number of other sets that are similar to the row's set.  Groups are
+    known before all their pairs are compared; callers that need no
+    ``n_links`` save that work and get no such column.
     """
     extract = _sets_of(words)
 
@@ -84,12 +86,14 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         links = links.union(more)
         roots = components(links, n_items)
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = first.select("item", "doc_id").join(roots, "item", "left").join(degree, "item", "left").withColumn("root", F.coalesce("root", "item"))
+    classes = first.select("item", "doc_id").join(roots, "item", "left").withColumn("root", F.coalesce("root", "item"))
     names = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    classes = classes.join(names, "root").select("item", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    classes = classes.join(names, "root").select("item", "component_id")
+    if count_links:
+        classes = classes.join(link_counts(docs, roots, first, extract, percent), "item", "left").fillna(0, "n_links")
     alone = sizes.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
-    return sizes.where("n > 0").join(classes, "item").select("doc_id", F.col("n").alias("n_shingles"), "component_id", "n_links").union(alone)
+    columns = ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links]
+    return sizes.where("n > 0").join(classes, "item").withColumnRenamed("n", "n_shingles").select(columns).union(alone.select(columns))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

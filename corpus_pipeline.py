@@ -32,7 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Documents are similar from 80 % of shared five-word shingles, so a copy with a fifth of its text cut off goes too.
     """
-    groups = shingle_join.similar_documents(docs, words=5, percent=80)
+    groups = shingle_join.similar_documents(docs, words=5, percent=80, count_links=False)
     kept = save(groups.where("doc_id = component_id or component_id is null").select("doc_id").distinct(), "kept")
     known = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     return known.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))

@@ -55,6 +55,17 @@ def test_shingle_join_equals_all_pairs(spark, copies):
     got = {r.doc_id: r for r in shingle_join.similar_documents(frame(spark, rows)).collect()}
     assert {i: r.component_id for i, r in got.items()} == root
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
+    others = {frozenset(s) for s in sets.values() if s}
+    assert {i: r.n_links for i, r in got.items()} == {i: sum(similar(s, o, 85) for o in others if o != s) if s else 0 for i, s in sets.items()}
+
+
+def test_links_are_counted_across_blocks(spark):
+    rows = []
+    for i in range(400):  # similar to each other, each with another word replaced
+        edited = prose(0, 150)
+        edited[i % 150] = f"edit{i}"
+        rows.append((i, " ".join(edited)))
+    assert {r.n_links for r in shingle_join.similar_documents(frame(spark, rows)).collect()} == {399}
 
 
 def test_line_dedup_equals_all_pairs(spark, copies):
