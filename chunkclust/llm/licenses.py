@@ -4,7 +4,8 @@ Words that stand once in both a stretch of text and a template are anchors.
 The longest increasing run of anchors is kept, and the gaps between them are
 aligned the same way, down to gaps without anchors, where equal words at the
 edges still count.  A license is found where the aligned words cover enough
-of its template.
+of its template and include those that tell it from other licenses: its name,
+variant and version.
 
 A text can hold several licenses, and one license several times; each is a
 row of its own.  Null texts, empty texts and texts without a license give no
@@ -25,32 +26,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chunkclust.llm.text import documents, slices
 
-#: Public license notices, by SPDX identifier where there is one.
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer")
+_BSD_BINARY = ("Redistributions in {binary} form must reproduce the above copyright notice, this list of conditions and the following "
+               "disclaimer in the documentation and/or other materials provided with the distribution")
+#: Public license notices, by SPDX identifier where there is one.  Words in ``{}`` tell a license from others and have to be found.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
+    "Apache-2.0": ["Licensed under the {Apache} License, Version {2.0}.",
+                   "Licensed under the {Apache} License, Version {2.0} (the \"License\"); you may not use this file except in compliance with "
                    "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
                    "applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
                    "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."],
-    "MIT": ["Released under the MIT License.",
+    "MIT": ["Released under the {MIT} License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
             "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
             "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
             "Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice "
             "shall be included in all copies or substantial portions of the Software."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-                "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-                     "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-                     "conditions and the following disclaimer."],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+    "BSD": ["Released under the {BSD} License.", _BSD + "."],
+    "BSD-2-Clause": ["Released under the {BSD} {2-Clause} License.", "Released under the {BSD-2-Clause} License.", f"{_BSD}. {_BSD_BINARY}."],
+    "BSD-3-Clause": ["Released under the {BSD} {3-Clause} License.", "Released under the {BSD-3-Clause} License.",
+                     f"{_BSD}. {_BSD_BINARY}. {{Neither}} the name of the copyright holder nor the names of its contributors may be used to "
+                     "{endorse} or promote products derived from this software without specific prior written permission."],
+    "ISC": ["Released under the {ISC} License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
             "that the above copyright notice and this permission notice appear in all copies."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "Zlib": ["Released under the {zlib} License."],
+    "BSL-1.0": ["Distributed under the {Boost} Software License, Version {1.0}."],
+    "Unlicense": ["This is free and {unencumbered} software released into the public domain."],
+    "CC0-1.0": ["Licensed under {CC0} {1.0}."],
     "all-rights-reserved": ["All rights reserved."],
 }
+for _id, _words in (("Apache-2.0", "{Apache} License"), ("MPL-2.0", "{Mozilla} Public License"), ("EPL-2.0", "{Eclipse} Public License"),
+                    ("GPL-2.0", "{GNU} {General} Public License"), ("GPL-3.0", "{GNU} {General} Public License"),
+                    ("LGPL-2.0", "{GNU} {Library} General Public License"), ("LGPL-2.1", "{GNU} {Lesser} General Public License"),
+                    ("LGPL-3.0", "{GNU} {Lesser} General Public License"), ("AGPL-3.0", "{GNU} {Affero} General Public License")):
+    _full = _id.rpartition("-")[2]
+    for _version in {_full, _full.removesuffix(".0")}:
+        TEMPLATES.setdefault(_id, []).extend([
+            f"Licensed under the {_words}, Version {{{_version}}}.", f"Released under the {_words} {{{_version}}}.",
+            f"This work is licensed under the {_words}, version {{{_version}}}."])
+        if "GNU" in _words:
+            TEMPLATES[_id].append(
+                f"This program is free software: you can redistribute it and/or modify it under the terms of the {_words} as published by "
+                f"the Free Software Foundation, either version {{{_version}}} of the License, or (at your option) any later version.")
+TEMPLATES["MPL-2.0"].append("This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}.")
+for _id, _words in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        TEMPLATES[f"CC-{_id}-{_version}"] = [
+            f"Licensed under {{CC}} {{{_id}}} {{{_version}}}.",
+            f"This work is licensed under a Creative Commons {{{_words}}} {{{_version}}} International License."]
 
 _WORD = re.compile(r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*")
 Match = tuple[int, int]
@@ -116,20 +144,34 @@ def signal_words(template: list[str], coverage: float) -> dict[str, list[int]]:
     return out
 
 
-def find_licenses(text: str, templates: list[tuple[str, list[str], dict[str, list[int]]]], coverage: float) -> list[tuple[str, float, int, int]]:
+def prepared(name: str, notice: str, coverage: float) -> tuple:
+    """A template for ``find_licenses``: name, words, signal words, and the places of the words in ``{}``."""
+    words, spans = split_words(notice)
+    needed = [i for i, (a, _) in enumerate(spans) if notice[a - 1:a] == "{"]
+    # Every match has all needed words, so one that is rare in other texts is signal enough.
+    rare = max((words[i] for i in needed if len(words[i]) > 3 or not words[i].isalpha()), key=len, default=None)
+    signals = {rare: [i for i, w in enumerate(words) if w == rare]} if rare else signal_words(words, coverage)
+    return name, words, signals, *needed
+
+
+def find_licenses(text: str, templates: list[tuple], coverage: float) -> list[tuple[str, float, int, int]]:
     """(license, coverage, start, end) of every license in a text, in text order; of overlapping ones the longest match stays."""
     words, spans = split_words(text)
+    places: dict[str, list[int]] = {}
+    for i, word in enumerate(words):
+        places.setdefault(word, []).append(i)
     found = []
-    for name, template, signals in templates:
+    for name, template, signals, *needed in templates:
+        if any(template[i] not in places for i in needed):
+            continue
         slack, done = 2 + len(template) // 4, 0
-        for i, word in enumerate(words):
-            for place in signals.get(word, ()):
-                # Where the template would lie if this were its word; a little more on both sides for edits.
-                a, b = max(done, i - place - slack), min(len(words), i - place + len(template) + slack)
-                match = trim(patience_align(words[a:b], template)) if i >= done else []
-                if match and len(match) >= coverage * len(template):
-                    first, done = a + match[0][0], a + match[-1][0] + 1
-                    found.append((len(match), name, len(match) / len(template), spans[first][0], spans[done - 1][1]))
+        for i, place in sorted((i, place) for word, at in signals.items() for i in places.get(word, ()) for place in at):
+            # Where the template would lie if this were its word; a little more on both sides for edits.
+            a, b = max(done, i - place - slack), min(len(words), i - place + len(template) + slack)
+            match = trim(patience_align(words[a:b], template)) if i >= done else []
+            if match and len(match) >= coverage * len(template) and {j for _, j in match}.issuperset(needed):
+                first, done = a + match[0][0], a + match[-1][0] + 1
+                found.append((len(match), name, len(match) / len(template), spans[first][0], spans[done - 1][1]))
     out: list[tuple[str, float, int, int]] = []
     for _, name, share, start, end in sorted(found, key=lambda f: (-f[0], -f[2], f[3], f[1])):
         if all(end <= s or e <= start for _, _, s, e in out):
@@ -139,9 +181,8 @@ def find_licenses(text: str, templates: list[tuple[str, list[str], dict[str, lis
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, coverage: float = 0.8) -> DataFrame:
     """(doc_id, license, coverage, start, end) of every license in (doc_id, text) rows; offsets count code points."""
-    ready = [(name, words, signal_words(words, coverage)) for name, notices in templates.items() for notice in notices
-             if (words := split_words(notice)[0])]
-    signals = "|".join(sorted({re.escape(w) for _, _, s in ready for w in s}))
+    ready = [prepared(name, notice, coverage) for name, notices in templates.items() for notice in notices if split_words(notice)[0]]
+    signals = "|".join(sorted({re.escape(w) for _, _, s, *_ in ready for w in s}))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

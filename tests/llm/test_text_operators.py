@@ -170,6 +170,18 @@ def test_license_with_edits():
     assert licenses.find_licenses("Permission is needed to copy software.", ready, 0.8) == []
 
 
+@pytest.mark.parametrize("text, name", [
+    ("Released under the BSD License.", "BSD"), ("Released under the MIT License.", "MIT"), ("Released under the Artistic License.", None),
+    ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"), ("Licensed under CC BY 3.0.", "CC-BY-3.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("This work is licensed under the GNU Free Documentation License, version 3.", None),
+    ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"), ("Licensed under the Apache License, Version 1.1.", None)])
+def test_license_has_its_own_name(text, name):
+    ready = [licenses.prepared(n, notice, 0.8) for n, notices in licenses.TEMPLATES.items() for notice in notices]
+    assert [f[0] for f in licenses.find_licenses(f"Some words. {text} More words.", ready, 0.8)] == ([name] if name else [])
+
+
 def test_language_accuracy_on_held_out_documents(spark, data_root):
     from chunkclust.llm.text import documents
     folder = f"{data_root}/sf0.01"
