@@ -82,6 +82,11 @@ def small(by_doc: DataFrame) -> DataFrame:
     return F.broadcast(by_doc) if rows <= BROADCAST_ROWS else by_doc
 
 
+def small_ids(table: DataFrame) -> DataFrame:
+    """Marks a saved table of a few numbers a row for broadcast if it has few rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS // 10 else table
+
+
 class RepeatedTokens:
     """Names the tokens that occur ``least`` times or more in a stretch of some thousand texts."""
 
