@@ -11,10 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-#: A variance below this share of the mean square is rounding error of the two sums.
-ROUNDING = 1e-14
-
-
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
@@ -45,23 +41,14 @@ def centroid(sum_col, n_col) -> Column:
     return F.transform(_c(sum_col), lambda s: s / n)
 
 
-def variance(sum_col, sumsq_col, n_col) -> Column:
-    """Population variance per dimension, sumsq/n - (sum/n)^2.
-
-    Equal values give exactly 0: the difference of the two terms then holds
-    rounding error only, on either side of 0.
-    """
+def variance(m2_col, n_col) -> Column:
+    """Population variance per dimension of a summary: squared distances from the mean, summed, by n."""
     n = _c(n_col)
+    return F.transform(_c(m2_col), lambda v: v / n)
 
-    def of(s: Column, q: Column) -> Column:
-        v = q / n - (s / n) * (s / n)
-        return F.when(v > q / n * ROUNDING, v).otherwise(0.0)
 
-    return F.zip_with(_c(sum_col), _c(sumsq_col), of)
-
-
-def std_dev(sum_col, sumsq_col, n_col) -> Column:
-    return F.transform(variance(sum_col, sumsq_col, n_col), lambda v: F.sqrt(v))
+def std_dev(m2_col, n_col) -> Column:
+    return F.transform(variance(m2_col, n_col), lambda v: F.sqrt(v))
 
 
 def mahalanobis(p, centroid_col, sd_col) -> Column:
@@ -92,12 +79,18 @@ def nearest(coords, cands, dist_fn=euclid) -> Column:
         dist_fn(coords, e["c"]).alias("dist"), e["cid"].alias("cid"))))
 
 
-def nearest_gated(coords, cands, threshold) -> Column:
+def nearest_gated(coords, cands, threshold, equal_only: bool = False) -> Column:
     """Nearest summary by Mahalanobis distance among those strictly below ``threshold``.
 
     ``cands`` is array<struct<cid INT, c ARRAY<DOUBLE>, s ARRAY<DOUBLE>>> of
     centroids and standard deviations.  Returns struct(dist, cid) or null.
+    With ``equal_only``, summaries without any spread take only equal points.
     """
-    scored = F.transform(_c(cands), lambda e: F.struct(
-        mahalanobis(coords, e["c"], e["s"]).alias("dist"), e["cid"].alias("cid")))
+    def dist(e: Column) -> Column:
+        md = mahalanobis(coords, e["c"], e["s"])
+        if not equal_only:
+            return md
+        return F.when(F.exists(e["s"], lambda v: v != 0), md).when(_c(coords) == e["c"], 0.0).otherwise(float("inf"))
+
+    scored = F.transform(_c(cands), lambda e: F.struct(dist(e).alias("dist"), e["cid"].alias("cid")))
     return F.array_min(F.filter(scored, lambda x: x["dist"] < threshold))

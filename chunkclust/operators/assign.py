@@ -37,7 +37,7 @@ def pack_summaries(summary: DataFrame, key: list[str], cid: str = "cluster_id")
     from chunkclust.functions.vectors import centroid, std_dev
     return summary.groupBy(*key).agg(F.collect_list(F.struct(
         F.col(cid).cast("int").alias("cid"), centroid("sum", "n").alias("c"),
-        std_dev("sum", "sumsq", "n").alias("s"))).alias("sums"))
+        std_dev("m2", "n").alias("s"))).alias("sums"))
 
 
 def assign_nearest(points: DataFrame, packed: DataFrame, key: list[str],

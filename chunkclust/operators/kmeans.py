@@ -1,27 +1,26 @@
-"""k-means for many independent fits at once.
+"""k-means for many independent fits at once, of any size.
 
-Every fit is identified by a group id ``gid`` (a run, a run phase, a set, a
-(set, k) pair ...).  All fits and all their restarts advance together: one
-Spark job per Lloyd iteration assigns every point of every active fit to its
-nearest centroid and sums coordinates per ``(gid, restart, cluster, dim)``.
-Only those sums -- bounded by fits x k x dims, never by the data -- return to
-the driver, which computes the new centroids and broadcasts them back.
+All fits and all their restarts advance together: a Lloyd iteration is one
+Spark job that assigns the points of every open fit and returns sums per
+cluster.  Only those sums -- bounded by fits x k x dims, never by the data --
+reach the driver, which moves the centroids.
 
 Semantics:
 
-* seeding ``random``: k distinct coordinate vectors, ranked by a hash of
-  (seed, gid, restart, point id) -- independent of partitioning and order;
+* seeding ``random``: k distinct coordinate vectors in a random order that
+  depends on the seed, the fit, the restart and the point ids alone;
 * seeding ``farthest``: a random first point, then repeatedly the point whose
   summed distance to the chosen centroids is largest (ties to the lowest
   point id), among points equal to no chosen centroid;
 * seeding ``given``: centroids supplied by the caller;
 * ``k_eff = min(k, distinct vectors)``;
 * ties in assignment go to the lowest cluster id;
-* a centroid without points is re-seeded at a distinct vector chosen by hash;
+* a centroid without points is re-seeded at the next vector of the fit's
+  random order that is no centroid yet;
 * a fit stops when no centroid moves or after ``max_iter`` iterations.  "No
-  centroid moves" is detected exactly as "no cluster changed members" (count
-  and an order-free hash sum of member ids), which is immune to the order in
-  which floating-point partial sums are combined;
+  centroid moves" is detected as "no cluster changed members" (count and an
+  order-free hash sum of member ids), which is immune to the order in which
+  floating-point partial sums are combined;
 * the restart with the lowest inertia wins, ties to the lowest restart.
 """
 
@@ -31,423 +30,174 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkclust.functions.vectors import euclid, nearest
-from chunkclust.operators.kmeans_local import fit_in_tasks
-from chunkclust.session import ship_package
+from chunkclust.functions.vectors import nearest
+from chunkclust.operators.blocks import PointBlocks
 
-# Largest centroid table (rows of (fit, restart, cluster)) shipped to every
-# task as a broadcast; beyond it the assignment uses a shuffle join.
+# Largest number of centroids broadcast to the assignment of points; beyond
+# it they are joined by a shuffle.
 MAX_BROADCAST_CENTROIDS = 2_000_000
-# Mask of the member-id hash summed per cluster to detect unchanged clusters;
-# 24 bits keep the sum exact for up to 2^39 points per cluster.
-_SIG_MASK = (1 << 24) - 1
-# Fits with at most this many points are fitted inside one task each (and
-# pick farthest-point seeds there); larger fits use one Spark job per Lloyd
-# iteration and per farthest pick.
-MAX_IN_TASK_POINTS = 50_000
-
-CENT_SCHEMA = T.StructType([
-    T.StructField("gid", T.LongType()), T.StructField("restart", T.IntegerType()),
-    T.StructField("cid", T.IntegerType()), T.StructField("c", T.ArrayType(T.DoubleType())),
+
+_PACKED = T.StructType([
+    T.StructField("gid", T.LongType()), T.StructField("points", T.LongType()),
+    T.StructField("cents", T.ArrayType(T.StructType([T.StructField("cid", T.IntegerType()), T.StructField("c", T.ArrayType(T.DoubleType()))]))),
 ])
 
 
 @dataclass
 class KMeansSpec:
+    """One fit; ``points`` names the group of points it uses, its own ``gid`` by default."""
     gid: int
     k: int
     max_iter: int = 10
     init: str = "random"
     n_init: int = 1
     seed: int = 0
+    points: int | None = None
+
+    @property
+    def group(self) -> int:
+        return self.gid if self.points is None else self.points
 
 
 @dataclass
 class KMeansFit:
     """Result of a batch of fits; all tables are small driver-side frames."""
     centroids: pd.DataFrame          # gid, cluster_id, coords, n_points (best restart)
-    restarts: pd.DataFrame           # gid, restart, inertia, chosen, iterations, converged
+    restarts: pd.DataFrame           # gid, restart, inertia, iterations, converged, chosen
     seeds: pd.DataFrame              # gid, restart, cluster_id, point_id, coords
     reseeds: pd.DataFrame            # gid, restart, iteration, cluster_id, point_id, coords
     k_eff: dict = field(default_factory=dict)
-
-    def centroid_frame(self, spark: SparkSession) -> DataFrame:
-        return _cent_df(spark, [(int(r.gid), 0, int(r.cluster_id), list(map(float, r.coords)))
-                                for r in self.centroids.itertuples()]).select(
-            "gid", F.col("cid").alias("cluster_id"), F.col("c").alias("coords"))
+    groups: dict = field(default_factory=dict)     # gid -> group of points
+    distinct: dict = field(default_factory=dict)   # gid -> distinct vectors, counted up to 2k
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """``points`` + cluster_id and dist of the nearest best centroid."""
-        spark = points.sparkSession
-        rows = [(int(r.gid), 0, int(r.cluster_id), list(map(float, r.coords)))
-                for r in self.centroids.itertuples()]
-        packed = _packed(spark, rows).drop("restart")
+        """``points`` (gid = group of points) with gid, cluster_id and dist of every fit on them."""
+        rows = [(int(g), int(self.groups.get(g, g)), list(zip(c.cluster_id.tolist(), map(list, c.coords))))
+                for g, c in self.centroids.groupby("gid")]
+        packed = points.sparkSession.createDataFrame(rows, _PACKED)
+        packed = F.broadcast(packed) if len(self.centroids) <= MAX_BROADCAST_CENTROIDS else packed
         best = nearest(F.col("coords"), F.col("cents"))
-        return (points.join(packed, "gid").withColumn("_b", best)
+        return (points.withColumnRenamed("gid", "points").join(packed, "points").withColumn("_b", best)
                 .withColumn("cluster_id", F.col("_b.cid")).withColumn("dist", F.col("_b.dist"))
-                .drop("_b", "cents"))
-
-
-def _cent_df(spark: SparkSession, rows: list) -> DataFrame:
-    return spark.createDataFrame(rows, CENT_SCHEMA)
-
-
-def _packed(spark: SparkSession, rows: list) -> DataFrame:
-    """Centroids packed one row per (gid, restart), broadcast when within the bound."""
-    flat = _cent_df(spark, rows)
-    packed = flat.groupBy("gid", "restart").agg(
-        F.collect_list(F.struct("cid", "c")).alias("cents"))
-    return F.broadcast(packed) if len(rows) <= MAX_BROADCAST_CENTROIDS else packed
-
-
-def _hash(seed_col, *cols):
-    return F.xxhash64(seed_col, *cols)
-
-
-class _Batch:
-    def __init__(self, spark: SparkSession, points: DataFrame, specs: list[KMeansSpec]):
-        self.spark = spark
-        self.specs = {s.gid: s for s in specs}
-        cfg = spark.createDataFrame(
-            [(s.gid, int(s.seed)) for s in specs],
-            T.StructType([T.StructField("gid", T.LongType()), T.StructField("seed", T.LongType())]))
-        self.points = (points.select(F.col("gid").cast("long").alias("gid"), "point_id", "coords")
-                       .join(F.broadcast(cfg), "gid").persist(StorageLevel.MEMORY_AND_DISK))
-        self.distinct = (self.points.groupBy("gid", "seed", "coords")
-                         .agg(F.min("point_id").alias("point_id"))
-                         .persist(StorageLevel.MEMORY_AND_DISK))
-        counts = self.distinct.groupBy("gid").count().collect()
-        self.n_distinct = {int(r["gid"]): int(r["count"]) for r in counts}
-        self.k_eff = {g: min(s.k, self.n_distinct.get(g, 0)) for g, s in self.specs.items()}
-
-    def release(self):
-        self.points.unpersist()
-        self.distinct.unpersist()
-
-    # -- seeding -----------------------------------------------------------------------------
-    def _restart_frame(self, pairs: list[tuple[int, int, int]]) -> DataFrame:
-        """(gid, restart, m) rows: how many picks each (fit, restart) needs."""
-        sch = T.StructType([T.StructField("gid", T.LongType()), T.StructField("restart", T.IntegerType()),
-                            T.StructField("m", T.IntegerType())])
-        return F.broadcast(self.spark.createDataFrame(pairs, sch))
-
-    def top_by_hash(self, requests: list[tuple[int, int, int]], salt: list) -> pd.DataFrame:
-        """For each (gid, restart, m): the m distinct vectors with the smallest hash.
-
-        ``salt`` adds columns (e.g. iteration) to the hash.  The per-group
-        row-number filter with a literal bound lets Spark keep only the top
-        rows of each group before the shuffle.
-        """
-        if not requests:
-            return pd.DataFrame(columns=["gid", "restart", "rank", "point_id", "coords"])
-        bound = max(m for _, _, m in requests)
-        req = self._restart_frame(requests)
-        h = _hash(F.col("seed"), F.col("gid"), F.col("restart"), *[F.lit(s) for s in salt], F.col("point_id"))
-        d = self.distinct.join(req, "gid").withColumn("h", h)
-        w = Window.partitionBy("gid", "restart").orderBy("h", "point_id")
-        top = d.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= bound)
-        top = top.where(F.col("rank") <= F.col("m")).select("gid", "restart", "rank", "point_id", "coords")
-        return top.toPandas()
-
-    def seed_random(self, pairs: list[tuple[int, int]]) -> pd.DataFrame:
-        req = [(g, r, self.k_eff[g]) for g, r in pairs if self.k_eff[g] > 0]
-        t = self.top_by_hash(req, ["seed"])
-        t["cluster_id"] = t["rank"] - 1
-        return t[["gid", "restart", "cluster_id", "point_id", "coords"]]
-
-    def seed_farthest(self, pairs: list[tuple[int, int]]) -> pd.DataFrame:
-        pairs = [(g, r) for g, r in pairs if self.k_eff[g] > 0]
-        if not pairs:
-            return pd.DataFrame(columns=["gid", "restart", "cluster_id", "point_id", "coords"])
-        req = self._restart_frame([(g, r, 1) for g, r in pairs])
-        h = _hash(F.col("seed"), F.col("gid"), F.col("restart"), F.lit("first"), F.col("point_id"))
-        first = (self.points.join(req, "gid").groupBy("gid", "restart")
-                 .agg(F.min_by(F.struct("point_id", "coords"), F.struct(h, F.col("point_id"))).alias("p"))
-                 .select("gid", "restart", "p.point_id", "p.coords").toPandas())
-        picks = {(int(r.gid), int(r.restart)): [(int(r.point_id), [float(x) for x in r.coords])]
-                 for r in first.itertuples()}
-        small = [(g, r) for (g, r) in picks if self.n_distinct.get(g, 0) <= MAX_IN_TASK_POINTS
-                 and self.k_eff[g] > 1]
-        if small:
-            for key, got in self._farthest_in_tasks(small, picks).items():
-                picks[key] = got
-                if len(got) < self.k_eff[key[0]]:
-                    self.k_eff[key[0]] = len(got)
-        sch = T.StructType([T.StructField("gid", T.LongType()), T.StructField("restart", T.IntegerType()),
-                            T.StructField("chosen", T.ArrayType(T.ArrayType(T.DoubleType())))])
-        while True:
-            todo = [(g, r) for (g, r), p in picks.items() if len(p) < self.k_eff[g]]
-            if not todo:
-                break
-            chosen = F.broadcast(self.spark.createDataFrame(
-                [(g, r, [c for _, c in picks[(g, r)]]) for g, r in todo], sch))
-            cand = self.distinct.join(chosen, "gid").where(
-                ~F.exists("chosen", lambda c: c == F.col("coords")))
-            score = F.aggregate("chosen", F.lit(0.0), lambda acc, c: acc + euclid(F.col("coords"), c))
-            best = (cand.withColumn("score", score).groupBy("gid", "restart")
-                    .agg(F.max_by(F.struct("point_id", "coords"),
-                                  F.struct(F.col("score"), -F.col("point_id"))).alias("p"))
-                    .select("gid", "restart", "p.point_id", "p.coords").toPandas())
-            got = set()
-            for r in best.itertuples():
-                picks[(int(r.gid), int(r.restart))].append((int(r.point_id), [float(x) for x in r.coords]))
-                got.add((int(r.gid), int(r.restart)))
-            for key in todo:
-                if key not in got:     # no candidate left
-                    self.k_eff[key[0]] = len(picks[key])
-        rows = [(g, r, j, pid, c) for (g, r), p in picks.items() for j, (pid, c) in enumerate(p)]
-        return pd.DataFrame(rows, columns=["gid", "restart", "cluster_id", "point_id", "coords"])
-
-    def _farthest_in_tasks(self, keys: list[tuple[int, int]], picks: dict) -> dict:
-        """Farthest-point picks 1.. of small fits, one Arrow task per (fit, restart).
-
-        Same rule and summation order as the distributed loop; used only for
-        fits with at most MAX_IN_TASK_POINTS distinct vectors.
-        """
-        rows = [(g, r, int(self.k_eff[g]), picks[(g, r)][0][0], picks[(g, r)][0][1]) for g, r in keys]
-        sch = T.StructType([T.StructField("gid", T.LongType()), T.StructField("restart", T.IntegerType()),
-                            T.StructField("m", T.IntegerType()), T.StructField("first_id", T.LongType()),
-                            T.StructField("first_c", T.ArrayType(T.DoubleType()))])
-        ship_package(self.spark)
-        req = F.broadcast(self.spark.createDataFrame(rows, sch))
-        d = self.distinct.join(req, "gid").select("gid", "restart", "m", "first_id", "first_c", "point_id", "coords")
-        out = d.groupBy("gid", "restart").applyInPandas(_farthest_group, _PICK_SCHEMA).toPandas()
-        res: dict = {}
-        for (g, r), grp in out.groupby(["gid", "restart"]):
-            grp = grp.sort_values("cluster_id")
-            res[(int(g), int(r))] = [(int(x.point_id), [float(v) for v in x.coords]) for x in grp.itertuples()]
-        return res
-
-    # -- Lloyd iterations -----------------------------------------------------------------
-    def step(self, cents: dict) -> pd.DataFrame:
-        """One assignment + aggregation over all (gid, restart) in ``cents``.
-
-        Returns per (gid, restart, cid, pos): n, s (sum of coordinate pos),
-        and at pos 0 the member signature and the sum of squared distances.
-        """
-        rows = [(g, r, j, list(map(float, c))) for (g, r), cs in cents.items() for j, c in enumerate(cs)]
-        packed = _packed(self.spark, rows)
-        best = nearest(F.col("coords"), F.col("cents"))
-        a = (self.points.join(packed, "gid").withColumn("_b", best)
-             .select("gid", "restart", F.col("_b.cid").alias("cid"), F.col("_b.dist").alias("dist"),
-                     "point_id", "coords"))
-        e = a.select("gid", "restart", "cid", "dist", "point_id", F.posexplode("coords").alias("pos", "x"))
-        first = F.col("pos") == 0
-        agg = e.groupBy("gid", "restart", "cid", "pos").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"),
-            F.sum(F.when(first, F.pmod(F.xxhash64("point_id"), F.lit(_SIG_MASK + 1)))).alias("sig"),
-            F.sum(F.when(first, F.col("dist") * F.col("dist"))).alias("d2"))
-        return agg.toPandas()
-
-
-_PICK_SCHEMA = T.StructType([
-    T.StructField("gid", T.LongType()), T.StructField("restart", T.IntegerType()),
-    T.StructField("cluster_id", T.IntegerType()), T.StructField("point_id", T.LongType()),
-    T.StructField("coords", T.ArrayType(T.DoubleType())),
-])
+                .drop("_b", "cents", "points"))
+
+
+def _order(spec: KMeansSpec, restart: int) -> tuple:
+    return int(spec.seed), int(spec.gid), restart
+
 
+def random_vectors(blocks: PointBlocks, specs: list[KMeansSpec], spare: int = 2) -> dict:
+    """{(gid, restart): (ids, coords)}: the first ``spare`` x k distinct vectors in each restart's random order."""
+    keys = [(s, r) for s in specs for r in range(s.n_init)]
+    found = blocks.shuffled([(s.group, _order(s, r), spare * max(1, s.k)) for s, r in keys])
+    return {(s.gid, r): f for (s, r), f in zip(keys, found)}
 
-def _dist_rows(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Euclidean distance of every row to c, summing dimensions in order."""
-    acc = np.zeros(x.shape[0])
-    for j in range(x.shape[1]):
-        acc = acc + (x[:, j] - c[j]) * (x[:, j] - c[j])
-    return np.sqrt(acc)
-
-
-def _farthest_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential farthest-point picks over one fit's distinct vectors."""
-    g, r, m = int(pdf.gid.iloc[0]), int(pdf.restart.iloc[0]), int(pdf.m.iloc[0])
-    x = np.stack([np.asarray(v, dtype=float) for v in pdf.coords.values])
-    ids = pdf.point_id.to_numpy(dtype=np.int64)
-    c0 = np.asarray(pdf.first_c.iloc[0], dtype=float)
-    chosen = [(int(pdf.first_id.iloc[0]), c0)]
-    alive = ~np.all(x == c0, axis=1)
-    score = _dist_rows(x, c0)
-    while len(chosen) < m and alive.any():
-        cand = np.flatnonzero(alive)
-        best = cand[np.lexsort((ids[cand], -score[cand]))[0]]
-        c = x[best]
-        chosen.append((int(ids[best]), c))
-        alive &= ~np.all(x == c, axis=1)
-        score = score + _dist_rows(x, c)
-    return pd.DataFrame({"gid": g, "restart": r, "cluster_id": list(range(len(chosen))),
-                         "point_id": [p for p, _ in chosen], "coords": [list(map(float, c)) for _, c in chosen]})
-
-
-def _collect_steps(df: pd.DataFrame) -> dict:
-    """{(gid, restart): {cid: (n, sums array, sig, d2)}} from a step frame."""
-    out: dict = {}
-    if df.empty:
-        return out
-    df = df.sort_values(["gid", "restart", "cid", "pos"])
-    for (g, r, c), grp in df.groupby(["gid", "restart", "cid"], sort=False):
-        p0 = grp.iloc[0]
-        out.setdefault((int(g), int(r)), {})[int(c)] = (
-            int(p0["n"]), grp["s"].to_numpy(dtype=float), int(p0["sig"]), float(p0["d2"]))
+
+def seed(blocks: PointBlocks, specs: list[KMeansSpec], order: dict, given: dict | None = None) -> dict:
+    """{(gid, restart): (ids, coords)} of the starting centroids; given ones have no ids."""
+    out, far = {}, []
+    for s in specs:
+        for r in range(s.n_init):
+            ids, x = order[s.gid, r]
+            if not len(ids):
+                continue
+            if s.init == "random":
+                out[s.gid, r] = ids[:s.k], x[:s.k]
+            elif s.init == "given":
+                out[s.gid, r] = None, np.array(given[s.gid], float)
+            else:
+                far.append((s, r))
+    if far:
+        starts = [(s.group, int(order[s.gid, r][0][0]), order[s.gid, r][1][0], min(s.k, len(order[s.gid, r][0]))) for s, r in far]
+        found = blocks.farthest(starts, [order[s.gid, r] for s, r in far])
+        out |= {(s.gid, r): f for (s, r), f in zip(far, found)}
     return out
 
 
 def fit_kmeans(spark: SparkSession, points: DataFrame, specs: list[KMeansSpec],
                given: dict | None = None) -> KMeansFit:
-    """Fits every spec on the points of its gid (``points``: gid, point_id, coords).
+    """Fits every spec on the points of its group (``points``: gid, point_id, coords).
 
     ``given`` maps gid to a list of starting centroids for ``init='given'``.
+    A fit without points has no centroids, and restarts of inertia 0.
     """
     for s in specs:
         if s.init not in ("random", "farthest", "given"):
             raise ValueError(f"unknown initialisation {s.init!r} for fit {s.gid}")
-    given = given or {}
-    pts = points.select(F.col("gid").cast("long").alias("gid"), "point_id", "coords").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    blocks = PointBlocks(points)
     try:
-        counts = {int(r["gid"]): int(r["count"]) for r in pts.groupBy("gid").count().collect()}
-        small = [s for s in specs if 0 < counts.get(s.gid, 0) <= MAX_IN_TASK_POINTS]
-        large = [s for s in specs if counts.get(s.gid, 0) > MAX_IN_TASK_POINTS]
-        parts = []
-        if small:
-            keep = F.broadcast(spark.createDataFrame([(s.gid,) for s in small], "gid long"))
-            ship_package(spark)
-            parts.append(_from_long_form(fit_in_tasks(pts.join(keep, "gid"), small, given)))
-        if large:
-            keep = F.broadcast(spark.createDataFrame([(s.gid,) for s in large], "gid long"))
-            b = _Batch(spark, pts.join(keep, "gid"), large)
-            try:
-                parts.append(_fit(b, large, given))
-            finally:
-                b.release()
-        k_eff = {s.gid: 0 for s in specs}
-        for f in parts:
-            k_eff.update(f.k_eff)
-        if not parts:
-            return KMeansFit(pd.DataFrame(columns=["gid", "cluster_id", "coords", "n_points"]),
-                             pd.DataFrame(columns=["gid", "restart", "inertia", "iterations", "converged", "chosen"]),
-                             pd.DataFrame(columns=["gid", "restart", "cluster_id", "point_id", "coords"]),
-                             pd.DataFrame(columns=["gid", "restart", "iteration", "cluster_id", "point_id", "coords"]),
-                             k_eff)
-        return KMeansFit(*(pd.concat([getattr(f, a) for f in parts], ignore_index=True)
-                           for a in ("centroids", "restarts", "seeds", "reseeds")), k_eff)
+        return _fit(blocks, specs, given or {})
     finally:
-        pts.unpersist()
-
-
-def _from_long_form(t: pd.DataFrame) -> KMeansFit:
-    """KMeansFit from the long-form rows of the in-task path."""
-    c = t[t.kind == "C"]
-    centroids = pd.DataFrame({"gid": c.gid.astype("int64"), "cluster_id": c.cluster_id.astype("int64"),
-                              "coords": c.coords, "n_points": c.n.astype("int64")})
-    r = t[t.kind == "R"]
-    restarts = pd.DataFrame({"gid": r.gid.astype("int64"), "restart": r.restart.astype("int64"),
-                             "inertia": r.inertia.astype(float), "iterations": r.iterations.astype("int64"),
-                             "converged": r.converged.astype(bool)})
-    restarts = restarts.sort_values(["gid", "inertia", "restart"]).reset_index(drop=True)
-    restarts["chosen"] = ~restarts.duplicated("gid")
-    restarts = restarts.sort_values(["gid", "restart"]).reset_index(drop=True)
-    sd = t[t.kind == "S"]
-    seeds = pd.DataFrame({"gid": sd.gid.astype("int64"), "restart": sd.restart.astype("int64"),
-                          "cluster_id": sd.cluster_id.astype("int64"), "point_id": sd.point_id, "coords": sd.coords})
-    e = t[t.kind == "E"]
-    reseeds = pd.DataFrame({"gid": e.gid.astype("int64"), "restart": e.restart.astype("int64"),
-                            "iteration": e.iteration.astype("int64"), "cluster_id": e.cluster_id.astype("int64"),
-                            "point_id": e.point_id.astype("int64"), "coords": e.coords})
-    k = t[t.kind == "K"]
-    return KMeansFit(centroids.reset_index(drop=True), restarts, seeds.reset_index(drop=True),
-                     reseeds.reset_index(drop=True), {int(a): int(b) for a, b in zip(k.gid, k.k_eff)})
-
-
-def _fit(b: _Batch, specs: list[KMeansSpec], given: dict) -> KMeansFit:
-    pairs_by_init: dict = {"random": [], "farthest": [], "given": []}
-    for s in specs:
-        if b.k_eff[s.gid] > 0:
-            for r in range(s.n_init):
-                pairs_by_init[s.init].append((s.gid, r))
-    seeds = [b.seed_random(pairs_by_init["random"]), b.seed_farthest(pairs_by_init["farthest"])]
-    grows = []
-    for g, r in pairs_by_init["given"]:
-        for j, c in enumerate(given[g]):
-            grows.append((g, r, j, None, list(c)))
-    seeds.append(pd.DataFrame(grows, columns=["gid", "restart", "cluster_id", "point_id", "coords"]))
-    seeds_df = pd.concat([s for s in seeds if not s.empty], ignore_index=True) if any(
-        not s.empty for s in seeds) else pd.DataFrame(columns=["gid", "restart", "cluster_id", "point_id", "coords"])
-
-    cents: dict = {}
-    for (g, r), grp in seeds_df.groupby(["gid", "restart"]):
-        grp = grp.sort_values("cluster_id")
-        cents[(int(g), int(r))] = [np.asarray(c, dtype=float) for c in grp["coords"]]
-    prev_sig: dict = {}
-    iters = {key: 0 for key in cents}
-    converged = {key: False for key in cents}
-    last_stats: dict = {}
+        blocks.release()
+
+
+class _Restart:
+    """One restart on its way."""
+
+    def __init__(self, spec: KMeansSpec, centroids: np.ndarray, order: tuple):
+        self.spec, self.centroids = spec, centroids
+        self.spare_ids, self.spare = order
+        self.next = len(centroids) if spec.init == "random" else 0
+        self.iterations, self.converged, self.signature, self.sizes, self.inertia = 0, False, None, None, 0.0
+
+    def move(self, n: np.ndarray, sums: np.ndarray, members: np.ndarray, d2: np.ndarray) -> list:
+        """Takes in the sums of one assignment; returns (cluster, point id, coords) of re-seeded centroids."""
+        self.iterations += 1
+        empty = np.flatnonzero(n == 0)
+        new = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], self.centroids)
+        signature = n.tolist(), members.tolist()
+        if not len(empty) and (signature == self.signature or np.array_equal(new, self.centroids)):
+            self.converged = True
+            self.close(n, d2)
+            return []
+        self.signature, self.centroids = signature, new
+        return [x for x in map(self._reseed, empty) if x]
+
+    def _reseed(self, cluster: int) -> tuple | None:
+        for _ in range(len(self.spare)):
+            at = self.next % len(self.spare)
+            self.next += 1
+            if not (self.centroids == self.spare[at]).all(axis=1).any():
+                self.centroids[cluster] = self.spare[at]
+                return int(cluster), int(self.spare_ids[at]), self.spare[at].tolist()
+        return None
+
+    def close(self, n: np.ndarray, d2: np.ndarray) -> None:
+        self.sizes, self.inertia = n, float(d2.sum())
+
+
+def _fit(blocks: PointBlocks, specs: list[KMeansSpec], given: dict) -> KMeansFit:
+    order = random_vectors(blocks, specs)
+    seeds = seed(blocks, specs, order, given)
+    by_id = {s.gid: s for s in specs}
+    runs = {key: _Restart(by_id[key[0]], x.copy(), order[key]) for key, (_, x) in seeds.items()}
     reseeds = []
-    active = set(cents)
-    it = 0
+    active = [key for key, run in runs.items() if run.spec.max_iter > 0]
     while active:
-        it += 1
-        stats = _collect_steps(b.step({key: cents[key] for key in active}))
-        need_reseed = []
-        new_cents = {}
-        for key in list(active):
-            g, r = key
-            st = stats.get(key, {})
-            k = len(cents[key])
-            iters[key] += 1
-            sig = tuple((cid, st[cid][0], st[cid][2]) if cid in st else (cid, 0, 0) for cid in range(k))
-            empties = [cid for cid in range(k) if cid not in st]
-            new = [st[cid][1] / st[cid][0] if cid in st else None for cid in range(k)]
-            unchanged = not empties and (prev_sig.get(key) == sig or all(
-                np.array_equal(new[cid], cents[key][cid]) for cid in range(k)))
-            if unchanged:
-                converged[key] = True
-                last_stats[key] = st
-                active.discard(key)
-                continue
-            prev_sig[key] = sig
-            new_cents[key] = new
-            if empties:
-                need_reseed.append((g, r, empties))
-            last_stats[key] = None
-        if need_reseed:
-            req = [(g, r, len(e)) for g, r, e in need_reseed]
-            top = b.top_by_hash(req, ["reseed", it])
-            for g, r, empties in need_reseed:
-                sel = top[(top.gid == g) & (top.restart == r)].sort_values("rank")
-                for cid, row in zip(empties, sel.itertuples()):
-                    new_cents[(g, r)][cid] = np.asarray(row.coords, dtype=float)
-                    reseeds.append((g, r, it, cid, int(row.point_id), list(row.coords)))
-                for cid in empties[len(sel):]:
-                    new_cents[(g, r)][cid] = cents[(g, r)][cid]
-        for key, new in new_cents.items():
-            cents[key] = new
-            if iters[key] >= b.specs[key[0]].max_iter:
-                active.discard(key)
-
-    # Final assignment for fits stopped by the iteration cap.
-    final = [key for key, st in last_stats.items() if st is None]
-    if final:
-        got = _collect_steps(b.step({key: cents[key] for key in final}))
-        for key in final:
-            last_stats[key] = got.get(key, {})
-
-    rrows = []
-    for (g, r), st in last_stats.items():
-        inertia = float(sum(v[3] for v in st.values())) if st else 0.0
-        rrows.append((g, r, inertia, iters[(g, r)], converged[(g, r)]))
-    restarts = pd.DataFrame(rrows, columns=["gid", "restart", "inertia", "iterations", "converged"])
-    restarts = restarts.sort_values(["gid", "inertia", "restart"]).reset_index(drop=True)
+        found = blocks.cluster_sums([(runs[key].spec.group, runs[key].centroids) for key in active])
+        for key, sums in zip(active, found):
+            reseeds += [(*key, runs[key].iterations, *x) for x in runs[key].move(*sums)]
+        active = [key for key in active if not runs[key].converged and runs[key].iterations < runs[key].spec.max_iter]
+    # Fits stopped by the iteration cap have moved since their last assignment.
+    last = [key for key, run in runs.items() if run.sizes is None]
+    if last:
+        for key, (n, _, _, d2) in zip(last, blocks.cluster_sums([(runs[key].spec.group, runs[key].centroids) for key in last])):
+            runs[key].close(n, d2)
+
+    rows = [(s.gid, r, *((run.inertia, run.iterations, run.converged) if (run := runs.get((s.gid, r))) else (0.0, 0, True)))
+            for s in specs for r in range(s.n_init)]
+    restarts = pd.DataFrame(rows, columns=["gid", "restart", "inertia", "iterations", "converged"]).sort_values(["gid", "inertia", "restart"])
     restarts["chosen"] = ~restarts.duplicated("gid")
-    crows = []
-    for r in restarts[restarts.chosen].itertuples():
-        key = (int(r.gid), int(r.restart))
-        st = last_stats[key]
-        for cid, c in enumerate(cents[key]):
-            crows.append((key[0], cid, [float(x) for x in c], st[cid][0] if cid in st else 0))
-    centroids = pd.DataFrame(crows, columns=["gid", "cluster_id", "coords", "n_points"])
     restarts = restarts.sort_values(["gid", "restart"]).reset_index(drop=True)
-    return KMeansFit(centroids, restarts, seeds_df,
-                     pd.DataFrame(reseeds, columns=["gid", "restart", "iteration", "cluster_id", "point_id", "coords"]),
-                     dict(b.k_eff))
+    best = [(r.gid, runs[r.gid, r.restart]) for r in restarts[restarts.chosen].itertuples() if (r.gid, r.restart) in runs]
+    centroids = pd.DataFrame([(g, j, c, int(n)) for g, run in best for j, (c, n) in enumerate(zip(run.centroids.tolist(), run.sizes))],
+                             columns=["gid", "cluster_id", "coords", "n_points"])
+    first = pd.DataFrame([(*key, j, None if ids is None else int(ids[j]), c) for key, (ids, x) in seeds.items() for j, c in enumerate(x.tolist())],
+                         columns=["gid", "restart", "cluster_id", "point_id", "coords"])
+    distinct = {s.gid: len(order[s.gid, 0][0]) for s in specs}
+    return KMeansFit(centroids, restarts, first, pd.DataFrame(reseeds, columns=["gid", "restart", "iteration", "cluster_id", "point_id", "coords"]),
+                     {s.gid: min(s.k, distinct[s.gid]) for s in specs}, {s.gid: s.group for s in specs}, distinct)

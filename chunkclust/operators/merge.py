@@ -1,7 +1,7 @@
 """Merging of cluster summaries: mini-cluster pairs, greedy pairwise merge and folds.
 
-Inputs are summary tables ``(run_id, cluster_id, n, sum, sumsq)``; their size
-is bounded by the run settings (k discard clusters, a few times k
+Inputs are tables of summaries (see ``operators.summary``) with run_id and
+cluster_id; their size is bounded by the run settings (k discard clusters, a few times k
 mini-clusters per run), not by the number of points.  The candidate pairs
 of ``cs_pairs`` are therefore pairs of summaries of one run; the greedy
 matching that follows is order dependent, so it runs per run inside an
@@ -10,15 +10,15 @@ Arrow-batched ``applyInPandas`` over that run's pairs.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkclust.functions.vectors import add_arrays, centroid, mahalanobis, nearest, std_dev
+from chunkclust.functions.vectors import centroid, mahalanobis, nearest, std_dev
 from chunkclust.operators.assign import bounded_broadcast, pack_centroids
-from chunkclust.operators.summary import merge_summaries, summarize
+from chunkclust.operators.model import Summary, fold, greedy_pairs
+from chunkclust.operators.summary import SUMMARY, SUMMARY_TYPES, merge_summaries, summarize
 from chunkclust.session import ship_package
 
 
@@ -29,7 +29,7 @@ def cs_pairs(cs: DataFrame, thresholds: DataFrame) -> DataFrame:
     ``thresholds``: (run_id, thr).
     """
     s = cs.select("run_id", "cluster_id", centroid("sum", "n").alias("c"),
-                  std_dev("sum", "sumsq", "n").alias("s"))
+                  std_dev("m2", "n").alias("s"))
     a, b = s.alias("a"), s.alias("b")
     j = a.join(b, (F.col("a.run_id") == F.col("b.run_id")) & (F.col("a.cluster_id") < F.col("b.cluster_id")))
     near = (mahalanobis(F.col("a.c"), F.col("b.c"), F.col("b.s"))
@@ -46,15 +46,8 @@ _MATCH_SCHEMA = T.StructType([
 
 
 def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Closest pairs first (then cs_a, cs_b); a pair is taken if neither side is taken."""
-    pdf = pdf.sort_values(["nearness", "cs_a", "cs_b"])
-    used: set = set()
-    out = []
-    for r in pdf.itertuples():
-        if r.cs_a not in used and r.cs_b not in used:
-            used.update((r.cs_a, r.cs_b))
-            out.append((r.run_id, r.cs_a, r.cs_b, len(out)))
-    return pd.DataFrame(out, columns=["run_id", "cs_a", "cs_b", "taken_order"])
+    taken = greedy_pairs(list(zip(pdf.nearness, pdf.cs_a, pdf.cs_b)))
+    return pd.DataFrame([(pdf.run_id.iloc[0], a, b, i) for i, (a, b) in enumerate(taken)], columns=["run_id", "cs_a", "cs_b", "taken_order"])
 
 
 def greedy_matching(pairs: DataFrame) -> DataFrame:
@@ -64,7 +57,7 @@ def greedy_matching(pairs: DataFrame) -> DataFrame:
 
 
 def cs_merge(cs: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """One greedy merge pass: (run_id, members, n, sum, sumsq, merge_order).
+    """One greedy merge pass: (run_id, members, summary, merge_order).
 
     members is the sorted array of former ids; taken pairs come first in the
     order they were taken, untouched clusters follow by id.
@@ -75,7 +68,7 @@ def cs_merge(cs: DataFrame, thresholds: DataFrame) -> DataFrame:
     tagged = (cs.join(member, ["run_id", "cluster_id"], "left")
               .withColumn("members", F.coalesce("members", F.array(F.col("cluster_id").cast("int"))))
               .withColumn("merge_order", F.coalesce("taken_order", F.lit(1 << 30) + F.col("cluster_id"))))
-    merged = merge_summaries(tagged.select("run_id", "members", "n", "sum", "sumsq"), ["run_id", "members"])
+    merged = merge_summaries(tagged.select("run_id", "members", *SUMMARY), ["run_id", "members"])
     order = tagged.groupBy("run_id", "members").agg(F.min("merge_order").alias("merge_order"))
     return merged.join(order, ["run_id", "members"])
 
@@ -92,49 +85,35 @@ def cs_to_ds_target(ds: DataFrame, cs: DataFrame) -> DataFrame:
 def cs_into_ds(ds: DataFrame, cs: DataFrame) -> DataFrame:
     """Every mini-cluster added to its nearest discard cluster, measured before any joined.
 
-    Returns (run_id, cluster_id, n, sum, sumsq, n_cs).
+    Returns (run_id, cluster_id, summary, n_cs).
     """
     t = cs_to_ds_target(ds, cs)
     add = (cs.join(t.select("run_id", F.col("cs_id").alias("cluster_id"), "ds_id"), ["run_id", "cluster_id"])
-           .select("run_id", F.col("ds_id").alias("cluster_id"), "n", "sum", "sumsq", F.lit(1).alias("one")))
+           .select("run_id", F.col("ds_id").alias("cluster_id"), *SUMMARY))
     n_cs = add.groupBy("run_id", "cluster_id").agg(F.count(F.lit(1)).alias("n_cs"))
-    both = ds.select("run_id", "cluster_id", "n", "sum", "sumsq").unionByName(add.drop("one"))
+    both = ds.select("run_id", "cluster_id", *SUMMARY).unionByName(add)
     return (merge_summaries(both, ["run_id", "cluster_id"]).join(n_cs, ["run_id", "cluster_id"], "left")
             .withColumn("n_cs", F.coalesce("n_cs", F.lit(0)).cast("bigint")))
 
 
-_FOLD_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("cluster_id", T.IntegerType()),
-    T.StructField("n", T.LongType()), T.StructField("sum", T.ArrayType(T.DoubleType())),
-    T.StructField("sumsq", T.ArrayType(T.DoubleType())), T.StructField("n_cs", T.LongType()),
-])
+_FOLD_SCHEMA = f"run_id long, cluster_id int, {SUMMARY_TYPES}, n_cs long"
 
 
 def _fold_sequential(pdf: pd.DataFrame) -> pd.DataFrame:
-    ds = pdf[pdf.kind == "DS"].sort_values("cluster_id")
-    cs = pdf[pdf.kind == "CS"].sort_values("cluster_id")
-    ids = [int(x) for x in ds.cluster_id]
-    n = [int(x) for x in ds.n]
-    s = [np.asarray(x, dtype=float) for x in ds["sum"]]
-    q = [np.asarray(x, dtype=float) for x in ds["sumsq"]]
-    k = [0] * len(ids)
-    for r in cs.itertuples():
-        c = np.asarray(r.sum, dtype=float) / r.n
-        d = [float(np.sqrt(np.sum((c - s[i] / n[i]) ** 2))) for i in range(len(ids))]
-        j = min(range(len(ids)), key=lambda i: (d[i], ids[i]))
-        n[j] += int(r.n)
-        s[j] = s[j] + np.asarray(r.sum, dtype=float)
-        q[j] = q[j] + np.asarray(r.sumsq, dtype=float)
-        k[j] += 1
-    run = int(pdf.run_id.iloc[0])
-    return pd.DataFrame({"run_id": run, "cluster_id": ids, "n": n, "sum": [list(x) for x in s],
-                         "sumsq": [list(x) for x in q], "n_cs": k})
+    ds, cs = ({int(r.cluster_id): Summary.of(r) for r in rows.itertuples()} for rows in (pdf[pdf.kind == "DS"], pdf[pdf.kind == "CS"]))
+    joined = dict.fromkeys(ds, 0)
+    for c in sorted(cs):
+        moved = fold(ds, {c: cs[c]}, k=0)
+        joined[next(d for d in ds if moved[d] is not ds[d])] += 1
+        ds = moved
+    return pd.DataFrame([(pdf.run_id.iloc[0], c, *s.values(), joined[c]) for c, s in sorted(ds.items())],
+                        columns=["run_id", "cluster_id", *SUMMARY, "n_cs"])
 
 
 def cs_into_ds_sequential(ds: DataFrame, cs: DataFrame) -> DataFrame:
     """Mini-clusters placed one by one in id order; each placement moves its target centroid."""
     both = (ds.withColumn("kind", F.lit("DS")).unionByName(cs.withColumn("kind", F.lit("CS")))
-            .select("run_id", "kind", "cluster_id", "n", "sum", "sumsq"))
+            .select("run_id", "kind", "cluster_id", *SUMMARY))
     ship_package(ds.sparkSession)
     has_ds = ds.select("run_id").distinct()
     return both.join(has_ds, "run_id").groupBy("run_id").applyInPandas(_fold_sequential, _FOLD_SCHEMA)
@@ -143,15 +122,13 @@ def cs_into_ds_sequential(ds: DataFrame, cs: DataFrame) -> DataFrame:
 def rs_into_ds(ds: DataFrame, rs: DataFrame) -> DataFrame:
     """Every retained point added to the discard cluster with the nearest centroid.
 
-    ``rs``: (run_id, point_id, coords).  Returns (run_id, cluster_id, n, sum, sumsq, n_rs).
+    ``rs``: (run_id, point_id, coords).  Returns (run_id, cluster_id, summary, n_rs).
     """
     packed = pack_centroids(ds.select("run_id", "cluster_id", centroid("sum", "n").alias("coords")), ["run_id"])
     a = (rs.join(bounded_broadcast(packed), "run_id").withColumn("_b", nearest(F.col("coords"), F.col("cents")))
          .select("run_id", F.col("_b.cid").alias("cluster_id"), "coords"))
-    add = summarize(a, ["run_id", "cluster_id"]).withColumnRenamed("n", "n_rs")
-    j = ds.join(add.withColumnRenamed("sum", "s2").withColumnRenamed("sumsq", "q2"), ["run_id", "cluster_id"], "left")
-    return j.select(
-        "run_id", "cluster_id", (F.col("n") + F.coalesce("n_rs", F.lit(0))).alias("n"),
-        F.when(F.col("s2").isNull(), F.col("sum")).otherwise(add_arrays("sum", "s2")).alias("sum"),
-        F.when(F.col("q2").isNull(), F.col("sumsq")).otherwise(add_arrays("sumsq", "q2")).alias("sumsq"),
-        F.coalesce("n_rs", F.lit(0)).cast("bigint").alias("n_rs"))
+    add = summarize(a, ["run_id", "cluster_id"])
+    both = ds.select("run_id", "cluster_id", *SUMMARY).unionByName(add)
+    n_rs = add.select("run_id", "cluster_id", F.col("n").alias("n_rs"))
+    return (merge_summaries(both, ["run_id", "cluster_id"]).join(n_rs, ["run_id", "cluster_id"], "left")
+            .withColumn("n_rs", F.coalesce("n_rs", F.lit(0)).cast("bigint")))

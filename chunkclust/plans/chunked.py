@@ -1,13 +1,13 @@
 """Chunked single-pass clustering for many runs at once.
 
-Each run clusters one data set chunk by chunk.  Round 0 starts the model:
-k-means on an exact-size sample gives the discard set (DS); fine k-means on
-the rest gives mini-clusters (CS, more than one point) and retained points
-(RS).  Every later round routes its chunk: a point joins the nearest DS whose
-Mahalanobis distance is below ``alpha * sqrt(dims)``, else the nearest such
-CS, else it is retained.  When no CS exists, RS is re-clustered; close CS
-can be merged each round; after the last round every CS joins its nearest
-DS.  A summary is only ``(n, sum, sumsq)``, so points are never kept.
+Each run clusters one data set chunk by chunk.  Its first round with points
+starts the model: k-means on an exact-size sample gives the discard set (DS);
+fine k-means on the rest gives mini-clusters (CS, more than one point) and
+retained points (RS).  Every later round routes its chunk: a point joins the
+nearest DS whose Mahalanobis distance is below ``alpha * sqrt(dims)``, else the
+nearest such CS, else it is retained.  When no CS exists, RS is re-clustered;
+close CS can be merged each round; after the last round every CS joins its
+nearest DS.  A cluster is only a summary, so points are never kept.
 
 Execution:
 
@@ -15,10 +15,14 @@ Execution:
   serves every run (the runs' summaries are one broadcast row per run);
 * within a round the model is frozen while the chunk is routed (optionally
   per sub-batch), so results do not depend on row order or partitioning;
-* the round's state -- summaries, new retained points, routing decisions,
-  round log -- is written below the job folder; a round counts once its
-  commit table is written, and a stopped job resumes after the last
-  committed round, redoing a half-written round from scratch;
+* every round is also published as if it were the last: its mini-clusters are
+  folded into a copy of the discard set, and the run goes on with the model
+  as it was.  So the end of input needs no further work, and a committed
+  round is never rewritten;
+* the round's tables -- routing decisions, retained points, model -- are
+  written below the job folder, the model last; a round counts once its model
+  is complete, and a stopped job resumes after the last such round, redoing a
+  half-written one from scratch;
 * retained points stay in Spark tables; only summaries reach the driver.
 """
 
@@ -26,85 +30,66 @@ from __future__ import annotations
 
 import hashlib
 import math
-from dataclasses import dataclass, field, asdict
+from dataclasses import asdict, dataclass, field
 from decimal import Decimal
 
-import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkclust.functions.vectors import ROUNDING, nearest_gated
+from chunkclust.functions.vectors import nearest_gated
 from chunkclust.operators.kmeans import KMeansSpec, fit_kmeans
-from chunkclust.operators.merge import cs_into_ds, cs_into_ds_sequential, cs_merge, cs_to_ds_target, rs_into_ds
+from chunkclust.operators.model import Clusters, Summary, fold, merge_close
 from chunkclust.operators.sample import smallest_by_hash
-from chunkclust.operators.summary import summarize
+from chunkclust.operators.summary import SUMMARY, SUMMARY_TYPES, summarize
 from chunkclust.session import checkpoint_root, path_exists
 
 RUN_COLUMNS = ["run_id", "set_id", "dims", "k", "large_k", "max_iter", "init", "very_few", "alpha",
                "sample_ratio", "start_mode", "merge_cs", "label_retained", "seed"]
 
-_ARR = T.ArrayType(T.DoubleType())
-MODEL_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("round_id", T.IntegerType()),
-    T.StructField("stage", T.StringType()), T.StructField("set_kind", T.StringType()),
-    T.StructField("cluster_id", T.IntegerType()), T.StructField("n", T.LongType()),
-    T.StructField("sum", _ARR), T.StructField("sumsq", _ARR),
-])
-LOG_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("round_id", T.IntegerType()),
-    T.StructField("nof_cluster_discard", T.LongType()), T.StructField("nof_point_discard", T.LongType()),
-    T.StructField("nof_cluster_compression", T.LongType()), T.StructField("nof_point_compression", T.LongType()),
-    T.StructField("nof_point_retained", T.LongType()),
-])
-_GATE = T.ArrayType(T.StructType([T.StructField("cid", T.IntegerType()), T.StructField("c", _ARR),
-                                  T.StructField("s", _ARR)]))
-ROUTE_MODEL_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("thr", T.DoubleType()),
-    T.StructField("ds", _GATE), T.StructField("cs", _GATE),
-])
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("cluster_id", T.IntegerType()),
-    T.StructField("n", T.LongType()), T.StructField("sum", _ARR), T.StructField("sumsq", _ARR),
-])
+#: Clusters of a round.  Stages: as started, routed, merged, final (what the next round takes up) and
+#: ended (had it been the last).  A row of kind RS holds the number of retained points.
+MODEL_SCHEMA = f"run_id long, round_id int, stage string, set_kind string, cluster_id int, {SUMMARY_TYPES}"
+_GATE = "array<struct<cid:int,c:array<double>,s:array<double>>>"
+ROUTE_MODEL_SCHEMA = f"run_id long, thr double, ds {_GATE}, cs {_GATE}"
+_POINT = "run_id long, point_id long, coords array<double>"
 
 
 @dataclass
 class ChunkedOptions:
     """Variants of the algorithm.
 
-    complement: 'by_id' (every round-0 point counted once) or 'by_value'
-        (distinct coordinates not in the sample).
+    complement: 'by_id' (every point of the first round counted once) or
+        'by_value' (distinct coordinates not in the sample).
     sub_batches: route each chunk in this many hash-cut parts, each against
         the model as it stood at the part's start.
-    fold: last-round CS -> DS fold, 'frozen' (all measured before any joins)
-        or 'sequential' (each join moves the target first).
-    merge_retained: fold every retained point into its nearest DS at the end.
+    fold: last CS -> DS fold, 'frozen' (all measured before any joins) or
+        'sequential' (each join moves the target first).
+    recluster_always: re-cluster the retained points after every round, not
+        only when no mini-cluster is left.
+    equal_only: a cluster of equal points takes in only points equal to them.
     stop_after_round: stop after committing this round (used to resume).
     """
     complement: str = "by_id"
     sub_batches: int = 1
     fold: str = "frozen"
-    merge_retained: bool = False
+    recluster_always: bool = False
+    equal_only: bool = False
     stop_after_round: int | None = None
 
 
-def _sd(s, q, n):
-    v = q / n - (s / n) * (s / n)
-    return np.sqrt(np.where(v > q / n * ROUNDING, v, 0.0))
-
-
-def _flist(a) -> list:
-    return [float(x) for x in a]
-
-
 @dataclass
 class _Model:
-    ds: dict = field(default_factory=dict)     # run -> {cid: [n, sum, sumsq]}
-    cs: dict = field(default_factory=dict)
-    rs: dict = field(default_factory=dict)     # run -> retained count
+    ds: dict[int, Clusters] = field(default_factory=dict)     # by run
+    cs: dict[int, Clusters] = field(default_factory=dict)
+    rs: dict[int, int] = field(default_factory=dict)          # retained points
+
+
+def _ranked(clusters: Clusters) -> Clusters:
+    """The clusters under new ids, by size ascending, ties to the lower old id."""
+    return dict(enumerate(clusters[c] for c in sorted(clusters, key=lambda c: (clusters[c].n, c))))
 
 
 class ChunkedJob:
@@ -115,9 +100,11 @@ class ChunkedJob:
         self.spark = spark
         self.options = options or ChunkedOptions()
         self.runs = runs.set_index("run_id", drop=False)
-        last = rounds.groupby("set_id").round_id.max().to_dict()
-        self.n0 = rounds[rounds.round_id == 0].set_index("set_id").n_points.to_dict()
-        self.last_round = {int(r.run_id): int(last[r.set_id]) for r in runs.itertuples() if r.set_id in last}
+        rounds = rounds[rounds.n_points > 0].sort_values("round_id")
+        first, last = (rounds.drop_duplicates("set_id", keep=k).set_index("set_id") for k in ("first", "last"))
+        self.n0 = first.n_points.to_dict()
+        self.first_round = {int(r.run_id): int(first.round_id[r.set_id]) for r in runs.itertuples() if r.set_id in first.index}
+        self.last_round = {int(r.run_id): int(last.round_id[r.set_id]) for r in runs.itertuples() if r.set_id in last.index}
         self.points_in = points
         if job_dir is None:
             h = hashlib.sha1(repr((key, runs.to_csv(index=False), asdict(self.options) | {"stop_after_round": None}))
@@ -126,20 +113,22 @@ class ChunkedJob:
         self.dir = job_dir
         self.m = _Model()
         self.failed: dict = {}
+        self._tables: dict[int, set] = {}
 
     # -- storage -------------------------------------------------------------------------------
     def _rd(self, r: int) -> str:
         return f"{self.dir}/round={r}"
 
-    def _committed(self, r: int) -> bool:
-        return path_exists(self.spark, f"{self._rd(r)}/commit/_SUCCESS")
-
-    def _write(self, df: DataFrame, r: int, name: str, replace: bool = False):
+    def _write(self, df: DataFrame, r: int, name: str):
         """Adds to a table of round r; what a stopped attempt at the round left there is overwritten."""
-        more = name in self._tables.get(r, set()) and not replace
+        more = name in self._tables.get(r, set())
         df.write.mode("append" if more else "overwrite").parquet(f"{self._rd(r)}/{name}")
         self._tables.setdefault(r, set()).add(name)
 
+    def _rows(self, rows: list, schema: str) -> DataFrame:
+        """A small table in one partition."""
+        return self.spark.createDataFrame(rows, schema).coalesce(1)
+
     def _runs_df(self, ids) -> DataFrame:
         rows = [(int(i), int(self.runs.loc[i, "set_id"]), int(self.runs.loc[i, "seed"])) for i in ids]
         return F.broadcast(self.spark.createDataFrame(rows, "run_id long, set_id long, seed long"))
@@ -153,37 +142,24 @@ class ChunkedJob:
         return float(self.runs.loc[run, "alpha"]) * math.sqrt(float(self.runs.loc[run, "dims"]))
 
     def _route_model(self, ids) -> DataFrame:
-        rows = []
-        for run in ids:
-            def pack(d):
-                return [(int(c), _flist(s / n), _flist(_sd(s, q, n))) for c, (n, s, q) in sorted(d.items())]
-            rows.append((int(run), self._thr(run), pack(self.m.ds.get(run, {})), pack(self.m.cs.get(run, {}))))
+        def pack(clusters: Clusters) -> list:
+            return [(c, s.centroid.tolist(), s.sd.tolist()) for c, s in sorted(clusters.items())]
+
+        rows = [(int(run), self._thr(run), pack(self.m.ds.get(run, {})), pack(self.m.cs.get(run, {}))) for run in ids]
         return F.broadcast(self.spark.createDataFrame(rows, ROUTE_MODEL_SCHEMA))
 
-    def _model_rows(self, r: int, stage: str, ids) -> list:
-        out = []
-        for run in ids:
-            for kind, d in (("DS", self.m.ds.get(run, {})), ("CS", self.m.cs.get(run, {}))):
-                for c, (n, s, q) in sorted(d.items()):
-                    out.append((int(run), r, stage, kind, int(c), int(n), _flist(s), _flist(q)))
-        return out
-
-    def _summary_df(self, kind: str, ids) -> DataFrame:
-        d = self.m.ds if kind == "DS" else self.m.cs
-        rows = [(int(run), int(c), int(n), _flist(s), _flist(q))
-                for run in ids for c, (n, s, q) in sorted(d.get(run, {}).items())]
-        return self.spark.createDataFrame(rows, SUMMARY_SCHEMA)
-
-    @staticmethod
-    def _ranked(sizes: dict) -> dict:
-        """{old cluster id: new id} by size ascending, ties to the lower old id."""
-        return {c: i for i, (c, _) in enumerate(sorted(sizes.items(), key=lambda kv: (kv[1], kv[0])))}
+    def _model_rows(self, r: int, stage: str, ids, ds: dict | None = None) -> list:
+        """Rows of a stage; with ``ds``, of these discard clusters alone."""
+        kinds = (("DS", self.m.ds), ("CS", self.m.cs)) if ds is None else (("DS", ds),)
+        rows = [(int(run), r, stage, kind, int(c), *s.values())
+                for run in ids for kind, of in kinds for c, s in sorted(of.get(run, {}).items())]
+        return rows + [(int(run), r, stage, "RS", None, int(self.m.rs.get(run, 0)), *[None] * 5) for run in ids]
 
     # -- steps -----------------------------------------------------------------------------------
-    def _fit(self, pts: DataFrame, jobs: list) -> tuple:
+    def _fit(self, pts: DataFrame, jobs: list) -> tuple[DataFrame, dict[int, Clusters], dict]:
         """k-means for (gid, run, k) jobs on ``pts`` (gid, point_id, coords).
 
-        Returns (assigned DataFrame, {gid: {cid: n}}, {gid: {cid: (n, s, q)}}, k_eff).
+        Returns the assigned points, the clusters and the number of distinct vectors, counted up to 2k, per gid.
         """
         specs = []
         for gid, run, k in jobs:
@@ -191,68 +167,48 @@ class ChunkedJob:
             specs.append(KMeansSpec(gid, int(k), int(self.runs.loc[run, "max_iter"]),
                                     init if init in ("random", "farthest") else "random", 1,
                                     int(self.runs.loc[run, "seed"])))
+        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
         fit = fit_kmeans(self.spark, pts, specs)
         a = fit.assign(pts).persist(StorageLevel.MEMORY_AND_DISK)
-        summ = summarize(a, ["gid", "cluster_id"]).toPandas()
-        sizes: dict = {}
-        sums: dict = {}
-        for r in summ.itertuples():
-            sizes.setdefault(int(r.gid), {})[int(r.cluster_id)] = int(r.n)
-            sums.setdefault(int(r.gid), {})[int(r.cluster_id)] = (
-                int(r.n), np.asarray(r.sum, dtype=float), np.asarray(r.sumsq, dtype=float))
-        return a, sizes, sums, fit.k_eff
-
-    def _split_cs_rs(self, r: int, a: DataFrame, phase: int, sizes: dict, sums: dict, runs):
+        found: dict = {}
+        for r in summarize(a, ["gid", "cluster_id"]).toPandas().itertuples():
+            found.setdefault(int(r.gid), {})[int(r.cluster_id)] = Summary.of(r)
+        pts.unpersist()
+        return a, found, fit.distinct
+
+    def _split_cs_rs(self, r: int, a: DataFrame, phase: int, found: dict, runs):
         """Fine clusters of ``phase`` -> CS (n > 1, ids by size rank) and RS (single points)."""
         singles = []
         for run in runs:
-            sz = sizes.get(run * 10 + phase, {})
-            cs_sizes = {c: n for c, n in sz.items() if n > 1}
-            ids = self._ranked(cs_sizes)
-            self.m.cs[run] = {ids[c]: list(sums[run * 10 + phase][c]) for c in cs_sizes}
-            for c, n in sz.items():
-                if n == 1:
-                    singles.append((run * 10 + phase, c))
-            self.m.rs[run] = self.m.rs.get(run, 0) + sum(1 for n in sz.values() if n == 1)
+            fine = found.get(run * 10 + phase, {})
+            self.m.cs[run] = _ranked({c: s for c, s in fine.items() if s.n > 1})
+            alone = [c for c, s in fine.items() if s.n == 1]
+            singles += [(run * 10 + phase, c) for c in alone]
+            self.m.rs[run] = self.m.rs.get(run, 0) + len(alone)
         if singles:
             sdf = F.broadcast(self.spark.createDataFrame(singles, "gid long, cluster_id int"))
-            rs = (a.join(sdf, ["gid", "cluster_id"])
-                  .select((F.col("gid") / 10).cast("long").alias("run_id"), "point_id", "coords",
-                          F.lit(r).alias("round_id")))
-            self._write(rs, r, "rs_added")
-
-    def _ds_from(self, phase: int, sums: dict, runs):
-        for run in runs:
-            s = sums.get(run * 10 + phase, {})
-            ids = self._ranked({c: v[0] for c, v in s.items()})
-            self.m.ds[run] = {ids[c]: list(v) for c, v in s.items()}
+            self._write(a.join(sdf, ["gid", "cluster_id"])
+                        .select(F.floor(F.col("gid") / 10).alias("run_id"), "point_id", "coords", F.lit(r).alias("round_id")), r, "singles")
 
     def _route(self, r: int, pts: DataFrame, ids):
         """Routes ``pts`` (run_id, point_id, coords) against the frozen model, then updates it."""
-        model = self._route_model(ids)
-        j = pts.join(model, "run_id")
-        d = nearest_gated(F.col("coords"), F.col("ds"), F.col("thr"))
-        c = nearest_gated(F.col("coords"), F.col("cs"), F.col("thr"))
+        j = pts.join(self._route_model(ids), "run_id")
+        d, c = (nearest_gated(F.col("coords"), F.col(kind), F.col("thr"), self.options.equal_only) for kind in ("ds", "cs"))
         routed = (j.withColumn("_d", d).withColumn("_c", F.when(F.col("_d").isNull(), c))
                   .select("run_id", "point_id", "coords", F.lit(r).alias("round_id"),
                           F.when(F.col("_d").isNotNull(), "DS").when(F.col("_c").isNotNull(), "CS")
                           .otherwise("RS").alias("set_kind"),
                           F.coalesce(F.col("_d.cid"), F.col("_c.cid")).alias("cluster_id"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
-        self._write(routed.drop("coords"), r, "routes")
-        self._write(routed.where(F.col("set_kind") == "RS").select("run_id", "point_id", "coords", "round_id"),
-                    r, "rs_added")
-        add = summarize(routed, ["run_id", "set_kind", "cluster_id"]).toPandas()
-        routed.unpersist()
-        for x in add.itertuples():
+        self._write(routed.withColumn("coords", F.when(F.col("set_kind") == "RS", F.col("coords"))), r, "routes")
+        for x in summarize(routed, ["run_id", "set_kind", "cluster_id"]).toPandas().itertuples():
             run = int(x.run_id)
             if x.set_kind == "RS":
                 self.m.rs[run] = self.m.rs.get(run, 0) + int(x.n)
-                continue
-            d = self.m.ds[run] if x.set_kind == "DS" else self.m.cs[run]
-            cur = d[int(x.cluster_id)]
-            d[int(x.cluster_id)] = [cur[0] + int(x.n), cur[1] + np.asarray(x.sum, dtype=float),
-                                    cur[2] + np.asarray(x.sumsq, dtype=float)]
+            else:
+                clusters = self.m.ds[run] if x.set_kind == "DS" else self.m.cs[run]
+                clusters[int(x.cluster_id)] += Summary.of(x)
+        routed.unpersist()
 
     def _route_round(self, r: int, pts: DataFrame, ids):
         m = max(1, int(self.options.sub_batches))
@@ -263,91 +219,34 @@ class ChunkedJob:
         for j in range(m):
             self._route(r, pts.where(part == j), ids)
 
-    def _current_rs(self, r: int, ids) -> DataFrame:
-        added = [f"{self._rd(q)}/rs_added" for q in range(r + 1) if "rs_added" in self._tables.get(q, set())]
-        removed = [f"{self._rd(q)}/rs_removed" for q in range(r + 1) if "rs_removed" in self._tables.get(q, set())]
-        keep = self._runs_df(ids).select("run_id")
-        if not added:
-            return self.spark.createDataFrame([], "run_id long, point_id long, coords array<double>, round_id int")
-        rs = self.spark.read.parquet(*added).join(keep, "run_id")
-        if removed:
-            rs = rs.join(self.spark.read.parquet(*removed), ["run_id", "point_id"], "left_anti")
-        return rs
-
     def _recluster(self, r: int, ids):
-        todo = [run for run in ids if not self.m.cs.get(run) and self.m.rs.get(run, 0) >= 2]
+        """New mini-clusters from the retained points, under ids that follow those in use."""
+        todo = [run for run in ids if (self.options.recluster_always or not self.m.cs.get(run)) and self.m.rs.get(run, 0) >= 2]
         if not todo:
             return
-        rs = self._current_rs(r, todo)
-        pts = rs.select((F.col("run_id") * 10 + 5).alias("gid"), "point_id", "coords")
-        a, sizes, sums, k_eff = self._fit(pts, [(run * 10 + 5, run, int(self.runs.loc[run, "large_k"]))
-                                                 for run in todo])
-        maps = []
+        rs = self.result().retained().join(self._runs_df(todo).select("run_id"), "run_id")
+        a, found, distinct = self._fit(rs.select((F.col("run_id") * 10 + 5).alias("gid"), "point_id", "coords"),
+                                       [(run * 10 + 5, run, int(self.runs.loc[run, "large_k"])) for run in todo])
+        names = []
         for run in todo:
             gid = run * 10 + 5
-            if k_eff.get(gid, 0) < min(2, int(self.runs.loc[run, "large_k"])):
+            # Equal points alone stay retained.
+            if distinct.get(gid, 0) < 2:
                 continue
-            cs_sizes = {c: n for c, n in sizes.get(gid, {}).items() if n > 1}
-            ids_new = self._ranked(cs_sizes)
-            self.m.cs[run] = {ids_new[c]: list(sums[gid][c]) for c in cs_sizes}
-            self.m.rs[run] -= sum(cs_sizes.values())
-            for c in sizes.get(gid, {}):
-                maps.append((gid, int(c), ids_new.get(c)))
-        if maps:
-            mdf = F.broadcast(self.spark.createDataFrame(maps, "gid long, cluster_id int, new_id int"))
-            dec = (a.join(mdf, ["gid", "cluster_id"])
-                   .select((F.col("gid") / 10).cast("long").alias("run_id"), F.lit(r).alias("round_id"),
-                           "point_id", F.when(F.col("new_id").isNotNull(), "CS").otherwise("RS").alias("set_kind"),
-                           F.col("new_id").alias("cluster_id")))
-            self._write(dec, r, "recluster")
-            removed = (self.spark.read.parquet(f"{self._rd(r)}/recluster").where(F.col("set_kind") == "CS")
-                       .select("run_id", "point_id"))
-            self._write(removed, r, "rs_removed")
+            fine = found[gid]
+            first = max(self.m.cs[run], default=-1) + 1
+            order = sorted((c for c in fine if fine[c].n > 1), key=lambda c: (fine[c].n, c))
+            new = {c: first + i for i, c in enumerate(order)}
+            self.m.cs[run] |= {new[c]: fine[c] for c in order}
+            self.m.rs[run] -= sum(fine[c].n for c in order)
+            names += [(gid, int(c), new.get(c)) for c in fine]
+        if names:
+            mdf = F.broadcast(self.spark.createDataFrame(names, "gid long, cluster_id int, new_id int"))
+            self._write(a.join(mdf, ["gid", "cluster_id"]).select(
+                F.floor(F.col("gid") / 10).alias("run_id"), F.lit(r).alias("round_id"), "point_id",
+                F.when(F.col("new_id").isNotNull(), "CS").otherwise("RS").alias("set_kind"), F.col("new_id").alias("cluster_id")), r, "recluster")
         a.unpersist()
 
-    def _merge(self, ids):
-        todo = [run for run in ids if bool(self.runs.loc[run, "merge_cs"]) and len(self.m.cs.get(run, {})) >= 2]
-        if not todo:
-            return
-        thr = self.spark.createDataFrame([(int(run), self._thr(run)) for run in todo], "run_id long, thr double")
-        merged = cs_merge(self._summary_df("CS", todo), thr).toPandas()
-        for run, grp in merged.groupby("run_id"):
-            grp = grp.sort_values("merge_order")
-            self.m.cs[int(run)] = {i: [int(x.n), np.asarray(x.sum, dtype=float), np.asarray(x.sumsq, dtype=float)]
-                                   for i, x in enumerate(grp.itertuples())}
-
-    def _promote(self, ids):
-        """Runs whose sample left no discard set take their largest mini-clusters, at most k, as one."""
-        for run in ids:
-            cs = self.m.cs.get(run)
-            if cs and not self.m.ds.get(run):
-                largest = sorted(cs, key=lambda c: (-cs[c][0], c))[:int(self.runs.loc[run, "k"])]
-                self.m.ds[run] = {i: cs.pop(c) for i, c in enumerate(largest)}
-
-    def _fold(self, r: int, ids):
-        self._promote(ids)
-        todo = [run for run in ids if self.m.cs.get(run) and self.m.ds.get(run)]
-        if todo:
-            ds, cs = self._summary_df("DS", todo), self._summary_df("CS", todo)
-            self._write(cs_to_ds_target(ds, cs).withColumn("round_id", F.lit(r)), r, "fold_targets")
-            fn = cs_into_ds_sequential if self.options.fold == "sequential" else cs_into_ds
-            for x in fn(ds, cs).toPandas().itertuples():
-                self.m.ds[int(x.run_id)][int(x.cluster_id)] = [
-                    int(x.n), np.asarray(x.sum, dtype=float), np.asarray(x.sumsq, dtype=float)]
-        for run in ids:
-            self.m.cs[run] = {}
-        if self.options.merge_retained:
-            todo = [run for run in ids if self.m.rs.get(run, 0) > 0 and self.m.ds.get(run)]
-            if todo:
-                rs = self._current_rs(r, todo).persist(StorageLevel.MEMORY_AND_DISK)
-                for x in rs_into_ds(self._summary_df("DS", todo), rs).toPandas().itertuples():
-                    self.m.ds[int(x.run_id)][int(x.cluster_id)] = [
-                        int(x.n), np.asarray(x.sum, dtype=float), np.asarray(x.sumsq, dtype=float)]
-                self._write(rs.select("run_id", "point_id"), r, "rs_removed")
-                rs.unpersist()
-                for run in todo:
-                    self.m.rs[run] = 0
-
     # -- first round of a run -----------------------------------------------------------------------------------
     def _init(self, r: int, ids):
         """Starts the model of ``ids`` from their points of round r."""
@@ -359,117 +258,84 @@ class ChunkedJob:
         h = F.xxhash64(F.col("seed"), F.col("run_id"), F.lit("sample"), F.col("point_id"))
         sample = smallest_by_hash(self.spark, p0.withColumn("h", h), "run_id", sizes)
         self._write(sample.select("run_id", "point_id", "coords"), r, "sample")
-        sample = self.spark.read.parquet(f"{self._rd(r)}/sample")
+        sample = self.spark.read.schema(_POINT).parquet(f"{self._rd(r)}/sample")
         if self.options.complement == "by_value":
             comp = (p0.groupBy("run_id", "coords").agg(F.min("point_id").alias("point_id"))
                     .join(sample.select("run_id", "coords").distinct(), ["run_id", "coords"], "left_anti"))
         else:
             comp = p0.join(sample.select("run_id", "point_id"), ["run_id", "point_id"], "left_anti")
         self._write(comp.select("run_id", "point_id", "coords"), r, "complement")
-        comp = self.spark.read.parquet(f"{self._rd(r)}/complement")
+        comp = self.spark.read.schema(_POINT).parquet(f"{self._rd(r)}/complement")
+
+        def of(points: DataFrame, runs: list, phase: int) -> DataFrame:
+            return points.where(F.col("run_id").isin([int(x) for x in runs])).select((F.col("run_id") * 10 + phase).alias("gid"), "point_id", "coords")
+
+        def jobs(runs: list, phase: int, k: str) -> list:
+            return [(run * 10 + phase, run, int(self.runs.loc[run, k])) for run in runs]
 
         cmode = [run for run in ids if self.runs.loc[run, "start_mode"] == "complement"]
         omode = [run for run in ids if self.runs.loc[run, "start_mode"] == "outliers"]
-        keep_c = self._runs_df(cmode).select("run_id") if cmode else None
-        keep_o = self._runs_df(omode).select("run_id") if omode else None
-        frames, jobs = [], []
-        if cmode:
-            frames.append(sample.join(keep_c, "run_id").select((F.col("run_id") * 10).alias("gid"), "point_id", "coords"))
-            frames.append(comp.join(keep_c, "run_id").select((F.col("run_id") * 10 + 1).alias("gid"), "point_id", "coords"))
-            jobs += [(run * 10, run, int(self.runs.loc[run, "k"])) for run in cmode]
-            jobs += [(run * 10 + 1, run, int(self.runs.loc[run, "large_k"])) for run in cmode]
-        if omode:
-            frames.append(sample.join(keep_o, "run_id").select((F.col("run_id") * 10 + 2).alias("gid"), "point_id", "coords"))
-            jobs += [(run * 10 + 2, run, int(self.runs.loc[run, "large_k"])) for run in omode]
-        pts = frames[0]
-        for f in frames[1:]:
-            pts = pts.unionByName(f)
-        a, sz, sums, _ = self._fit(pts, jobs)
-        self._ds_from(0, sums, cmode)
-        self._split_cs_rs(r, a, 1, sz, sums, cmode)
+        pts = of(sample, cmode, 0).unionByName(of(comp, cmode, 1)).unionByName(of(sample, omode, 2))
+        a, found, _ = self._fit(pts, jobs(cmode, 0, "k") + jobs(cmode, 1, "large_k") + jobs(omode, 2, "large_k"))
         for run in cmode:
-            self.m.rs.setdefault(run, 0)
-        if omode:
-            flags, ok = [], []
-            for run in omode:
-                vf = int(self.runs.loc[run, "very_few"])
-                s = sz.get(run * 10 + 2, {})
-                if not any(n > vf for n in s.values()):
-                    self.failed[run] = f"no cluster has more than very_few={vf} points"
-                    continue
-                ok.append(run)
-                flags += [(run * 10 + 2, int(c), n <= vf) for c, n in s.items()]
-            if flags:
-                fdf = F.broadcast(self.spark.createDataFrame(flags, "gid long, cluster_id int, outlier boolean"))
-                t = a.join(fdf, ["gid", "cluster_id"])
-                pts2 = t.select((F.col("gid") + F.when(F.col("outlier"), 2).otherwise(1)).alias("gid"),
-                                "point_id", "coords")
-                jobs2 = [(run * 10 + 3, run, int(self.runs.loc[run, "k"])) for run in ok]
-                jobs2 += [(run * 10 + 4, run, int(self.runs.loc[run, "large_k"])) for run in ok]
-                a2, sz2, sums2, _ = self._fit(pts2, jobs2)
-                self._ds_from(3, sums2, ok)
-                self._split_cs_rs(r, a2, 4, sz2, sums2, ok)
-                for run in ok:
-                    self.m.rs.setdefault(run, 0)
-                a2.unpersist()
-                keep_ok = self._runs_df(ok).select("run_id")
-                self._route_round(r, comp.join(keep_ok, "run_id"), ok)
+            self.m.ds[run] = _ranked(found.get(run * 10, {}))
+        self._split_cs_rs(r, a, 1, found, cmode)
+        flags = []
+        for run in omode:
+            very_few, fine = int(self.runs.loc[run, "very_few"]), found.get(run * 10 + 2, {})
+            if all(s.n <= very_few for s in fine.values()):
+                self.failed[run] = f"no cluster has more than very_few={very_few} points"
+            flags += [(run * 10 + 2, int(c), s.n <= very_few) for c, s in fine.items() if run not in self.failed]
+        ok = [run for run in omode if run not in self.failed]
+        if ok:
+            fdf = F.broadcast(self.spark.createDataFrame(flags, "gid long, cluster_id int, outlier boolean"))
+            pts = a.join(fdf, ["gid", "cluster_id"]).select((F.col("gid") + F.when(F.col("outlier"), 2).otherwise(1)).alias("gid"), "point_id", "coords")
+            b, found, _ = self._fit(pts, jobs(ok, 3, "k") + jobs(ok, 4, "large_k"))
+            for run in ok:
+                self.m.ds[run] = _ranked(found.get(run * 10 + 3, {}))
+            self._split_cs_rs(r, b, 4, found, ok)
+            b.unpersist()
+            self._route_round(r, comp.where(F.col("run_id").isin([int(x) for x in ok])), ok)
         a.unpersist()
-        self._write(self.spark.createDataFrame(self._model_rows(r, "init", self._alive(ids)), MODEL_SCHEMA),
-                    r, "model_init")
-        if self.failed:
-            self._write(self.spark.createDataFrame([(int(k), v) for k, v in self.failed.items()],
-                                                   "run_id long, reason string"), r, "failed")
+        if len(ok) < len(omode):
+            self._write(self._rows([(int(run), self.failed[run]) for run in omode if run in self.failed], "run_id long, reason string"), r, "failed")
 
     def _alive(self, ids):
         return [run for run in ids if run not in self.failed]
 
     # -- driver ------------------------------------------------------------------------------------------
-    def _committed_rounds(self) -> list[int]:
-        """Committed rounds 0..r with no gap, from one listing of the commit markers."""
+    def committed_rounds(self) -> int:
+        """Number of rounds 0, 1, ... that are complete, from one listing; the tables of each are noted."""
         jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.dir}/round=*/commit/_SUCCESS")
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.dir}/round=*/*/_SUCCESS")
         fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = set()
+        found: dict = {}
         for st in fs.globStatus(pattern) or []:
-            name = st.getPath().getParent().getParent().getName()
-            found.add(int(name.split("=", 1)[1]))
-        out = []
-        while len(out) in found:
-            out.append(len(out))
-        return out
+            table = st.getPath().getParent()
+            found.setdefault(int(table.getParent().getName().split("=", 1)[1]), set()).add(table.getName())
+        n = next(r for r in range(len(found) + 1) if "model" not in found.get(r, ()))
+        self._tables = {r: found[r] for r in range(n)}
+        return n
 
     def resume(self) -> int:
         """Loads the state of the last committed round; returns the next round to run."""
-        self._tables: dict = {}
-        done = self._committed_rounds()
-        if done:
-            commits = self.spark.read.parquet(*[f"{self._rd(r)}/commit" for r in done]).collect()
-            for c in commits:
-                self._tables[int(c["round_id"])] = set(c["tables"])
-        last = done[-1] if done else -1
-        if last < 0:
+        n = self.committed_rounds()
+        if not n:
             return 0
-        logs = self.spark.read.parquet(*[f"{self._rd(q)}/log" for q in range(last + 1)]).toPandas()
+        res = self.result()
+        model = res.model().where(F.col("stage") == "final").toPandas()
         # A run without points in the last rounds has its model in an earlier one.
-        latest = logs.groupby("run_id").round_id.max().to_dict()
-        model = (self.spark.read.parquet(*[f"{self._rd(q)}/model" for q in sorted(set(latest.values()))])
-                 .where(F.col("stage") == "final").toPandas()) if latest else pd.DataFrame()
+        model = model[model.round_id == model.groupby("run_id").round_id.transform("max")]
         for x in model.itertuples():
-            if latest.get(x.run_id) != x.round_id:
-                continue
-            d = self.m.ds if x.set_kind == "DS" else self.m.cs
-            d.setdefault(int(x.run_id), {})[int(x.cluster_id)] = [
-                int(x.n), np.asarray(x.sum, dtype=float), np.asarray(x.sumsq, dtype=float)]
-        for run, grp in logs.groupby("run_id"):
-            self.m.rs[int(run)] = int(grp.sort_values("round_id").nof_point_retained.iloc[-1])
-            self.m.ds.setdefault(int(run), {})
-            self.m.cs.setdefault(int(run), {})
-        failed = [f"{self._rd(q)}/failed" for q in done if "failed" in self._tables.get(q, set())]
-        if failed:
-            for x in self.spark.read.parquet(*failed).collect():
-                self.failed[int(x["run_id"])] = x["reason"]
-        return last + 1
+            run = int(x.run_id)
+            if x.set_kind == "RS":
+                self.m.rs[run] = int(x.n)
+                self.m.ds.setdefault(run, {})
+                self.m.cs.setdefault(run, {})
+            else:
+                (self.m.ds if x.set_kind == "DS" else self.m.cs).setdefault(run, {})[int(x.cluster_id)] = Summary.of(x)
+        self.failed = {int(x["run_id"]): x["reason"] for x in res.union("failed", "run_id long, reason string").collect()}
+        return n
 
     def _ensure_points(self):
         if not path_exists(self.spark, f"{self.dir}/points/_SUCCESS"):
@@ -478,49 +344,38 @@ class ChunkedJob:
             (self.points_in.join(sets, "set_id").select("set_id", "point_id", "coords", "round_id")
              .write.mode("overwrite").partitionBy("round_id").parquet(f"{self.dir}/points"))
 
-    def _commit(self, r: int, ids, rows: list):
-        self._write(self.spark.createDataFrame(rows, MODEL_SCHEMA), r, "model", replace=True)
-        log = [(int(run), r, len(self.m.ds.get(run, {})), sum(v[0] for v in self.m.ds.get(run, {}).values()),
-                len(self.m.cs.get(run, {})), sum(v[0] for v in self.m.cs.get(run, {}).values()),
-                int(self.m.rs.get(run, 0))) for run in ids]
-        self._write(self.spark.createDataFrame(log, LOG_SCHEMA), r, "log", replace=True)
-        tables = sorted(self._tables.get(r, set()))
-        self.spark.createDataFrame([(r, tables)], "round_id int, tables array<string>").write.mode(
-            "overwrite").parquet(f"{self._rd(r)}/commit")
-
     def process_round(self, r: int, ids) -> None:
         """Round r for runs ``ids`` (points under ``<job>/points/round_id=r``), then commit.
 
         Runs without a model start with this round's points; the others route them.
         """
+        self._tables.pop(r, None)
         ids = self._alive(ids)
         new = [run for run in ids if run not in self.m.ds]
         known = [run for run in ids if run in self.m.ds]
+        rows = []
         if new:
             self._init(r, new)
             ids = self._alive(ids)
+            rows += self._model_rows(r, "init", [run for run in new if run in ids])
         if known:
             self._route_round(r, self._round_points(r, known), known)
         self._recluster(r, ids)
-        rows = self._model_rows(r, "routed", ids)
-        self._merge(ids)
-        rows += self._model_rows(r, "merged", ids)
-        self._fold(r, [run for run in ids if self.last_round.get(run) == r])
-        rows += self._model_rows(r, "final", ids)
-        self._commit(r, ids, rows)
-
-    def finish(self, r: int, ids) -> None:
-        """Explicit end of input after committed round r: fold every CS into DS, recommit r."""
-        ids = [run for run in self._alive(ids) if run in self.m.ds]
-        model = self.spark.read.parquet(f"{self._rd(r)}/model").where(F.col("stage") != "final").toPandas()
-        rows = [tuple(x) for x in model[["run_id", "round_id", "stage", "set_kind", "cluster_id", "n", "sum",
-                                         "sumsq"]].itertuples(index=False)]
-        rows = [(int(a), int(b), c, d, int(e), int(f), _flist(g), _flist(h)) for a, b, c, d, e, f, g, h in rows]
-        self._fold(r, ids)
-        rows += self._model_rows(r, "final", ids)
+        rows += self._model_rows(r, "routed", ids)
         for run in ids:
-            self.last_round[run] = r
-        self._commit(r, ids, rows)
+            if bool(self.runs.loc[run, "merge_cs"]) and len(self.m.cs[run]) > 1:
+                self.m.cs[run] = merge_close(self.m.cs[run], self._thr(run), self.options.equal_only)
+        rows += self._model_rows(r, "merged", ids) + self._model_rows(r, "final", ids)
+        ended = {run: fold(self.m.ds[run], self.m.cs[run], int(self.runs.loc[run, "k"]), self.options.fold == "sequential") for run in ids}
+        rows += self._model_rows(r, "ended", ids, ended)
+        self._write(self._rows(rows, MODEL_SCHEMA), r, "model")
+
+    def finish(self) -> "ChunkedResult":
+        """End of input after the last committed round, which holds the folded model already."""
+        last = len(self._tables) - 1
+        latest = self.result().model().where("stage = 'ended'").groupBy("run_id").agg(F.max("round_id").alias("r")).collect() if last >= 0 else []
+        self.last_round = {int(x["run_id"]): int(x["r"]) for x in latest}
+        return self.result()
 
     def result(self) -> "ChunkedResult":
         return ChunkedResult(self.spark, self.dir, self._tables, self.last_round, self.failed, self.runs)
@@ -531,7 +386,7 @@ class ChunkedJob:
         self._ensure_points()
         top = max(self.last_round.values(), default=-1)
         for r in range(start, top + 1):
-            self.process_round(r, [run for run, last in self.last_round.items() if last >= r])
+            self.process_round(r, [run for run, last in self.last_round.items() if self.first_round[run] <= r <= last])
             if self.options.stop_after_round is not None and r >= self.options.stop_after_round:
                 break
         return self.result()
@@ -544,50 +399,61 @@ class ChunkedResult:
         self.spark, self.dir, self.tables = spark, job_dir, tables
         self.last_round, self.failed, self.runs = last_round, failed, runs
 
-    def _union(self, name: str, schema) -> DataFrame:
+    def union(self, name: str, schema: str) -> DataFrame:
+        """A table of all rounds; empty where no round has it."""
         paths = [f"{self.dir}/round={r}/{name}" for r in sorted(self.tables) if name in self.tables[r]]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def _last(self) -> DataFrame:
         rows = [(int(k), int(v)) for k, v in self.last_round.items() if k not in self.failed]
-        return F.broadcast(self.spark.createDataFrame(rows, "run_id long, round_id int"))
+        return F.broadcast(self.spark.createDataFrame(rows, "run_id long, last_round int"))
 
     def model(self) -> DataFrame:
-        return self._union("model", MODEL_SCHEMA)
+        return self.union("model", MODEL_SCHEMA)
 
-    def stage(self, stage: str, kind: str, at_last_round: bool = True) -> DataFrame:
+    def stage(self, stage: str, kind: str) -> DataFrame:
+        """Clusters of one stage and kind in each run's last round."""
         m = self.model().where((F.col("stage") == stage) & (F.col("set_kind") == kind))
-        if at_last_round:
-            m = m.join(self._last(), ["run_id", "round_id"])
-        return m
+        return m.join(self._last(), "run_id").where("round_id = last_round").select("run_id", "cluster_id", *SUMMARY)
 
     def final_ds(self) -> DataFrame:
-        return self.stage("final", "DS").select("run_id", "cluster_id", "n", "sum", "sumsq")
+        return self.stage("ended", "DS")
+
+    def snapshots(self) -> DataFrame:
+        """The discard clusters with which each run would have ended after each round, and the points then retained."""
+        ended = self.model().where("stage = 'ended'")
+        retained = ended.where("set_kind = 'RS'").select("run_id", "round_id", F.col("n").alias("n_retained"))
+        return ended.where("set_kind = 'DS'").drop("stage", "set_kind").join(F.broadcast(retained), ["run_id", "round_id"])
 
     def log(self) -> DataFrame:
-        return self._union("log", "run_id long, round_id int, nof_cluster_discard long, nof_point_discard long, "
-                                  "nof_cluster_compression long, nof_point_compression long, nof_point_retained long")
+        """Clusters and points of each kind after every round; the last round has its mini-clusters folded."""
+        m = self.model().join(self._last(), "run_id", "left")
+        m = m.where(F.col("stage") == F.when(F.col("round_id") == F.col("last_round"), "ended").otherwise("final"))
 
-    def rs_added(self) -> DataFrame:
-        return self._union("rs_added", "run_id long, point_id long, coords array<double>, round_id int")
+        def of(kind: str, points: bool):
+            n = F.when(F.col("set_kind") == kind, F.col("n") if points else F.lit(1))
+            return F.coalesce(F.sum(n), F.lit(0)).cast("long")
+
+        return m.groupBy("run_id", "round_id").agg(
+            of("DS", False).alias("nof_cluster_discard"), of("DS", True).alias("nof_point_discard"),
+            of("CS", False).alias("nof_cluster_compression"), of("CS", True).alias("nof_point_compression"),
+            of("RS", True).alias("nof_point_retained"))
 
-    def rs_removed(self) -> DataFrame:
-        return self._union("rs_removed", "run_id long, point_id long")
+    def rs_added(self) -> DataFrame:
+        """Every point that was retained: single points of fine clusters, and points that no cluster took in."""
+        singles = self.union("singles", f"{_POINT}, round_id int")
+        routed = self.union("routes", f"{_POINT}, round_id int, set_kind string, cluster_id int").where("set_kind = 'RS'")
+        return singles.unionByName(routed.select(*singles.columns))
 
     def retained(self) -> DataFrame:
-        """Final retained points: (run_id, point_id, coords, round_id)."""
-        return self.rs_added().join(self.rs_removed(), ["run_id", "point_id"], "left_anti")
+        """Points still retained: (run_id, point_id, coords, round_id)."""
+        return self.rs_added().join(self.reclusters().where("set_kind = 'CS'"), ["run_id", "point_id"], "left_anti")
 
     def routes(self) -> DataFrame:
-        return self._union("routes", "run_id long, point_id long, round_id int, set_kind string, cluster_id int")
+        return self.union("routes", "run_id long, point_id long, round_id int, set_kind string, cluster_id int")
 
     def reclusters(self) -> DataFrame:
-        return self._union("recluster", "run_id long, round_id int, point_id long, set_kind string, cluster_id int")
-
-    def init_model(self) -> DataFrame:
-        return self._union("model_init", MODEL_SCHEMA)
+        return self.union("recluster", "run_id long, round_id int, point_id long, set_kind string, cluster_id int")
 
     def runs_df(self) -> DataFrame:
         cols = ["run_id", "set_id", "dims", "alpha", "label_retained", "merge_cs", "start_mode"]

@@ -46,7 +46,7 @@ def fitted_chunked(spark: SparkSession, folder: str) -> ChunkedResult:
 
 def chunked_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Final discard clusters of every valid chunked run: n, sum, sumsq per cluster."""
-    return fitted_chunked(spark, folder).final_ds()
+    return fitted_chunked(spark, folder).final_ds().select("run_id", "cluster_id", "n", "sum", "sumsq")
 
 
 def chunked_round_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,9 +65,10 @@ def write_round_log_csv(res: ChunkedResult, out: str) -> None:
 def _init_rows(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     res = fitted_chunked(spark, folder)
     runs = res.runs_df().where(F.col("start_mode") == mode).select("run_id")
-    summ = res.init_model().join(runs, "run_id").select(
+    started = res.model().where("stage = 'init' and set_kind <> 'RS'").join(runs, "run_id")
+    summ = started.select(
         "run_id", "set_kind", "cluster_id", F.lit(None).cast("long").alias("point_id"), "n", "sum", "sumsq")
-    rs = res.rs_added().where(F.col("round_id") == 0).join(runs, "run_id").select(
+    rs = res.rs_added().join(started.select("run_id", "round_id").distinct(), ["run_id", "round_id"]).select(
         "run_id", F.lit("RS").alias("set_kind"), F.lit(None).cast("int").alias("cluster_id"), "point_id",
         F.lit(1).cast("long").alias("n"), F.col("coords").alias("sum"), squares("coords").alias("sumsq"))
     return summ.unionByName(rs)
@@ -98,12 +99,15 @@ def rs_recluster(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("x.set_kind").alias("set_kind"), F.col("x.cluster_id").alias("cluster_id"))
 
 
+_FOLDED = ["run_id", "cluster_id", "n", "sum", "sumsq"]
+
+
 def _thresholds(res: ChunkedResult) -> DataFrame:
     return res.runs_df().select("run_id", (F.col("alpha") * F.sqrt(F.col("dims").cast("double"))).alias("thr"))
 
 
 def _summaries(res: ChunkedResult, stage: str, kind: str) -> DataFrame:
-    return res.stage(stage, kind).select("run_id", "cluster_id", "n", "sum", "sumsq")
+    return res.stage(stage, kind)
 
 
 def cs_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,19 +133,19 @@ def cs_to_ds_target(spark: SparkSession, folder: str) -> DataFrame:
 def cs_into_ds(spark: SparkSession, folder: str) -> DataFrame:
     """Last-round fold of every mini-cluster into its nearest DS, measured before any joins."""
     res = fitted_chunked(spark, folder)
-    return _cs_into_ds(_summaries(res, "merged", "DS"), _summaries(res, "merged", "CS"))
+    return _cs_into_ds(_summaries(res, "merged", "DS"), _summaries(res, "merged", "CS")).select(*_FOLDED, "n_cs")
 
 
 def cs_into_ds_sequential(spark: SparkSession, folder: str) -> DataFrame:
     """Last-round fold in mini-cluster id order, each join moving its target first."""
     res = fitted_chunked(spark, folder)
-    return _cs_seq(_summaries(res, "merged", "DS"), _summaries(res, "merged", "CS"))
+    return _cs_seq(_summaries(res, "merged", "DS"), _summaries(res, "merged", "CS")).select(*_FOLDED, "n_cs")
 
 
 def rs_into_ds(spark: SparkSession, folder: str) -> DataFrame:
     """Optional end step: every retained point folded into its nearest final DS."""
     res = fitted_chunked(spark, folder)
-    return _rs_into_ds(res.final_ds(), res.retained().select("run_id", "point_id", "coords"))
+    return _rs_into_ds(res.final_ds(), res.retained().select("run_id", "point_id", "coords")).select(*_FOLDED, "n_rs")
 
 
 def _run_points(spark: SparkSession, folder: str, res: ChunkedResult) -> DataFrame:
@@ -291,9 +295,9 @@ def chunked_kmeans_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def chunked_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per final DS cluster: size, centroid, population sd per dimension and radius."""
     ds = fitted_chunked(spark, folder).final_ds()
-    sd = std_dev("sum", "sumsq", "n")
+    sd = std_dev("m2", "n")
     return ds.select("run_id", "cluster_id", "n", centroid("sum", "n").alias("centroid"), sd.alias("sd"),
-                     F.sqrt(F.aggregate(variance("sum", "sumsq", "n"), F.lit(0.0), lambda a, v: a + v)).alias("radius"))
+                     F.sqrt(F.aggregate(variance("m2", "n"), F.lit(0.0), lambda a, v: a + v)).alias("radius"))
 
 
 def retained_by_round(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +320,7 @@ def label_new_chunk(spark: SparkSession, folder: str) -> DataFrame:
     ds = res.final_ds()
     lab = label_points(pts, ds, None)
     st = ds.select("run_id", F.col("cluster_id").alias("label"), centroid("sum", "n").alias("c"),
-                   std_dev("sum", "sumsq", "n").alias("s"))
+                   std_dev("m2", "n").alias("s"))
     j = lab.join(bounded_broadcast(st), ["run_id", "label"])
     md = mahalanobis("coords", "c", "s")
     thr = F.col("alpha") * F.sqrt(F.col("dims").cast("double"))
@@ -419,14 +423,37 @@ def chunked_resume(spark: SparkSession, folder: str, stop_after: int = 5) -> Dat
     """Stops the fit after round ``stop_after``, then resumes it in the same folder to the end."""
     d = work_folder(spark, "chunked-resume")
     run_chunked(spark, folder, ChunkedOptions(stop_after_round=stop_after), job_dir=d)
-    return run_chunked(spark, folder, ChunkedOptions(), job_dir=d).final_ds()
+    return run_chunked(spark, folder, ChunkedOptions(), job_dir=d).final_ds().select("run_id", "cluster_id", "n", "sum", "sumsq")
 
 
 def chunked_sub_batches(spark: SparkSession, folder: str, sub_batches: int = 4) -> DataFrame:
     """Fit where each chunk is routed in hash-cut sub-batches, each against the model at its start."""
     res = cached(spark, folder, f"chunked-sub{sub_batches}",
                  lambda: run_chunked(spark, folder, ChunkedOptions(sub_batches=sub_batches)))
-    return res.final_ds()
+    return res.final_ds().select("run_id", "cluster_id", "n", "sum", "sumsq")
+
+
+def chunked_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The model that each chunked run would have ended with after every round, for releases while the run goes on."""
+    return fitted_chunked(spark, folder).snapshots().select("run_id", "round_id", "cluster_id", "n", "sum", "sumsq", "n_retained")
+
+
+def chunked_recluster_every_round(spark: SparkSession, folder: str) -> DataFrame:
+    """Round log of runs that re-cluster their retained points after every round, so outliers do not pile up."""
+    res = cached(spark, folder, "chunked-recluster", lambda: run_chunked(spark, folder, ChunkedOptions(recluster_always=True)))
+    return res.log()
+
+
+def chunked_equal_points_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Routing of runs in which a cluster of equal points takes in only points equal to them.
+
+    ``no_spread`` tells whether the cluster that a point joined was one of those when the round began.
+    """
+    res = cached(spark, folder, "chunked-equal", lambda: run_chunked(spark, folder, ChunkedOptions(equal_only=True)))
+    clusters = res.model().where("stage = 'final' and set_kind <> 'RS'").select(
+        "run_id", (F.col("round_id") + 1).alias("round_id"), "set_kind", "cluster_id", (F.col("lo") == F.col("hi")).alias("no_spread"))
+    return res.routes().where("round_id > 0").join(bounded_broadcast(clusters), ["run_id", "round_id", "set_kind", "cluster_id"], "left").select(
+        "run_id", "round_id", "point_id", "set_kind", "cluster_id", "no_spread")
 
 
 def exact_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from chunkclust.functions.vectors import all_finite
 from chunkclust.operators.assign import assign_nearest as _assign
-from chunkclust.operators.kmeans import KMeansFit, KMeansSpec, _Batch, fit_kmeans
+from chunkclust.operators.blocks import PointBlocks
+from chunkclust.operators.kmeans import KMeansFit, KMeansSpec, fit_kmeans, random_vectors, seed
 from chunkclust.plans.common import cached, given_starts, valid_runs
 from chunkclust.plans.given_start import given_start
 from chunkclust.sources.accepted import accepted_points
@@ -25,22 +26,25 @@ _CENT = T.StructType([T.StructField("gid", T.LongType()), T.StructField("cluster
                       T.StructField("coords", T.ArrayType(T.DoubleType()))])
 
 
-def _specs(runs: pd.DataFrame, init: str | None = None, n_init: int | None = None) -> list[KMeansSpec]:
-    return [KMeansSpec(int(r.run_id), int(r.k), int(r.max_iter), init or r.init,
-                       int(n_init or r.n_init), int(r.seed)) for r in runs.itertuples()]
+_SETTINGS = ["run_id", "set_id", "k", "max_iter", "init", "n_init", "seed"]
 
 
-def _run_points(spark: SparkSession, folder: str, runs: DataFrame) -> DataFrame:
-    acc = accepted_points(spark, folder)
-    return acc.join(runs.select(F.col("run_id").alias("gid"), "set_id"), "set_id")
+def _specs(runs: pd.DataFrame, n_init: int | None = None) -> list[KMeansSpec]:
+    """One fit per run, on the points of the run's set."""
+    return [KMeansSpec(int(r.run_id), int(r.k), int(r.max_iter), r.init, int(n_init or r.n_init), int(r.seed), int(r.set_id))
+            for r in runs.itertuples()]
+
+
+def _set_points(spark: SparkSession, folder: str, runs: DataFrame) -> DataFrame:
+    """Accepted points of the sets that ``runs`` use, each once."""
+    return accepted_points(spark, folder).join(runs.select("set_id").distinct(), "set_id").withColumnRenamed("set_id", "gid")
 
 
 def _fit_runs(spark: SparkSession, folder: str) -> KMeansFit:
     runs = valid_runs(spark, folder, "kmeans")
-    pdf = runs.select("run_id", "k", "max_iter", "init", "n_init", "seed").toPandas()
+    pdf = runs.select(*_SETTINGS).toPandas()
     given = given_starts(spark, folder, [int(r) for r in pdf[pdf.init == "given"].run_id])
-    fit = fit_kmeans(spark, _run_points(spark, folder, runs), _specs(pdf), given)
-    return fit
+    return fit_kmeans(spark, _set_points(spark, folder, runs), _specs(pdf), given)
 
 
 def fitted_runs(spark: SparkSession, folder: str) -> KMeansFit:
@@ -64,7 +68,7 @@ def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest fitted centroid and distance of every accepted point of each kmeans run."""
     fit = fitted_runs(spark, folder)
     runs = valid_runs(spark, folder, "kmeans")
-    a = fit.assign(_run_points(spark, folder, runs))
+    a = fit.assign(_set_points(spark, folder, runs))
     return a.select(F.col("gid").alias("run_id"), "point_id", "cluster_id", "dist")
 
 
@@ -77,31 +81,27 @@ def kmeans_best_of_n(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, sch)
 
 
-def _seeds(spark: SparkSession, folder: str, init: str) -> pd.DataFrame:
+def _seeds(spark: SparkSession, folder: str, init: str) -> DataFrame:
+    """(run_id, cluster_id, point_id, coords) of the first restart's seeds, for runs with this seeding."""
     runs = valid_runs(spark, folder).where(F.col("init") == init)
-    pdf = runs.select("run_id", "k", "max_iter", "init", "n_init", "seed").toPandas()
-    b = _Batch(spark, _run_points(spark, folder, runs), _specs(pdf, n_init=1))
+    specs = _specs(runs.withColumn("n_init", F.lit(1)).select(*_SETTINGS).toPandas())
+    blocks = PointBlocks(_set_points(spark, folder, runs))
     try:
-        pairs = [(int(r), 0) for r in pdf.run_id]
-        return b.seed_random(pairs) if init == "random" else b.seed_farthest(pairs)
+        found = seed(blocks, specs, random_vectors(blocks, specs))
     finally:
-        b.release()
+        blocks.release()
+    rows = [(gid, j, int(i), c) for (gid, _), (ids, x) in found.items() for j, (i, c) in enumerate(zip(ids, x.tolist()))]
+    return spark.createDataFrame(rows, _CENT).withColumnRenamed("gid", "run_id")
 
 
 def seed_random(spark: SparkSession, folder: str) -> DataFrame:
     """k_eff distinct accepted points per random-init run, chosen by a seeded hash."""
-    s = _seeds(spark, folder, "random")
-    rows = [(int(r.gid), int(r.cluster_id), int(r.point_id), [float(x) for x in r.coords]) for r in s.itertuples()]
-    return spark.createDataFrame(rows, _CENT).select(
-        F.col("gid").alias("run_id"), "cluster_id", "coords")
+    return _seeds(spark, folder, "random").select("run_id", "cluster_id", "coords")
 
 
 def seed_farthest(spark: SparkSession, folder: str) -> DataFrame:
     """Farthest-point seeding per farthest-init run: largest summed distance to the chosen."""
-    s = _seeds(spark, folder, "farthest")
-    rows = [(int(r.gid), int(r.cluster_id), int(r.point_id), [float(x) for x in r.coords]) for r in s.itertuples()]
-    return spark.createDataFrame(rows, _CENT).select(
-        F.col("gid").alias("run_id"), "cluster_id", "point_id", "coords")
+    return _seeds(spark, folder, "farthest")
 
 
 def kmeans_empty_reseed(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,20 +113,17 @@ def kmeans_empty_reseed(spark: SparkSession, folder: str) -> DataFrame:
     if empty.empty:
         return spark.createDataFrame([], _CENT).select(
             F.col("gid").alias("run_id"), "cluster_id", "point_id", "coords")
-    runs = g.runs.select("run_id", "k", "max_iter", "init", "n_init", "seed").toPandas()
-    b = _Batch(spark, g.points.select(F.col("run_id").alias("gid"), "point_id", "coords"), _specs(runs))
+    sizes = empty.groupby("run_id").size()
+    runs = g.runs.where(F.col("run_id").isin(sizes.index.tolist())).select(*_SETTINGS).toPandas()
+    specs = [KMeansSpec(int(r.run_id), int(sizes[r.run_id]), seed=int(r.seed)) for r in runs.itertuples()]
+    blocks = PointBlocks(g.points.select(F.col("run_id").alias("gid"), "point_id", "coords"))
     try:
-        req = [(int(rid), 0, len(grp)) for rid, grp in empty.groupby("run_id")]
-        top = b.top_by_hash(req, ["reseed", 1])
+        found = random_vectors(blocks, specs, spare=1)
     finally:
-        b.release()
-    rows = []
-    for rid, grp in empty.groupby("run_id"):
-        sel = top[top.gid == rid].sort_values("rank")
-        for cid, t in zip(sorted(grp.cluster_id), sel.itertuples()):
-            rows.append((int(rid), int(cid), int(t.point_id), [float(x) for x in t.coords]))
-    return spark.createDataFrame(rows, _CENT).select(
-        F.col("gid").alias("run_id"), "cluster_id", "point_id", "coords")
+        blocks.release()
+    rows = [(int(run), int(c), int(i), x) for run, group in empty.groupby("run_id")
+            for c, i, x in zip(sorted(group.cluster_id), found[run, 0][0], found[run, 0][1].tolist())]
+    return spark.createDataFrame(rows, _CENT).withColumnRenamed("gid", "run_id")
 
 
 def kmeans_given_start(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,11 +155,10 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, seed: int = 0, max_iter: in
     """Inertia of farthest-seeded k-means for k = 1 .. 2*planted_k on every set."""
     sets = Tables(spark, folder).point_sets.select("set_id", "planted_k").toPandas()
     grid = [(int(r.set_id), k) for r in sets.itertuples() for k in range(1, 2 * int(r.planted_k) + 1)]
-    gmap = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(grid)], "gid long, set_id long")
-    pts = accepted_points(spark, folder).join(F.broadcast(gmap), "set_id").select("gid", "point_id", "coords")
-    specs = [KMeansSpec(i, k, max_iter, "farthest", n_init, seed) for i, (_, k) in enumerate(grid)]
+    pts = accepted_points(spark, folder).select(F.col("set_id").alias("gid"), "point_id", "coords")
+    specs = [KMeansSpec(i, k, max_iter, "farthest", n_init, seed, s) for i, (s, k) in enumerate(grid)]
     fit = fit_kmeans(spark, pts, specs)
-    best = fit.restarts[fit.restarts.chosen]
+    best = fit.restarts[fit.restarts.chosen & fit.restarts.gid.isin(fit.centroids.gid)]
     rows = [(*grid[int(r.gid)], int(fit.k_eff[int(r.gid)]), float(r.inertia))
             for r in best.itertuples()]
     sch = T.StructType([T.StructField("set_id", T.LongType()), T.StructField("k", T.IntegerType()),

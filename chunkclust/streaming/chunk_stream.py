@@ -25,23 +25,14 @@ from chunkclust.plans.chunked import ChunkedJob, ChunkedOptions, ChunkedResult
 from chunkclust.session import path_exists, ship_package
 from chunkclust.sources.lines import _parsed
 
-# Runs of a stream have no known last round until the end of input is signalled.
-_OPEN = 1 << 30
-
-
 def _job(spark: SparkSession, base: str, runs: pd.DataFrame, options: ChunkedOptions | None) -> ChunkedJob:
     """The shared job of all sets with the state of its last committed round."""
     none = pd.DataFrame({c: pd.Series(dtype="int64") for c in ("set_id", "round_id", "n_points")})
     job = ChunkedJob(spark, None, runs, none, options, job_dir=f"{base}/job")
     job.resume()
-    job.last_round = {int(r): _OPEN for r in runs.run_id}
     return job
 
 
-def _committed_rounds(job: ChunkedJob) -> int:
-    return len(job._tables)
-
-
 def _plan(spark: SparkSession, base: str, epoch: int, pts: DataFrame, first: int) -> pd.DataFrame:
     """(set_id, round_id, file_name, n) of the epoch: the files with points, those of a set in rounds from ``first`` on."""
     stored = f"{base}/epochs/epoch={epoch}"
@@ -83,7 +74,7 @@ def run_chunk_file_stream(spark: SparkSession, landing: str, point_sets: DataFra
                .select("set_id", "file_name", "point_id", "coords").join(mtimes, "file_name")
                .persist(StorageLevel.MEMORY_AND_DISK))
         job = _job(spark, base, runs, options)
-        done = _committed_rounds(job)
+        done = job.committed_rounds()
         plan = _plan(spark, base, epoch, pts, done)
         plan = plan[plan.round_id >= done]
         if len(plan):
@@ -103,13 +94,9 @@ def run_chunk_file_stream(spark: SparkSession, landing: str, point_sets: DataFra
 
 def finish_chunk_file_stream(spark: SparkSession, runs: pd.DataFrame, base: str,
                              options: ChunkedOptions | None = None) -> ChunkedResult | None:
-    """Explicit end of input: every run's mini-clusters join its nearest discard cluster once."""
+    """Explicit end of input: the result with every mini-cluster in its nearest discard cluster.
+
+    Nothing is written, so the stream can go on later.
+    """
     job = _job(spark, base, runs, options)
-    r = _committed_rounds(job) - 1
-    if r < 0:
-        return None
-    if not path_exists(spark, f"{base}/finished={r}/_SUCCESS"):
-        job.finish(r, [int(x) for x in runs.run_id])
-        spark.createDataFrame([(r,)], "round_id int").write.mode("overwrite").parquet(f"{base}/finished={r}")
-    job.last_round = {run: r for run in job.last_round}
-    return job.result()
+    return job.finish() if job.committed_rounds() else None

@@ -36,8 +36,6 @@ from chunkclust.session import path_exists
 from chunkclust.sources.points import ACCEPTED_COLUMNS, QUARANTINE_COLUMNS, _ROW, _with_reason, resolve_copies
 from chunkclust.streaming.clean_stream import POINTS_SCHEMA
 
-# Runs of a stream have no known last round until the end of input is signalled.
-_OPEN = 1 << 30
 _WEEK = dt.timedelta(days=7)
 
 
@@ -108,12 +106,11 @@ class PointStream:
         """The chunked job with the state of its last committed round loaded."""
         job = self._new_job()
         job.resume()
-        job.last_round = {int(r): _OPEN for r in self.runs.run_id}
         return job
 
     def closed_weeks(self) -> list[int]:
         """Weeks whose round is committed (a listing of commit markers plus the small rounds table)."""
-        n_committed = len(self._new_job()._committed_rounds())
+        n_committed = self._new_job().committed_rounds()
         if n_committed == 0:
             return []
         paths = [f"{self.base}/rounds/round={r}" for r in range(n_committed)]
@@ -198,17 +195,7 @@ def finish_point_stream(spark: SparkSession, point_sets: DataFrame, runs: pd.Dat
         if week > max(closed, default=0):
             job = ps.close_round(week, job)
             closed.add(week)
-    r = len(job._tables) - 1
-    if r < 0:
-        return None
-    ids = [int(x) for x in runs.run_id]
-    if not path_exists(spark, f"{base}/finished={r}/_SUCCESS"):
-        job.finish(r, ids)
-        spark.createDataFrame([(r,)], "round_id int").write.mode("overwrite").parquet(f"{base}/finished={r}")
-    else:
-        for run in job.last_round:
-            job.last_round[run] = r
-    return job.result()
+    return job.finish() if job.committed_rounds() else None
 
 
 def stream_round_log(spark: SparkSession, base: str, result: ChunkedResult) -> DataFrame:

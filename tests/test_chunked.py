@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chunkclust.plans import chunked_queries as cq
-from chunkclust.plans.chunked import ChunkedOptions
-from chunkclust.sources.accepted import accepted_points
+from chunkclust.plans.chunked import RUN_COLUMNS, ChunkedJob, ChunkedOptions
+from chunkclust.sources.accepted import accepted_points, chunk_rounds, with_rounds
 
 CENTERS = [(0.0, 0.0), (12.0, 0.0), (0.0, 12.0)]
 
@@ -134,3 +134,57 @@ def test_sub_batches_keep_every_point(spark, folder):
     last = res.log().toPandas().sort_values("round_id").groupby("run_id").tail(1)
     n_set = accepted_points(spark, folder).where("set_id = 1").count()
     assert ((last.nof_point_discard + last.nof_point_retained) == n_set).all()
+
+
+def test_snapshots_end_like_runs_over_fewer_chunks(spark, folder, tmp_path):
+    snaps = cq.chunked_snapshots(spark, folder).toPandas()
+    final = cq.chunked_fit(spark, folder).toPandas()
+    last = snaps[snaps.round_id == 3]
+    assert sorted(zip(last.run_id, last.cluster_id, last.n)) == sorted(zip(final.run_id, final.cluster_id, final.n))
+    rounds = accepted_points(spark, folder).where("set_id = 1").groupBy("chunk_name").count().toPandas().sort_values("chunk_name")
+    for (_, r), g in snaps.groupby(["run_id", "round_id"]):
+        assert g.n.sum() + g.n_retained.iloc[0] == rounds["count"].iloc[:r + 1].sum()
+    # The same runs over the first two chunks alone.
+    acc = with_rounds(accepted_points(spark, folder)).where("round_id < 2")
+    short = chunk_rounds(accepted_points(spark, folder)).where("round_id < 2").toPandas()
+    res = ChunkedJob(spark, acc, cq._runs_pdf(spark, folder), short, job_dir=str(tmp_path / "short")).run().final_ds().toPandas()
+    early = snaps[snaps.round_id == 1]
+    assert sorted(zip(res.run_id, res.cluster_id, res.n)) == sorted(zip(early.run_id, early.cluster_id, early.n))
+
+
+def test_runs_start_with_the_first_round_that_has_points(spark, folder, tmp_path):
+    acc = with_rounds(accepted_points(spark, folder))
+    rounds = chunk_rounds(accepted_points(spark, folder)).toPandas()
+    runs = cq._runs_pdf(spark, folder)
+    usual = ChunkedJob(spark, acc, runs, rounds, job_dir=str(tmp_path / "usual")).run()
+    rounds["round_id"] += 2
+    later = ChunkedJob(spark, acc.withColumn("round_id", F.col("round_id") + 2), runs, rounds, job_dir=str(tmp_path / "later")).run()
+    a, b = (sorted(map(tuple, r.final_ds().select("run_id", "cluster_id", "n").collect())) for r in (usual, later))
+    assert a == b and a
+
+
+def test_reclustering_every_round_keeps_few_points_retained(spark, folder):
+    log = cq.chunked_recluster_every_round(spark, folder).toPandas()
+    usual = cq.chunked_round_log(spark, folder).toPandas()
+    points = [c for c in log.columns if c.startswith("nof_point")]
+    keys = ["run_id", "round_id"]
+    assert log.set_index(keys)[points].sum(axis=1).sort_index().equals(usual.set_index(keys)[points].sum(axis=1).sort_index())
+    assert (log.nof_point_retained <= 9).all()
+    assert (log[log.round_id == 3].nof_cluster_compression == 0).all()
+
+
+def test_cluster_of_equal_points_takes_only_equal_points(spark, tmp_path):
+    """Made-up grid points: one value many times, others spread around it."""
+    rng = np.random.default_rng(2)
+    rows = [(1, i, [5.0, 5.0] if i % 3 == 0 else rng.normal(0, 1, 2).tolist(), i // 300) for i in range(900)]
+    rows += [(1, 1000 + i, [float(20 + i), 40.0], 2) for i in range(5)]
+    pts = spark.createDataFrame(rows, "set_id long, point_id long, coords array<double>, round_id int")
+    rounds = pts.groupBy("set_id", "round_id").agg(F.count(F.lit(1)).alias("n_points")).toPandas()
+    runs = pd.DataFrame([dict(zip(RUN_COLUMNS, (1, 1, 2, 2, 6, 10, "farthest", 5, 2.0, 0.7, "complement", True, True, 1)))])
+    res = ChunkedJob(spark, pts, runs, rounds, ChunkedOptions(equal_only=True), job_dir=str(tmp_path / "equal")).run()
+    still = res.model().where("stage = 'final' and set_kind = 'DS' and lo = hi").toPandas()
+    assert set(still.round_id) == {0, 1, 2} and {tuple(v) for v in still.lo} == {(5.0, 5.0)}
+    joined = res.routes().join(pts.select("point_id", "coords"), "point_id").join(
+        spark.createDataFrame(still[["round_id", "set_kind", "cluster_id"]]), ["round_id", "set_kind", "cluster_id"])
+    assert [tuple(r.coords) for r in joined.select("coords").distinct().collect()] == [(5.0, 5.0)]
+    assert res.retained().where("point_id >= 1000").count() == 5

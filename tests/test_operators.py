@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chunkclust.functions.vectors import mahalanobis, std_dev
+from chunkclust.functions.vectors import mahalanobis
 from chunkclust.operators.merge import cs_into_ds, cs_into_ds_sequential, cs_merge, cs_pairs, rs_into_ds
 from chunkclust.operators.sample import smallest_by_hash
-from chunkclust.operators.summary import merge_summaries, summarize, with_stats
+from chunkclust.operators.model import Summary
+from chunkclust.operators.summary import SUMMARY_TYPES, merge_summaries, summarize, with_stats
 
-SUM = "run_id long, cluster_id int, n long, sum array<double>, sumsq array<double>"
+SUM = f"run_id long, cluster_id int, {SUMMARY_TYPES}"
 
 
 def test_summary_is_additive_and_clamped(spark):
@@ -32,8 +33,17 @@ def test_summary_is_additive_and_clamped(spark):
 def test_mahalanobis_ignores_zero_sd_dimensions(spark):
     df = spark.createDataFrame([([1.0, 7.0], [1.0, 5.0], [0.0, 2.0])], "p array<double>, c array<double>, s array<double>")
     assert df.select(mahalanobis("p", "c", "s")).first()[0] == pytest.approx(1.0)
-    one = spark.createDataFrame([(1, 2.0, [4.0], [16.0])], "n long, x double, sum array<double>, sumsq array<double>")
-    assert one.select(std_dev("sum", "sumsq", "n")).first()[0] == [0.0]
+
+
+def test_spread_of_values_far_from_zero(spark):
+    """Times in seconds, 200 apart: the difference of mean square and squared mean would lose the spread."""
+    values = [1.7e9, 1.7e9 + 200, 1.7e9 + 200, 1.7e9]
+    df = spark.createDataFrame([(i % 2, [v, 1.7e9 + 0.1]) for i, v in enumerate(values)], "part int, coords array<double>")
+    parts = summarize(df, ["part"])
+    whole = with_stats(merge_summaries(parts.withColumn("one", F.lit(1)), ["one"])).first()
+    assert whole.sd == pytest.approx([100.0, 0.0], abs=1e-6) and whole.sd[1] == 0.0
+    a, b = (Summary.of(r) for r in parts.collect())
+    assert (a + b).sd.tolist() == pytest.approx(whole.sd) and (a + b).centroid[1] == 1.7e9 + 0.1
 
 
 def _cs(spark, rows):
@@ -42,7 +52,7 @@ def _cs(spark, rows):
 
 def _summ(pts):
     a = np.asarray(pts, dtype=float)
-    return len(a), a.sum(axis=0).tolist(), (a * a).sum(axis=0).tolist()
+    return [len(a), *(v.tolist() for v in (a.sum(axis=0), (a * a).sum(axis=0), a.var(axis=0) * len(a), a.min(axis=0), a.max(axis=0)))]
 
 
 def test_cs_merge_takes_closest_pair_first(spark):

@@ -4,16 +4,16 @@ import os
 
 from pyspark.sql import functions as F
 
-from chunkclust.functions.vectors import mahalanobis, std_dev
+from chunkclust.functions.vectors import mahalanobis
+from chunkclust.operators.summary import summarize, with_stats
 from chunkclust.plans import chunked_queries as cq
 
 
 def test_equal_values_have_spread_zero(spark):
-    rows = [(3, [sum([v] * 3)], [sum([v * v] * 3)], [v]) for v in (6.99, 2.87, 0.24, 0.1)]
-    df = spark.createDataFrame(rows, "n long, sum array<double>, sumsq array<double>, c array<double>")
-    df = df.withColumn("sd", std_dev("sum", "sumsq", "n"))
+    rows = [(i, [v]) for i, v in enumerate((6.99, 2.87, 0.24, 0.1)) for _ in range(3)]
+    df = with_stats(summarize(spark.createDataFrame(rows, "k int, coords array<double>"), ["k"]))
     far = F.array(F.lit(1000.0))
-    assert [(r.sd, r.md) for r in df.select("sd", mahalanobis(far, "c", "sd").alias("md")).collect()] == [([0.0], 0.0)] * 4
+    assert [(r.sd, r.md) for r in df.select("sd", mahalanobis(far, "centroid", "sd").alias("md")).collect()] == [([0.0], 0.0)] * 4
 
 
 def test_every_accepted_point_is_counted_once(spark, data_root):
