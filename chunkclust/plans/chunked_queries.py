@@ -20,7 +20,8 @@ from chunkclust.operators.merge import (
 )
 from chunkclust.operators.sample import smallest_by_hash
 from chunkclust.plans.chunked import RUN_COLUMNS, ChunkedJob, ChunkedOptions, ChunkedResult
-from chunkclust.plans.common import cached, input_fingerprint, valid_runs
+from chunkclust.plans.common import cached, input_fingerprint, results_folder, valid_runs
+from chunkclust.plans.kmeans_runs import labelled_points
 from chunkclust.sources.accepted import accepted_points, chunk_rounds, with_rounds
 from chunkclust.session import checkpoint_root, work_folder
 
@@ -50,12 +51,17 @@ def chunked_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chunked_round_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-round counts of discard / compression clusters and points and retained points."""
+    """Per-round counts of discard / compression clusters and points and retained points; also left as CSV files."""
+    write_round_log_csv(fitted_chunked(spark, folder), f"{results_folder(spark, folder, 'round-log')}/csv")
     return fitted_chunked(spark, folder).log().select(
         "run_id", "round_id", "nof_cluster_discard", "nof_point_discard", "nof_cluster_compression",
         "nof_point_compression", "nof_point_retained")
 
 
+#: Columns of the round log's file.
+ROUND_LOG = ["round_id", "nof_cluster_discard", "nof_point_discard", "nof_cluster_compression", "nof_point_compression", "nof_point_retained"]
+
+
 def write_round_log_csv(res: ChunkedResult, out: str) -> None:
     """The round log as CSV with a header, one folder per run."""
     (res.log().orderBy("run_id", "round_id").write.mode("overwrite").partitionBy("run_id")
@@ -227,24 +233,23 @@ def label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return c.join(ds, ["run_id", "label"], "left")
 
 
-def _all_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """(run_id, point_id, label) of chunked runs and of kmeans runs."""
-    from chunkclust.plans.kmeans_runs import kmeans_assign
-    km = kmeans_assign(spark, folder).select("run_id", "point_id", F.col("cluster_id").alias("label"))
-    return chunked_labels(spark, folder).unionByName(km)
+def all_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """(run_id, point_id, label, coords, truth) of chunked runs and of kmeans runs."""
+    km = labelled_points(spark, folder).withColumnRenamed("cluster_id", "label")
+    columns = ["run_id", "point_id", "label", "coords", "truth"]
+    return _labels(spark, folder).select(*columns).unionByName(km.select(*columns))
 
 
-def _truth(spark: SparkSession, folder: str, runs: DataFrame) -> DataFrame:
-    return accepted_points(spark, folder).join(runs, "set_id").select("run_id", "point_id", "truth")
+def nmi_from_pairs(pairs: DataFrame, key: list[str], a: str, b: str) -> DataFrame:
+    """Normalised mutual information per key from rows of two labelings ``a`` and ``b``."""
+    return nmi_from_counts(pairs.groupBy(*key, a, b).agg(F.count(F.lit(1)).alias("nab")), key, a, b)
 
 
-def nmi_from_pairs(pairs: DataFrame, key: list[str], a: str, b: str) -> DataFrame:
-    """Normalised mutual information per key from rows of two labelings ``a`` and ``b``.
+def nmi_from_counts(cont: DataFrame, key: list[str], a: str, b: str) -> DataFrame:
+    """Normalised mutual information from the number of rows ``nab`` per pair of labels.
 
-    Contingency counts are an aggregate; marginals and entropies are
-    aggregates over the (small) contingency table.
+    Marginals and entropies are aggregates over this small table.
     """
-    cont = pairs.groupBy(*key, a, b).agg(F.count(F.lit(1)).alias("nab"))
     na = cont.groupBy(*key, a).agg(F.sum("nab").alias("na"))
     nb = cont.groupBy(*key, b).agg(F.sum("nab").alias("nb"))
     tot = cont.groupBy(*key).agg(F.sum("nab").alias("N"))
@@ -264,20 +269,15 @@ def nmi(spark: SparkSession, folder: str) -> DataFrame:
 
     A labelled run without any usable truth has nothing to disagree with: nmi 1 over 0 points.
     """
-    runs = valid_runs(spark, folder).select("run_id", "set_id")
-    labels = _all_labels(spark, folder)
-    p = (labels.join(_truth(spark, folder, runs), ["run_id", "point_id"])
-         .where(F.col("truth").isNotNull() & (F.col("truth") != -1)))
-    found = nmi_from_pairs(p, ["run_id"], "label", "truth")
-    return labels.select("run_id").distinct().join(found, "run_id", "left").select(
+    counts = all_labels(spark, folder).groupBy("run_id", "label", "truth").agg(F.count(F.lit(1)).alias("nab")).persist()
+    found = nmi_from_counts(counts.where("truth <> -1"), ["run_id"], "label", "truth")
+    return counts.select("run_id").distinct().join(found, "run_id", "left").select(
         "run_id", F.coalesce("nmi", F.lit(1.0)).alias("nmi"), F.coalesce("n_points", F.lit(0)).alias("n_points"))
 
 
 def label_truth_contingency(spark: SparkSession, folder: str) -> DataFrame:
     """Points per (run, label, truth); null truth is its own value."""
-    runs = valid_runs(spark, folder).select("run_id", "set_id")
-    p = _all_labels(spark, folder).join(_truth(spark, folder, runs), ["run_id", "point_id"])
-    return p.groupBy("run_id", "label", "truth").agg(F.count(F.lit(1)).alias("n"))
+    return all_labels(spark, folder).groupBy("run_id", "label", "truth").agg(F.count(F.lit(1)).alias("n"))
 
 
 def chunked_kmeans_agreement(spark: SparkSession, folder: str) -> DataFrame:

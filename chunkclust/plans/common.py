@@ -9,12 +9,14 @@ deliveries always lead to a new fit.
 
 from __future__ import annotations
 
+import hashlib
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkclust.plans.configs import checked_runs
+from chunkclust.session import checkpoint_root
 from chunkclust.sources.tables import SERVICE_TABLES, Tables
 
 _CACHE: dict = {}
@@ -41,9 +43,15 @@ def input_fingerprint(spark: SparkSession, folder: str, names=SERVICE_TABLES) ->
     return tuple(out)
 
 
+def results_folder(spark: SparkSession, folder: str, what: str, names=SERVICE_TABLES) -> str:
+    """Where a job leaves its files: one place per job and state of its input, so a rerun rewrites them."""
+    key = hashlib.sha1(repr((folder, input_fingerprint(spark, folder, names))).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/{what}-{key}"
+
+
 def cached(spark: SparkSession, folder: str, what: str, build: Callable[[], object]):
     """Value of ``build()`` memoised per session, input files and ``what``."""
-    key = (id(spark), folder, what, input_fingerprint(spark, folder))
+    key = (spark.sparkContext.applicationId, folder, what, input_fingerprint(spark, folder))
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]

@@ -64,12 +64,15 @@ def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, sch)
 
 
+def labelled_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted point of each kmeans run with all its columns, its nearest fitted centroid and the distance."""
+    runs = valid_runs(spark, folder, "kmeans")
+    return fitted_runs(spark, folder).assign(_set_points(spark, folder, runs)).withColumnRenamed("gid", "run_id")
+
+
 def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest fitted centroid and distance of every accepted point of each kmeans run."""
-    fit = fitted_runs(spark, folder)
-    runs = valid_runs(spark, folder, "kmeans")
-    a = fit.assign(_set_points(spark, folder, runs))
-    return a.select(F.col("gid").alias("run_id"), "point_id", "cluster_id", "dist")
+    return labelled_points(spark, folder).select("run_id", "point_id", "cluster_id", "dist")
 
 
 def kmeans_best_of_n(spark: SparkSession, folder: str) -> DataFrame:
