@@ -26,6 +26,13 @@ def whole_groups(batches: Iterator[pa.RecordBatch], starts: Callable[[pa.Table],
         yield held
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as keep it apart from the columns of ``df``."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = f"_{name}"
+    return name
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Marks the first of every run of equal values."""
     return np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1]))

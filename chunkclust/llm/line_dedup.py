@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkclust.llm.groups import free_name
 from chunkclust.llm.set_join import (PIVOTS, TokenSets, candidate_lists, measured_sets, pairs_across, pivot_pairs, save, small,
                                      verified_pairs)
 from chunkclust.llm.text import SpanHasher, documents, shingles, slices, utf8, word_bounds
@@ -90,11 +91,11 @@ def repeated_lines(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def remove_lines(docs: DataFrame, repeated: DataFrame, words: int = 5) -> DataFrame:
-    """``docs`` without the lines in ``repeated`` and without repeats inside a text; adds ``lines_removed``."""
+    """``docs`` without the lines in ``repeated`` and without repeats inside a text; sets ``lines_removed``."""
     extract = _sets_of(words)
-    repeated = save(repeated, "repeated").withColumnRenamed("items", "_items").withColumnRenamed("doc_id", "_id")
-    joined = docs.join(small(repeated.withColumnRenamed("_items", "items")).withColumnRenamed("items", "_items"),
-                       docs["doc_id"] == F.col("_id"), "left").drop("_id")
+    docs = docs.drop("lines_removed")
+    found = free_name(docs, "items")
+    joined = docs.join(small(save(repeated, "repeated")).withColumnRenamed("items", found), "doc_id", "left").select(*(F.col(f"`{c}`") for c in docs.columns), found)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,7 +103,7 @@ def remove_lines(docs: DataFrame, repeated: DataFrame, words: int = 5) -> DataFr
                 sets = extract(part, None)
                 bounds = np.searchsorted(sets.rows, np.arange(part.num_rows + 1))
                 texts, removed = part.column("text").to_pylist(), np.zeros(part.num_rows, np.int64)
-                drop, ids = part.column("_items").to_pylist(), part.column("doc_id").is_valid().to_pylist()
+                drop, ids = part.column(found).to_pylist(), part.column("doc_id").is_valid().to_pylist()
                 for i, text in enumerate(texts):
                     items = sets.items[bounds[i]:bounds[i + 1]].tolist()
                     seen = set(drop[i] or ())
@@ -118,8 +119,8 @@ def remove_lines(docs: DataFrame, repeated: DataFrame, words: int = 5) -> DataFr
                             seen.add(item)
                         kept.append(line)
                     texts[i] = "\n".join(kept)
-                columns = [pa.array(texts, pa.string()) if f.name == "text" else part.column(f.name) for f in part.schema if f.name != "_items"]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], [*(f.name for f in part.schema if f.name != "_items"), "lines_removed"])
+                columns = [pa.array(texts, pa.string()) if f.name == "text" else part.column(f.name) for f in part.schema if f.name != found]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], [*(f.name for f in part.schema if f.name != found), "lines_removed"])
 
     return joined.mapInArrow(cut, docs.withColumn("lines_removed", F.lit(0).cast("long")).schema)
 

@@ -101,8 +101,12 @@ def plan_mix(docs: DataFrame, weights: list[float] = (5, 2, 1), total_share: flo
     Adds source_size, target and ``placements``: one (shard, position) for
     each time the mix takes the document, none if it does not.  Whole blocks
     are taken while they fit the source's target; the next one is taken
-    document by document up to the target.
+    document by document up to the target.  Other columns of ``docs`` stay,
+    whatever their names, unless they are called like an added one.
     """
+    added = ("source_size", "target", "placements")
+    others = [c for c in docs.columns if c not in ("doc_id", "source", "size", *added)]
+    docs = docs.select("doc_id", "source", "size", F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("_others"))
     key = F.xxhash64("doc_id", F.lit(seed))
     per_source = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
     targets = source_targets(per_source.where("source_size is not null"), list(weights), total_share, most_repeats)
@@ -143,7 +147,8 @@ def plan_mix(docs: DataFrame, weights: list[float] = (5, 2, 1), total_share: flo
     copies = F.col("_turns") + F.when(extra, 1).otherwise(0)
     place = F.transform(F.slice("_shards", F.lit(1), copies.cast("int")), lambda s, c: F.struct(
         s.alias("shard"), F.xxhash64("doc_id", c, F.lit(seed + 3)).alias("position")))
-    return out.withColumn("placements", place).select(*docs.columns, "source_size", "target", "placements")
+    kept = (F.col("_others").getField(c).alias(c) for c in others)
+    return out.withColumn("placements", place).select("doc_id", "source", "size", *kept, *added)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,10 +16,10 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chunkclust.llm.mixing import word_count
 from chunkclust.llm.text import documents
@@ -71,37 +71,42 @@ def pack_documents(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS, batch_d
     """
     longest = max(lengths)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 36
-        for frame in batches(frames):
-            size = frame["size"].fillna(0).to_numpy(np.int64)
+        for ids, size in batches(parts):
             pieces = np.maximum(1, -(-size // longest))
-            row = np.repeat(np.arange(len(frame)), pieces)
+            row = np.repeat(np.arange(len(size)), pieces)
             start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * longest
             words = np.minimum(size[row] - start, longest)
             full = words > 0
             number, offset, length = pack(words[full], lengths)
-            out = pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[row], "start": start, "n_words": words})
-            for name, values in (("sequence", first + number), ("offset", offset), ("length", length[number])):
-                out[name] = pd.Series(values, index=np.flatnonzero(full), dtype="Int64").reindex(out.index)
+            columns = []
+            for values in (first + number, offset, length[number]):
+                column = np.zeros(len(row), np.int64)
+                column[full] = values
+                columns.append(pa.array(column, mask=~full))
             first += len(length)
-            yield out
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(start), pa.array(words), *columns],
+                                             ["doc_id", "start", "n_words", "sequence", "offset", "length"])
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
         held, n = [], 0
-        for frame in frames:
-            frame["doc_id"] = frame["doc_id"].astype("Int64") if frame["doc_id"].dtype.kind in "if" else frame["doc_id"]
-            held.append(frame)
-            n += len(frame)
+        for part in parts:
+            held.append(part)
+            n += part.num_rows
             if n >= batch_docs:
-                yield pd.concat(held, ignore_index=True)
+                yield whole(held)
                 held, n = [], 0
         if n:
-            yield pd.concat(held, ignore_index=True)
+            yield whole(held)
+
+    def whole(held: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
+        table = pa.Table.from_batches(held)
+        return pa.concat_arrays(table["doc_id"].chunks), pc.fill_null(table["size"], 0).to_numpy().astype(np.int64)
 
     kind = sizes.schema["doc_id"].dataType.simpleString()
     # Narrow rows: the hint merges them into few partitions, so that batches are full.
-    return sizes.select("doc_id", "size").hint("rebalance").mapInPandas(
+    return sizes.select("doc_id", "size").hint("rebalance").mapInArrow(
         run, f"doc_id {kind}, start long, n_words long, sequence long, offset long, length long")
 
 

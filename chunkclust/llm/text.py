@@ -8,6 +8,7 @@ stays small, and a text is never cut: a slice holds whole texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from ctypes import CDLL
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,11 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
-    # Workers wait for their next task between stages; what Arrow holds in reserve would stay with them.
+    # Workers wait for their next task between stages; what Arrow and the C library hold in reserve would stay with them.
     pa.default_memory_pool().release_unused()
+    trim = getattr(CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -188,3 +188,26 @@ def test_language_accuracy_on_held_out_documents(spark, data_root):
     found = language_id.document_languages(spark, folder).where("held_out")
     rows = found.join(documents(spark, folder, "doc_id", "lang"), "doc_id").collect()
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.98 * len(rows) > 0
+
+
+def test_packing_keeps_large_ids_beside_a_null_one(spark):
+    ids = [2 ** 60 + 1, None, -5]
+    rows = packing.pack_documents(frame(spark, [(i, 10) for i in ids], "doc_id long, size long").coalesce(1)).collect()
+    assert {r.doc_id for r in rows} == set(ids)
+    assert packing.pack_documents(frame(spark, [], "doc_id long, size long")).collect() == []
+
+
+def test_line_dedup_runs_twice_and_leaves_other_columns(spark):
+    line = "these are the words of one line"
+    rows = [(1, line, 7, "x"), (2, f"{line}\nanother text", 8, "y")]
+    docs = frame(spark, rows, "doc_id long, text string, items int, _id string")
+    once = line_dedup.dedup_lines(docs)
+    got = sorted(map(tuple, line_dedup.dedup_lines(once).select("doc_id", "text", "items", "_id", "lines_removed").collect()))
+    assert got == [(1, line, 7, "x", 0), (2, "another text", 8, "y", 0)]
+
+
+def test_mix_with_clashing_names_and_empty_table(spark):
+    docs = frame(spark, [(i, "a", 5, "t", i, -i) for i in range(20)], "doc_id long, source string, size long, target string, `_docs` int, `a b` int")
+    mix = mixing.plan_mix(docs).collect()
+    assert {(r.doc_id, r["_docs"], r["a b"]) for r in mix} == {(i, i, -i) for i in range(20)} and mix[0].target == 150.0 * 2 / 3 * 1.5
+    assert mixing.plan_mix(docs.limit(0)).collect() == []
