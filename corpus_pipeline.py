@@ -15,6 +15,9 @@ from chunkclust.llm import language_id, line_dedup, mixing, packing, shingle_joi
 from chunkclust.llm.set_join import save
 from chunkclust.llm.text import documents
 
+#: Text of one shard of the mix.
+SHARD_BYTES = 32 << 20
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that their own labels teach; texts without letters go."""
@@ -34,16 +37,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     groups = shingle_join.similar_documents(docs, words=5, percent=80, count_links=False)
     kept = save(groups.where("doc_id = component_id or component_id is null").select("doc_id").distinct(), "kept")
-    known = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    known = docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
     return known.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them, shard by shard in shuffled order."""
-    sizes = docs.select("doc_id", "source", mixing.word_count().alias("size"))
-    taken = mixing.plan_mix(sizes).select(F.col("doc_id").alias("_id"), F.explode("placements").alias("_place"))
-    mixed = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
-    return mixed.repartition("_place.shard").sortWithinPartitions("_place.shard", "_place.position").select(*docs.columns)
+    """Documents as often as the mix takes them, in shards of about SHARD_BYTES, each in shuffled order.
+
+    Rows carry their own text through the plan, so null and repeated ids are mixed like any others.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    levels = (size // SHARD_BYTES).bit_length()
+    rows = docs.select("doc_id", "source", mixing.word_count().alias("size"), F.struct("*").alias("row"))
+    mix = mixing.plan_mix(rows, shard_levels=levels, most_blocks=max(4096, 16 << levels)).select("row", F.explode("placements").alias("place"))
+    return mix.repartition("place.shard").sortWithinPartitions("place.shard", "place.position").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
