@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkclust.llm import language_id, line_dedup, mixing, packing, shingle_join
-from chunkclust.llm.set_join import save
+from chunkclust.llm.groups import free_name
+from chunkclust.llm.set_join import save, small_ids
 from chunkclust.llm.text import documents
 
 #: Text of one shard of the mix.
@@ -44,13 +45,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them, in shards of about SHARD_BYTES, each in shuffled order.
 
-    Rows carry their own text through the plan, so null and repeated ids are mixed like any others.
+    The plan is made on narrow rows with a key of their own, so null and repeated ids are mixed like any others.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     levels = (size // SHARD_BYTES).bit_length()
-    rows = docs.select("doc_id", "source", mixing.word_count().alias("size"), F.struct("*").alias("row"))
-    mix = mixing.plan_mix(rows, shard_levels=levels, most_blocks=max(4096, 16 << levels)).select("row", F.explode("placements").alias("place"))
-    return mix.repartition("place.shard").sortWithinPartitions("place.shard", "place.position").select("row.*")
+    key = free_name(docs, "row_key")
+    rows = save(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    # What is taken depends on the documents alone, not on their keys.
+    sizes = save(rows.select(F.xxhash64("doc_id", "text").alias("doc_id"), "source", mixing.word_count().alias("size"), key), "sizes")
+    plan = mixing.plan_mix(sizes, shard_levels=levels, most_blocks=max(4096, 16 << levels))
+    places = save(plan.select(key, F.explode("placements").alias("place")).select(key, "place.*"), "places")
+    shard, position = free_name(docs, "shard"), free_name(docs, "position")
+    mix = rows.join(small_ids(places.toDF(key, shard, position)), key)
+    return mix.repartition(shard).sortWithinPartitions(shard, position).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
