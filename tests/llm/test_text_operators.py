@@ -154,9 +154,8 @@ def test_quality_counts(spark):
 def test_wrapper_and_main_text():
     page = ("<html><body><nav><ul><li>Home<li>News</ul></nav><div class='cookie-notice'>We use</div><article><h1>A &amp; B</h1>"
             "<p>One <b>two<br>three<p>Four</article><div id=comments><p>Nice</div><footer>(c)</footer>")
-    found = [(p, t) for p, t in html_text.blocks(page) if not html_text.is_boilerplate(p)]
-    assert [t for _, t in found] == ["A & B", "One two three", "Four"]
-    streams = [html_text.fold_repeats([[x, 1, False, 0] for x in s.split()]) for s in ("h p p p f", "h q p f")]
+    assert html_text.main_text(page, False, set()) == "A & B\n\nOne two three\n\nFour"
+    streams = [html_text.fold_repeats([html_text.Slot(x) for x in s.split()]) for s in ("h p p p f", "h q p f")]
     assert html_text.expression(html_text.align(*streams)) == "h q? p+ f"
     assert html.unescape("&amp;") == "&"
 
