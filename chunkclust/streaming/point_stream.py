@@ -2,30 +2,36 @@
 
 Delivery files land in a folder and are read with Structured Streaming.
 Rows of chunk ``dataN`` belong to week N (weeks start at
-``first_week_start``); the chunk's week closes 7 days after its start, but
-rows keep arriving late.  The stream keeps an event-time clock, the latest
-``arrived_at`` seen, and a watermark ``clock - lateness``.  Once the
-watermark passes a chunk's close, the chunk is complete and becomes the next
-round of every run: its rows received so far -- late ones included -- are
-resolved by the batch ingest rule (exact repeats collapse, latest delivery
-wins, conflicts dropped) and routed by :class:`ChunkedJob`.  Rows that land
-after their chunk's round has run are counted in ``too_late``; they cannot
-change a committed round.
+``first_week_start``).  The chunk's week closes 7 days after its start, and its
+round runs ``lateness`` later, when the stream's clock, the latest
+``arrived_at`` seen, gets there.  No point is lost after that:
+
+* a point belongs to one round, settled by its first row: that of its chunk,
+  or the next round to run if that one has run already, even one after the
+  last chunk;
+* later rows of the point replace its values until its round runs;
+* rows that come after it are corrections.  They change no model and are kept
+  in a table of their own (:func:`corrections`).
+
+Equal rows count once.  Differing rows of one point with the same arrival time
+are ignored, and rows without one are rejected.  What a row does depends on
+arrival times only, not on how the stream was cut into batches, as long as
+files land in the order of arrival; a file that lands after the rounds of its
+time have run is taken as arriving at the next one.
 
 Restart safety: each micro-batch writes its valid rows, rejected rows and
-clock under its epoch id with overwrite, so a replayed batch changes
-nothing; a round counts once its commit table exists (see ChunkedJob), so a
-stop between rounds resumes after the last committed one.  Valid rows are
-stored partitioned by chunk, so closing a chunk reads only that chunk.
+clock under its epoch id with overwrite, so a replayed batch changes nothing.
+The rows of a round's time are placed in rounds when it runs, also with
+overwrite, and a round counts once its model exists (see ChunkedJob), so a
+stop between rounds resumes after the last committed one.
 
-End of input is explicit: :func:`finish_point_stream` closes every chunk
-still open, in week order, and folds the mini-clusters into the discard set.
+End of input is explicit: :func:`finish_point_stream` runs every round that
+still has points, in week order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +39,19 @@ from pyspark.sql import functions as F
 
 from chunkclust.plans.chunked import ChunkedJob, ChunkedOptions, ChunkedResult
 from chunkclust.session import path_exists
-from chunkclust.sources.points import ACCEPTED_COLUMNS, QUARANTINE_COLUMNS, _ROW, _with_reason, resolve_copies
+from chunkclust.sources.points import QUARANTINE_COLUMNS, _ROW, _with_reason
 from chunkclust.streaming.clean_stream import POINTS_SCHEMA
 
 _WEEK = dt.timedelta(days=7)
 
 
-def _week_of(chunk_name: str) -> int | None:
-    m = re.fullmatch(r"data([0-9]+)", chunk_name or "")
-    return int(m.group(1)) if m else None
+_POINT = ["set_id", "point_id"]
+_PLACED = "set_id long, point_id long, chunk_name string, arrived_at timestamp, coords array<double>, truth int"
+
+
+def _chunk_week() -> F.Column:
+    """Week of a row's chunk; null for names other than ``dataN``."""
+    return F.nullif(F.regexp_extract("chunk_name", "^data([0-9]{1,6})$", 1), F.lit("")).cast("int")
 
 
 def _close_time(first_week_start: str, week: int) -> dt.datetime:
@@ -60,20 +70,20 @@ class PointStream:
         self.options = options
 
     # -- stored input ------------------------------------------------------------------------------
+    def _next_round_at_arrival(self) -> F.Column:
+        """Week of the first round that had not run when a row arrived."""
+        first_run = F.unix_micros(F.lit(_close_time(self.first_week_start, 1) + self.lateness))
+        passed = F.floor((F.unix_micros("arrived_at") - first_run) / F.lit(_WEEK // dt.timedelta(microseconds=1))).cast("int")
+        return F.greatest(passed + 2, F.lit(max(self.closed_weeks(), default=0) + 1))
+
     def store_batch(self, df: DataFrame, epoch: int) -> None:
-        """Writes one micro-batch: valid distinct rows by chunk, rejected rows, clock, too-late counts."""
-        committed = self.closed_weeks()
-        tagged = _with_reason(df, self.sets).persist()
+        """Writes one micro-batch: valid distinct rows by the next round at their arrival, rejected rows, clock."""
+        reason = F.coalesce("reason", F.when(F.col("arrived_at").isNull(), "null_arrival"))
+        tagged = _with_reason(df, self.sets).withColumn("reason", reason).persist()
         (tagged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
          .write.mode("overwrite").parquet(f"{self.base}/invalid/epoch={epoch}"))
-        valid = tagged.where(F.col("reason").isNull())
-        (valid.groupBy(*_ROW).agg(F.count(F.lit(1)).alias("copies"))
-         .write.mode("overwrite").partitionBy("chunk_name").parquet(f"{self.base}/valid/epoch={epoch}"))
-        week = F.regexp_extract("chunk_name", r"^data([0-9]+)$", 1)
-        late = F.nullif(week, F.lit("")).cast("int") <= F.lit(max(committed, default=0))
-        (valid.where(late).groupBy("set_id", "chunk_name").agg(F.count(F.lit(1)).alias("n_rows"))
-         .withColumn("epoch", F.lit(epoch).cast("long"))
-         .write.mode("overwrite").parquet(f"{self.base}/too_late/epoch={epoch}"))
+        (tagged.where(F.col("reason").isNull()).select(*_ROW).distinct().withColumn("due", self._next_round_at_arrival())
+         .write.mode("overwrite").partitionBy("due").parquet(f"{self.base}/valid/epoch={epoch}"))
         (tagged.agg(F.max("arrived_at").alias("clock")).withColumn("epoch", F.lit(epoch).cast("long"))
          .write.mode("overwrite").parquet(f"{self.base}/clock/epoch={epoch}"))
         tagged.unpersist()
@@ -87,14 +97,15 @@ class PointStream:
             return None
         return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(us))
 
-    def stored_weeks(self) -> list[int]:
-        """Weeks with stored valid rows, from the chunk partition folders (a listing, no scan)."""
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.base}/valid/epoch=*/chunk_name=*")
-        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = fs.globStatus(pattern) or []
-        weeks = {_week_of(st.getPath().getName().split("=", 1)[1]) for st in found}
-        return sorted(w for w in weeks if w is not None)
+    def _partitions(self, pattern: str) -> set[int]:
+        """Values of the last partition column of the folders that match (a listing, no scan)."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.base}/{pattern}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return {int(st.getPath().getName().split("=", 1)[1]) for st in fs.globStatus(path) or []}
+
+    def last_week(self) -> int:
+        """The last week that has rows to place or points waiting for its round."""
+        return max(self._partitions("valid/epoch=*/due=*") | self._partitions("placed/due=*/week=*"), default=0)
 
     # -- rounds ------------------------------------------------------------------------------------
     def _new_job(self) -> ChunkedJob:
@@ -117,29 +128,48 @@ class PointStream:
         rows = self.spark.read.parquet(*paths).select("week").distinct().collect()
         return sorted(int(x["week"]) for x in rows)
 
-    def _chunk_points(self, week: int) -> DataFrame:
-        """Accepted points of one chunk from every row stored so far (partition-pruned read)."""
-        v = (self.spark.read.parquet(f"{self.base}/valid").where(F.col("chunk_name") == f"data{week}")
-             .drop("epoch").groupBy(*_ROW).agg(F.sum("copies").alias("copies")))
-        return resolve_copies(v).where(F.col("status") == "accepted").select(*ACCEPTED_COLUMNS)
-
-    def close_round(self, week: int, job: ChunkedJob | None = None) -> ChunkedJob:
-        """Runs the round of ``week`` as the job's next round; returns the job for the next one."""
-        if job is None:
-            if week in self.closed_weeks():
-                return self.job()
-            job = self.job()
+    def placed(self) -> DataFrame:
+        """Every row placed so far, with ``week``, the round of its point, and ``due``, the next round at its arrival."""
+        schema = f"{_PLACED}, due int, week int"
+        if not self._partitions("placed/due=*/week=*"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.base}/placed")
+
+    def place_rows(self, week: int) -> None:
+        """Settles the rounds of the points whose rows arrived before the round of ``week`` ran, but after the one before."""
+        if week not in self._partitions("valid/epoch=*/due=*"):
+            return
+        rows = self.spark.read.parquet(f"{self.base}/valid").where(F.col("due") == week).select(*_ROW).distinct()
+        # Differing rows of one time say nothing certain about their point.
+        rows = (rows.groupBy(*_POINT, "arrived_at").agg(F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("chunk_name", "coords", "truth")))
+                .where("n = 1").drop("n"))
+        first = rows.groupBy(*_POINT).agg(F.greatest(F.lit(week), F.min_by(_chunk_week(), "arrived_at")).alias("first_week"))
+        settled = self.placed().where(F.col("due") < week).groupBy(*_POINT).agg(F.min("week").alias("settled_week"))
+        weeks = first.join(settled, _POINT, "left").select(*_POINT, F.coalesce("settled_week", "first_week").alias("week"))
+        rows.join(weeks, _POINT).write.mode("overwrite").partitionBy("week").parquet(f"{self.base}/placed/due={week}")
+
+    def _round_points(self, week: int) -> DataFrame:
+        """Points of one round with the latest values that arrived before it ran (partition-pruned read)."""
+        values = F.struct("coords", "arrived_at", "chunk_name")
+        return (self.placed().where((F.col("week") == week) & (F.col("due") <= week)).groupBy(*_POINT)
+                .agg(F.max_by(values, "arrived_at").alias("v")).select(*_POINT, "v.*"))
+
+    def close_round(self, week: int, job: ChunkedJob) -> None:
+        """Places the rows that arrived before the round of ``week``, and runs it as the job's next round if it has points."""
+        self.place_rows(week)
+        if week not in self._partitions("placed/due=*/week=*"):
+            return
         r = len(job._tables)
-        close = _close_time(self.first_week_start, week)
-        acc = self._chunk_points(week)
+        close = F.timestamp_micros(F.unix_micros(F.lit(_close_time(self.first_week_start, 0)))
+                                   + _chunk_week().cast("long") * F.lit(_WEEK // dt.timedelta(microseconds=1)))
         set_ids = sorted(set(int(x) for x in self.runs.set_id))
         run_sets = F.broadcast(self.spark.createDataFrame([(s,) for s in set_ids], "set_id long"))
-        pts = acc.join(run_sets, "set_id")
+        pts = self._round_points(week).join(run_sets, "set_id")
         (pts.select("set_id", "point_id", "coords").write.mode("overwrite")
          .parquet(f"{job.dir}/points/round_id={r}"))
         stats = (pts.groupBy("set_id").agg(
             F.count(F.lit(1)).alias("n_points"),
-            F.count(F.when(F.col("arrived_at") >= F.lit(close), 1)).alias("n_late")))
+            F.count(F.when(F.col("arrived_at") >= close, 1)).alias("n_late")))
         (stats.withColumn("round_id", F.lit(r)).withColumn("week", F.lit(week))
          .withColumn("chunk_name", F.lit(f"data{week}"))
          .write.mode("overwrite").parquet(f"{self.base}/rounds/round={r}"))
@@ -149,23 +179,16 @@ class PointStream:
         job.n0 = counts
         ids = [int(x.run_id) for x in self.runs.itertuples() if int(x.run_id) in job.m.ds or counts.get(int(x.set_id))]
         job.process_round(r, ids)
-        return job
 
-    def advance(self) -> None:
-        """Closes, in week order, every stored week whose close is behind the watermark."""
+    def advance(self, to_end: bool = False) -> ChunkedJob | None:
+        """Runs, in week order, every round whose time has come, or with ``to_end`` all that have points."""
         clock = self.clock()
-        if clock is None:
-            return
-        watermark = clock - self.lateness
-        closed = set(self.closed_weeks())
-        job = None
-        for week in self.stored_weeks():
-            if week <= max(closed, default=0):
-                continue  # closed, or rows of a week that closed with no rows: too late
-            if _close_time(self.first_week_start, week) > watermark:
-                break
-            job = self.close_round(week, job or self.job())
-            closed.add(week)
+        week, job = max(self.closed_weeks(), default=0) + 1, None
+        while week <= self.last_week() and (to_end or (clock and _close_time(self.first_week_start, week) + self.lateness <= clock)):
+            job = job or self.job()
+            self.close_round(week, job)
+            week += 1
+        return job
 
 
 def run_point_stream(spark: SparkSession, landing: str, point_sets: DataFrame, runs: pd.DataFrame, base: str,
@@ -187,14 +210,9 @@ def run_point_stream(spark: SparkSession, landing: str, point_sets: DataFrame, r
 
 def finish_point_stream(spark: SparkSession, point_sets: DataFrame, runs: pd.DataFrame, base: str,
                         first_week_start: str, options: ChunkedOptions | None = None) -> ChunkedResult | None:
-    """Explicit end of input: closes every open chunk in week order, then folds mini-clusters once."""
+    """Explicit end of input: runs every round that still has points, in week order."""
     ps = PointStream(spark, point_sets, runs, base, first_week_start, dt.timedelta(0), options)
-    closed = set(ps.closed_weeks())
-    job = ps.job()
-    for week in ps.stored_weeks():
-        if week > max(closed, default=0):
-            job = ps.close_round(week, job)
-            closed.add(week)
+    job = ps.advance(to_end=True) or ps.job()
     return job.finish() if job.committed_rounds() else None
 
 
@@ -210,9 +228,21 @@ def stream_round_log(spark: SparkSession, base: str, result: ChunkedResult) -> D
                     "nof_point_compression", "nof_point_retained"))
 
 
+def _placed(spark: SparkSession, base: str) -> DataFrame:
+    none = spark.createDataFrame([], "set_id long, dims int")
+    return PointStream(spark, none, pd.DataFrame(), base, "1970-01-01", dt.timedelta(0)).placed()
+
+
 def too_late_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Rows that landed after their chunk's round had run, per set and chunk."""
-    if not path_exists(spark, f"{base}/too_late"):
-        return spark.createDataFrame([], "set_id long, chunk_name string, n_rows long")
-    return (spark.read.parquet(f"{base}/too_late").groupBy("set_id", "chunk_name")
-            .agg(F.sum("n_rows").cast("long").alias("n_rows")))
+    """Rows that arrived after their chunk's round had run, with the round that took them in.
+
+    ``round_no`` is null for corrections of points whose round had run.
+    """
+    return _placed(spark, base).where(_chunk_week() < F.col("due")).select(
+        "set_id", "point_id", "chunk_name", "arrived_at", F.when(F.col("week") >= F.col("due"), F.col("week")).alias("round_no"))
+
+
+def corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that arrived after the round of their point had run, with that round."""
+    return _placed(spark, base).where("week < due").select(
+        "set_id", "point_id", "chunk_name", "arrived_at", "coords", "truth", F.col("week").alias("round_no"))
