@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -32,6 +33,8 @@ def _cell(v):
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_cell(x) for x in v)
+    if type(v) is datetime.date:
+        v = pd.Timestamp(v)
     if isinstance(v, (pd.Timestamp,)):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
