@@ -1,9 +1,10 @@
 """Quality rules: counts per text, and how far its make-up lies from its language's.
 
 Every language of the corpus gets a reference: the shares of character
-classes and of its commonest words over all its texts.  A text is kept when
-the Jensen-Shannon distance of its own shares to the nearest reference stays
-within a limit.  Short texts have noisy shares, so the limit widens for them
+classes and of its common words over all its texts.  A word is common if it
+makes up 0.4 % or more of a language's words, so a language has 250 at most.  A
+text is kept when, for some language, the Jensen-Shannon distances of its own
+shares to both stay within their limits.  Short texts have noisy shares, so the limit widens for them
 and texts under ``min_words`` are not judged by it.
 
 A null text counts as empty and fails the base rules.  Texts without a
@@ -14,6 +15,7 @@ equal results; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkclust.llm.set_join import save
 from chunkclust.llm.text import SpanHasher, documents, shingles, slices, utf8, word_bounds
 
 SYMBOLS = b"#*$%&|<>"
@@ -45,74 +48,49 @@ def _class_counts(data: np.ndarray, off: np.ndarray) -> np.ndarray:
     return np.bincount(owner[whole] + kind[whole], minlength=n * len(CLASSES)).reshape(n, len(CLASSES))
 
 
-def _word_ids(data, off, common: np.ndarray):
-    """Hash of each word, each text's offset, and the rank of each word in ``common`` (its size if absent)."""
-    starts, ends, words = word_bounds(data, off)
-    h = SpanHasher(data)(starts, ends)
-    order = np.argsort(common)
-    at = np.searchsorted(common[order], h) if len(common) else np.zeros(len(h), np.int64)
-    at = np.minimum(at, max(len(common) - 1, 0))
-    rank = np.where(common[order][at] == h, order[at], len(common)) if len(common) else at
-    return h, words, rank, starts, ends
+class Reference(NamedTuple):
+    """Make-up of a language: counts of character classes and of common words; all other words count last."""
 
+    classes: np.ndarray
+    words: np.ndarray  # ascending hashes
+    counts: np.ndarray
 
-def common_words(docs: DataFrame, share: float = 0.004) -> np.ndarray:
-    """Hashes of the words that make up ``share`` or more of the words of some language.
-
-    A word with that share overall has it in one slice of the texts at
-    least, so each slice names its own candidates and no full word count is
-    shuffled; candidates are then counted exactly over all texts.
-    """
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = set()
-            for part in slices(batch, limit=8 << 20):
-                data, off = utf8(part.column("text"))
-                starts, ends, words = word_bounds(data, off)
-                h = SpanHasher(data)(starts, ends)
-                codes = pc.fill_null(part.column("lang"), "").dictionary_encode().indices.to_numpy()
-                code = np.repeat(codes, np.diff(words))
-                for c in np.unique(code):
-                    values, n = np.unique(h[code == c], return_counts=True)
-                    found.update(values[n >= np.maximum(2, share * n.sum())].tolist())
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(sorted(found), np.uint64).view(np.int64))], ["word"])
+def language_references(docs: DataFrame, share: float = 0.004) -> dict[str, Reference]:
+    """References of all languages of (text, lang), counted over whole texts.
 
-    rows = docs.select("text", "lang").mapInArrow(candidates, "word long").groupBy("word").count()
-    # Words that few slices name are topic words; the cut keeps the list bounded at any corpus size.
-    top = rows.orderBy(F.desc("count"), "word").limit(4096).collect()
-    return np.array(sorted(r.word for r in top), np.int64).view(np.uint64)
-
-
-def language_references(docs: DataFrame, common: np.ndarray, max_languages: int = 200) -> dict[str, np.ndarray]:
-    """Counts of character classes and common words over all texts of each language."""
-    width = len(CLASSES) + len(common) + 1
+    Words are counted per batch before they are shuffled.  Only the common
+    words of each language, ``1 / share`` at most, come to the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch.filter(pc.is_valid(batch.column("lang")))):
+            for part in slices(batch.filter(pc.is_valid(batch.column("lang"))), limit=8 << 20):
                 data, off = utf8(part.column("text"))
-                _, words, rank, *_ = _word_ids(data, off, common)
+                starts, ends, words = word_bounds(data, off)
+                h, classes = SpanHasher(data)(starts, ends), _class_counts(data, off)
                 lang = part.column("lang").dictionary_encode()
-                code, names = lang.indices.to_numpy(), lang.dictionary.to_pylist()
-                classes = _class_counts(data, off)
-                ranks = _hist(np.repeat(code, np.diff(words)), rank, len(names), len(common) + 1)
-                for c, name in enumerate(names):
-                    row = np.concatenate((classes[code == c].sum(axis=0), ranks[c]))
-                    total[name] = total.get(name, 0) + row
-        for name, row in total.items():
-            at = np.flatnonzero(row)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array(at), pa.array(row[at])],
-                                             ["lang", "at", "n"])
-
-    sums = docs.select("text", "lang").mapInArrow(count, "lang string, at long, n long").groupBy("lang", "at") \
-        .agg(F.sum("n").alias("n"))
-    by_lang = sums.groupBy("lang").agg(F.sum("n").alias("total"), F.collect_list(F.struct("at", "n")).alias("bins"))
+                code = lang.indices.to_numpy()
+                for c, name in enumerate(lang.dictionary.to_pylist()):
+                    found, n = np.unique(h[np.repeat(code == c, np.diff(words))], return_counts=True)
+                    rows = (("class", np.arange(len(CLASSES)), classes[code == c].sum(axis=0)), ("word", found.view(np.int64), n), ("all", [0], [n.sum()]))
+                    for kind, item, times in rows:
+                        yield pa.RecordBatch.from_arrays([pa.array([name] * len(item), pa.string()), pa.array([kind] * len(item), pa.string()),
+                                                          pa.array(item, pa.int64()), pa.array(times, pa.int64())], ["lang", "kind", "item", "n"])
+
+    counts = docs.select("text", "lang").mapInArrow(count, "lang string, kind string, item long, n long") \
+        .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
+    counts = save(counts, "language-counts")
+    total = counts.where("kind = 'all'").select("lang", F.col("n").alias("total"))
+    found: dict[str, dict[str, dict[int, int]]] = {}
+    for r in counts.join(total, "lang").where((F.col("kind") != "word") | (F.col("n") >= share * F.col("total"))).collect():
+        found.setdefault(r.lang, {}).setdefault(r.kind, {})[r["item"]] = r.n
     out = {}
-    for r in by_lang.orderBy(F.desc("total"), "lang").limit(max_languages).collect():
-        out[r.lang] = np.zeros(width)
-        out[r.lang][[b["at"] for b in r.bins]] = [b["n"] for b in r.bins]
+    for lang, kinds in sorted(found.items()):
+        words = np.array(list(kinds.get("word", {})), np.int64).view(np.uint64)
+        n = np.array(list(kinds.get("word", {}).values()), np.int64)
+        order = np.argsort(words)
+        out[lang] = Reference(np.array([kinds["class"][i] for i in range(len(CLASSES))]), words[order], np.append(n[order], kinds["all"][0] - n.sum()))
     return out
 
 
@@ -156,41 +134,55 @@ def _repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def measure(texts: pa.Array, common: np.ndarray, references: list[np.ndarray]) -> dict[str, np.ndarray]:
-    """Counts of every text and its distance to the nearest language reference, for characters and for words."""
+def _nearest(classes: np.ndarray, h: np.ndarray, owner: np.ndarray, references: list[Reference],
+             limits: tuple[float, float]) -> tuple[np.ndarray, np.ndarray]:
+    """Distances of characters and words to the one reference that keeps best within both limits."""
+    rows = len(classes)
+    best = np.zeros((2, rows)) if not references else np.full((2, rows), np.inf)
+    common = np.unique(np.concatenate([r.words for r in references])) if references else np.zeros(0, np.uint64)
+    at = np.searchsorted(common, h)
+    at[np.append(common, np.uint64(0))[at] != h] = len(common)
+    limit = np.array(limits)[:, None]
+    for r in references:
+        rank = np.full(len(common) + 1, len(r.words))
+        rank[np.searchsorted(common, r.words)] = np.arange(len(r.words))
+        found = np.stack((_distance(classes, r.classes), _distance(_hist(owner, rank[at], rows, len(r.words) + 1), r.counts)))
+        best = np.where((found - limit).max(axis=0) < (best - limit).max(axis=0), found, best)
+    return best[0], best[1]
+
+
+def measure(texts: pa.Array, references: list[Reference], limits: tuple[float, float] = (0.15, 0.4)) -> dict[str, np.ndarray]:
+    """Counts of every text and its distances to the nearest language reference, for characters and for words."""
     data, off = utf8(texts)
-    h, words, rank, starts, ends = _word_ids(data, off, common)
+    starts, ends, words = word_bounds(data, off)
+    h = SpanHasher(data)(starts, ends)
     n = np.diff(words)
     point = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
     chars = np.concatenate(([0], np.cumsum(point[ends] - point[starts])))
     symbol = np.zeros(256, bool)
     symbol[list(SYMBOLS)] = True
     signs = np.concatenate(([0], np.cumsum(symbol[data])))
-    classes = _class_counts(data, off)
-    ranks = _hist(np.repeat(np.arange(len(n)), n), rank, len(n), len(common) + 1)
-    k = len(CLASSES)
-    by_class = np.min([_distance(classes, r[:k]) for r in references], axis=0) if references else np.zeros(len(n))
-    by_word = np.min([_distance(ranks, r[k:]) for r in references], axis=0) if references else np.zeros(len(n))
+    by_class, by_word = _nearest(_class_counts(data, off), h, np.repeat(np.arange(len(n)), n), references, limits)
     return {"n_words": n, "word_chars": chars[words[1:]] - chars[words[:-1]], "n_symbols": signs[off[1:]] - signs[off[:-1]],
             "n_dup_lines": np.array([_repeated_lines(t) for t in texts.to_pylist()], np.int64),
             "n_repeat_words": _repeated(h, words), "class_distance": by_class, "word_distance": by_word}
 
 
-def score_quality(docs: DataFrame, common: np.ndarray, references: dict[str, np.ndarray], min_words: int = 50,
+def score_quality(docs: DataFrame, references: dict[str, Reference], min_words: int = 50,
                   max_class_distance: float = 0.15, max_word_distance: float = 0.4) -> DataFrame:
     """Counts, distances and verdict of every (doc_id, text) row.
 
     The limits hold for long texts and widen by ``1 / sqrt(n_words)``, the
     size of the sampling noise in a histogram of that many words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((common, list(references.values())))
+    shared = docs.sparkSession.sparkContext.broadcast(list(references.values()))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     names = ["doc_id", *counts, "base_failed", "kept", "class_distance", "word_distance"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                m = measure(part.column("text"), *shared.value)
+                m = measure(part.column("text"), shared.value, (max_class_distance, max_word_distance))
                 n = m["n_words"]
                 failed = (n < 20) | (100 * m["n_repeat_words"] > 30 * n)
                 slack = 1 / np.sqrt(np.maximum(n, 1))
@@ -208,5 +200,4 @@ def score_quality(docs: DataFrame, common: np.ndarray, references: dict[str, np.
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document, against references of the whole corpus."""
     docs = documents(spark, folder, "doc_id", "text", "lang")
-    common = common_words(docs)
-    return score_quality(docs, common, language_references(docs, common))
+    return score_quality(docs, language_references(docs))

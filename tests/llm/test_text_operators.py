@@ -87,18 +87,13 @@ def test_line_dedup_equals_all_pairs(spark, copies):
 def test_odd_rows_and_empty_tables(spark):
     odd, none = frame(spark, ODD), frame(spark, [])
     for run in (shingle_join.similar_documents, line_dedup.dedup_lines, lambda d: fingerprints.edited_fingerprints(d, 4),
-                lambda d: personal_data.find_personal_data(d, personal_data.train_tagger()), lambda d: quality.score_quality(d, *_no_reference()),
+                lambda d: personal_data.find_personal_data(d, personal_data.train_tagger()), lambda d: quality.score_quality(d, {}),
                 lambda d: language_id.identify(d, language_id.train(d.selectExpr("doc_id", "text", "'en' lang")))):
         assert run(odd).count() == len(ODD)
         assert run(none).count() == 0
     assert licenses.scan_licenses(odd).count() == licenses.scan_licenses(none).count() == 0
 
 
-def _no_reference():
-    import numpy as np
-    return np.zeros(0, np.uint64), {}
-
-
 def test_fingerprints_follow_the_next_document(spark):
     rows = [(i, " ".join(prose(i % 7, 40 + i))) for i in range(30)]
     got = {r.doc_id: r for r in fingerprints.edited_fingerprints(frame(spark, rows), 4).collect()}
@@ -146,11 +141,28 @@ def test_mix_meets_its_targets(spark):
 
 def test_quality_counts(spark):
     text = "a b c d e f g h\nx #1\na b c d e f g h\nx #1"
-    m = quality.measure(__import__("pyarrow").array([text]), _no_reference()[0], [])
+    m = quality.measure(__import__("pyarrow").array([text]), [])
     assert [int(m[k][0]) for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines")] == [20, 22, 2, 2]
     assert m["n_repeat_words"][0] == 20
 
 
+def test_language_references_are_exact_for_rare_languages(spark):
+    """Common words equal a plain count, also of a language with one text among many, and gibberish in its letters goes."""
+    rows = [(i, " ".join(f"{'abcd'[j % 4]}{i % 5}" if j % 2 else f"t{i}x{j}" for j in range(120)), f"l{i % 5}") for i in range(100)]
+    rows += [(100, "uno dos tres " * 40 + "solo", "rare"), (101, None, "rare"), (102, "no language", None), (103, "", "empty")]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
+    found = quality.language_references(docs)
+    assert set(found) == {f"l{i}" for i in range(5)} | {"rare", "empty"}
+    for lang, reference in found.items():
+        count = Counter(w for _, text, of in rows if of == lang for w in words_of(text))
+        common = sorted(n for n in count.values() if n >= 0.004 * sum(count.values()))
+        assert sorted(reference.counts[:-1]) == common and reference.counts.sum() == sum(count.values())
+        assert reference.classes.sum() == sum(len(text or "") for _, text, of in rows if of == lang)
+    new = [(1, " ".join(["uno dos tres"] * 9 + prose(1, 3))), (2, " ".join(f"{a}{b}{c}" for a in "unod" for b in "strs" for c in "eioa"))]
+    kept = {r.doc_id: (r.base_failed, r.word_distance) for r in quality.score_quality(frame(spark, new), found).collect()}
+    assert kept[1][1] < 0.4 < kept[2][1]
+
+
 def test_wrapper_and_main_text():
     page = ("<html><body><nav><ul><li>Home<li>News</ul></nav><div class='cookie-notice'>We use</div><article><h1>A &amp; B</h1>"
             "<p>One <b>two<br>three<p>Four</article><div id=comments><p>Nice</div><footer>(c)</footer>")
