@@ -83,7 +83,8 @@ def language_references(docs: DataFrame, share: float = 0.004) -> dict[str, Refe
     counts = save(counts, "language-counts")
     total = counts.where("kind = 'all'").select("lang", F.col("n").alias("total"))
     found: dict[str, dict[str, dict[int, int]]] = {}
-    for r in counts.join(total, "lang").where((F.col("kind") != "word") | (F.col("n") >= share * F.col("total"))).collect():
+    # One row per language, so no language's words meet in one task.
+    for r in counts.join(F.broadcast(total), "lang").where((F.col("kind") != "word") | (F.col("n") >= share * F.col("total"))).collect():
         found.setdefault(r.lang, {}).setdefault(r.kind, {})[r["item"]] = r.n
     out = {}
     for lang, kinds in sorted(found.items()):
