@@ -92,26 +92,59 @@ class ChainCRF:
         return _normalised(forward * backward)
 
     def viterbi(self, emissions: np.ndarray, off: np.ndarray) -> np.ndarray:
-        """Most likely label sequence of every text; texts advance side by side."""
-        n = np.diff(off)
-        order = np.argsort(-n, kind="stable")
-        longest = n[order[0]] if len(order) else 0
-        alive = np.searchsorted(-n[order], -np.arange(longest), side="left")
-        best = np.zeros((len(n), len(self.labels)))
-        back = np.zeros(emissions.shape, np.int16)
-        for t in range(longest):
-            rows = order[:alive[t]]
-            at = off[rows] + t
-            scores = best[rows][:, :, None] + self.transitions * (t > 0)
-            back[at] = scores.argmax(axis=1)
-            best[rows] = scores.max(axis=1) + emissions[at]
+        """Most likely label sequence of every text.
+
+        Texts are cut into blocks of words as in ``messages``.  All blocks find
+        their best paths from every label to every label side by side; only the
+        labels at the cuts are settled block by block.
+        """
+        k, n = len(self.labels), np.diff(off)
         path = np.zeros(len(emissions), np.int16)
-        label = best.argmax(axis=1)
-        for t in range(longest - 1, -1, -1):
-            rows = order[:alive[t]]
-            at = off[rows] + t
-            path[at] = label[rows]
-            label[rows] = back[at, label[rows]]
+        blocks = -(-n // _BLOCK)
+        if not blocks.sum():
+            return path
+        first = np.cumsum(blocks) - blocks
+        inner = np.arange(blocks.sum()) - np.repeat(first, blocks)
+        at = (np.repeat(off[:-1], blocks) + inner * _BLOCK)[:, None] + np.arange(_BLOCK)
+        real = at < np.repeat(off[1:], blocks)[:, None]
+        at = np.where(real, at, 0)
+        rows = np.arange(len(at))
+
+        # Best score of a block from the label before it (first axis) to its last label; a text's first word follows none.
+        score = np.where(np.eye(k, dtype=bool), 0, -np.inf).astype(np.float32)[:, :, None].repeat(len(at), axis=2)
+        back = np.zeros((_BLOCK, k, k, len(at)), np.int8)
+        follows = np.ones((_BLOCK, len(at)), np.float32)
+        follows[0, inner == 0] = 0
+        change = self.transitions.astype(np.float32)
+        for t in range(_BLOCK):
+            some = slice(None) if real[:, t].all() else np.flatnonzero(real[:, t])
+            held, gain = score[:, :, some].copy(), emissions[at[some, t]].T
+            for b in range(k):
+                top, source = held[:, 0] + change[0, b] * follows[t, some], np.zeros(held[:, 0].shape, np.int8)
+                for a in range(1, k):
+                    other = held[:, a] + change[a, b] * follows[t, some]
+                    np.copyto(source, a, where=other > top)
+                    np.maximum(top, other, out=top)
+                score[:, b, some] = top + gain[b]
+                back[t, :, b, some] = source if isinstance(some, slice) else source.T
+        score = score.transpose(2, 0, 1)
+
+        order = np.argsort(-blocks, kind="stable")
+        alive = np.searchsorted(-blocks[order], -np.arange(blocks.max()), side="left")
+        best, before = np.zeros((len(n), k)), np.zeros((len(at), k), np.int8)
+        for j in range(blocks.max()):
+            texts = order[:alive[j]]
+            steps = best[texts][:, :, None] + score[first[texts] + j]
+            before[first[texts] + j], best[texts] = steps.argmax(axis=1), steps.max(axis=1)
+        last, label = np.zeros(len(at), np.int64), best.argmax(axis=1)
+        for j in range(blocks.max() - 1, -1, -1):
+            texts = order[:alive[j]]
+            last[first[texts] + j] = label[texts]
+            label[texts] = before[first[texts] + j, label[texts]]
+        enter = before[rows, last]
+        for t in range(_BLOCK - 1, -1, -1):
+            path[at[real[:, t], t]] = last[real[:, t]]
+            last = np.where(real[:, t], back[t, enter, last, rows], last)
         return path
 
     def fit(self, groups: Groups, truth: np.ndarray, off: np.ndarray, epochs: int = 40, rate: float = 0.3,

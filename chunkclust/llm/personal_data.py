@@ -1,8 +1,8 @@
 """Personal data in texts: exact patterns, and a tagger for what they miss.
 
 Patterns find emails, IP addresses, payment cards and phone numbers.  A
-linear-chain conditional random field over word shapes then tags the
-surroundings of every digit and at sign, and adds spans in other spellings:
+linear-chain conditional random field over word shapes then tags every word
+of every text, and adds spans in other spellings:
 phone numbers without a country code, written-out email addresses, cards with
 unusual grouping.  It is trained from a small labelled table.
 
@@ -16,6 +16,9 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase, digits
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,8 @@ contact {email|li.wei(at)example.net} for the list
 her address is {email|kim_89 at example dot com} since May
 the old form {email|no.reply@example.com} still works
 ask {email|ana@localhost} about the logs
+write to {email|jane at example dot com} for help
+reach {email|peter.long at mail dot example dot net} about it
 Call {phone|(212) 555-0147} after six
 phone {phone|555-0182} and ask for Mary
 tel. {phone|020 7946 0958} in the evening
@@ -69,17 +74,23 @@ score 3-2 after 90 minutes
 item 0815 at row 17 of 200
 la page 14 du tome 2 en 1875
 Seite 21 bis 35 im Jahr 1910
+look at the dot on the map and at the line
+they laughed at him. Then all was quiet at last.
+of&&& the,%%% end.*** at%%% it!! a$$$ to###
 """.strip().split("\n")
 
 _WORD = re.compile(WORD)
-_TRIGGER = re.compile(r"[0-9@]|[(\[{]at[)\]}]", re.I)
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_REACH = 3
+_SPELLED = re.compile(r"[\w.%+-]+\s*(@|[(\[{]\s*at\s*[)\]}]|\sat\s)\s*[\w-]+(\s*(\.|[(\[{]\s*dot\s*[)\]}]|\sdot\s)\s*[\w-]+)+", re.I)
+_SIGN = re.compile(r"[^A-Za-z0-9]")
+_RUN = re.compile(r"([xX])\1+")
+_CLASSES = {ord(c): to for chars, to in ((ascii_lowercase, "x"), (ascii_uppercase, "X"), (digits, "9")) for c in chars}
+_EDGE = ".,;:!?\"'<>|*$%&#="
 
 
 def passes_luhn(digits: str) -> bool:
@@ -117,23 +128,47 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _shape(word: str) -> str:
-    return re.sub(r"[a-z]+", "x", re.sub(r"[A-Z]+", "X", re.sub(r"[0-9]", "9", word[:40])))
+    return _RUN.sub(r"\1", word[:40].translate(_CLASSES))
+
+
+@lru_cache(maxsize=1 << 17)
+def _word_keys(word: str) -> bytes:
+    """Hashes of a word's shape, its short shape, the plain word, and its digits and signs."""
+    shape, n, signs = _shape(word), 0, ""
+    if not (word.isascii() and word.isalpha()):
+        n, signs = len(_digits(word)), "".join(sorted(set(_SIGN.findall(word))))
+    keys = shape, re.sub(r"9+", "9", shape) if n else shape, "" if n else word.lower()[:40], str(n), f"{signs}|{min(n, 9)}"
+    return pack("=5I", *(zlib.crc32(k.encode("utf-8", "replace")) for k in keys))
 
 
 def _features(sentences: list[list[str]], bits: int) -> tuple[Groups, np.ndarray]:
     """Shapes of a word and its neighbours, the plain neighbours, and its digits and signs."""
-    rows = []
-    for words in sentences:
-        shape = ["", "", *map(_shape, words), "", ""]
-        low = ["", *(w.lower()[:40] if not _DIGIT.search(w) else "" for w in words), ""]
-        for i, w in enumerate(words):
-            s, before, after = shape[i + 2], shape[i + 1], shape[i + 3]
-            short = re.sub(r"9+", "9", s)
-            keys = (f"s{s}", f"c{short}", f"p{before}|{short}", f"n{short}|{after}", f"2{before}|{s}|{after}", f"w{low[i + 1]}",
-                    f"q{low[i]}|{short}", f"r{low[i + 2]}|{short}", f"d{len(_digits(w))}", f"m{''.join(sorted(set(re.findall(r'[^A-Za-z0-9]', w))))}|{min(len(_digits(w)), 9)}")
-            rows.append([zlib.crc32(k.encode()) >> (32 - bits) for k in keys])
-    ids = np.array(rows, np.int64).reshape(-1, 10)
-    return [(ids[:, j], None) for j in range(10)], np.concatenate(([0], np.cumsum([len(s) for s in sentences]))).astype(np.int64)
+    off = np.concatenate(([0], np.cumsum([len(s) for s in sentences]))).astype(np.int64)
+    keys = np.frombuffer(b"".join([_word_keys(w) for s in sentences for w in s]), np.uint32).reshape(-1, 5).astype(np.uint64)
+    shape, short, plain, digits, signs = np.ascontiguousarray(keys.T)
+    inner = off[(off > 0) & (off < len(keys))]
+
+    def neighbour(values: np.ndarray, step: int) -> np.ndarray:
+        out = np.zeros_like(values)
+        if step < 0:
+            out[1:] = values[:-1]
+            out[inner] = 0
+        else:
+            out[:-1] = values[1:]
+            out[inner - 1] = 0
+        return out
+
+    before, after = neighbour(shape, -1), neighbour(shape, 1)
+    features = ((shape,), (short,), (before, short), (short, after), (before, shape, after), (plain,),
+                (neighbour(plain, -1), short), (neighbour(plain, 1), short), (digits,), (signs,))
+    groups: Groups = []
+    for i, parts in enumerate(features, 1):
+        h = np.full(len(keys), i, np.uint64)
+        for part in parts:
+            h = (h ^ part) * np.uint64(0x9E3779B97F4A7C15)
+            h ^= h >> np.uint64(32)
+        groups.append(((h * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64), None))
+    return groups, off
 
 
 def train_tagger(examples: list[str] = EXAMPLES) -> ChainCRF:
@@ -154,46 +189,30 @@ def train_tagger(examples: list[str] = EXAMPLES) -> ChainCRF:
 
 def _plausible(kind: str, found: str) -> bool:
     d = _digits(found)
-    return {"email": bool(re.search(r"@|\bat\b", found, re.I)) and bool(re.search(r"\.|\bdot\b", found, re.I)),
+    return {"email": bool(_SPELLED.fullmatch(found)),
             "ip": len(d) >= 4 and all(int(p[:4]) < 256 for p in re.findall(r"[0-9]+", found)[:4]) and len(re.findall(r"[0-9]+", found)) >= 4,
             "card": 13 <= len(d) <= 19 and passes_luhn(d),
             "phone": 7 <= len(d) <= 15 and bool(re.search(r"[0-9][^0-9]+[0-9]", found))}[kind]
 
 
 def tagged_spans(model: ChainCRF, texts: list[str]) -> list[list[Span]]:
-    """Spans that the tagger finds in each text, in the words around digits and at signs."""
-    places, sentences = [], []
-    for i, text in enumerate(texts):
-        if not _TRIGGER.search(text):
-            continue
+    """Spans that the tagger finds in each text; it reads every word."""
+    groups, off = _features([_WORD.findall(text) for text in texts], model.bits)
+    path = model.viterbi(model.emissions(groups), off)
+    out: list[list[Span]] = [[] for _ in texts]
+    tagged = np.concatenate(([0], np.cumsum(path > 0)))
+    for i in np.flatnonzero(tagged[off[1:]] > tagged[off[:-1]]):
+        text, labels = texts[i], path[off[i]:off[i + 1]]
         words = [m.span() for m in _WORD.finditer(text)]
-        until = -1
-        for j, (a, b) in enumerate(words):
-            if not _TRIGGER.search(text, a, b):
+        cuts = np.flatnonzero(np.diff(labels, prepend=-1, append=-1))
+        for j, k in zip(cuts, cuts[1:]):
+            if not labels[j]:
                 continue
-            if until < 0 or j - _REACH > until:
-                places.append((i, []))
-            places[-1][1].extend(words[max(until + 1, j - _REACH):j + _REACH + 1])
-            until = min(j + _REACH, len(words) - 1)
-    out: list[list[Span]] = [[] for _ in texts]
-    if not places:
-        return out
-    sentences = [[texts[i][a:b] for a, b in words] for i, words in places]
-    groups, off = _features(sentences, model.bits)
-    path = model.viterbi(model.emissions(groups).astype(float), off)
-    for (i, words), start in zip(places, off):
-        j = 0
-        while j < len(words):
-            label, k = path[start + j], j + 1
-            while k < len(words) and path[start + k] == label:
-                k += 1
-            if label:
-                a, b = words[j][0], words[k - 1][1]
-                found = texts[i][a:b]
-                a, b = a + len(found) - len(found.lstrip(".,;:!?\"'<>|*$%&#=")), b - len(found) + len(found.rstrip(".,;:!?\"'<>|*$%&#="))
-                if a < b and _plausible(model.labels[label], texts[i][a:b]):
-                    out[i].append((model.labels[label], a, b))
-            j = k
+            a, b = words[j][0], words[k - 1][1]
+            found = text[a:b]
+            a, b = a + len(found) - len(found.lstrip(_EDGE)), b - len(found) + len(found.rstrip(_EDGE))
+            if a < b and _plausible(model.labels[labels[j]], text[a:b]):
+                out[i].append((model.labels[labels[j]], a, b))
     return out
 
 

@@ -4,9 +4,10 @@ import html
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from chunkclust.llm import (fingerprints, html_text, language_id, licenses, line_dedup, mixing, packing, personal_data, quality,
+from chunkclust.llm import (crf, fingerprints, html_text, language_id, licenses, line_dedup, mixing, packing, personal_data, quality,
                             shingle_join)
 
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "one"), (4, "one"), (None, "two words"), (5, "long " * 30_000)]
@@ -114,6 +115,34 @@ def test_patterns_and_tagger():
     assert [[k for k, *_ in f] for f in found] == [["phone"], [], []]
 
 
+def test_tagger_reads_every_word():
+    # A made-up address without any digit or at sign, far from the start of the text.
+    text = " ".join(prose(3, 50)).translate({ord(c): "k" for c in "0123456789"}) + " write to jane at example dot com for help"
+    [found] = personal_data.tagged_spans(personal_data.train_tagger(), [text])
+    assert [(k, text[a:b]) for k, a, b in found] == [("email", "jane at example dot com")]
+
+
+def test_best_path_of_long_and_short_texts():
+    model = crf.ChainCRF(["", "a", "b"])
+    rng = np.random.default_rng(2)
+    model.transitions = rng.normal(0, 1, (3, 3))
+    off = np.array([0, 0, 1, 33, 65, 300])
+    emissions = rng.normal(0, 1, (300, 3))
+    want = []
+    for a, b in zip(off, off[1:]):
+        best, back = np.zeros(3), []
+        for t in range(a, b):
+            steps = best[:, None] + model.transitions * (t > a)
+            back.append(steps.argmax(axis=0))
+            best = steps.max(axis=0) + emissions[t]
+        label, path = best.argmax(), []
+        for step in back[::-1]:
+            path.append(int(label))
+            label = step[label]
+        want += path[::-1]
+    assert model.viterbi(emissions, off).tolist() == want
+
+
 def test_packing_keeps_every_word(spark):
     sizes = [(i, (i * 37) % 900) for i in range(500)] + [(900, 20_000), (901, None)]
     rows = packing.pack_documents(frame(spark, sizes, "doc_id long, size long")).collect()
