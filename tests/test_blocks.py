@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from chunkclust.operators.blocks import PointBlocks, _forecast, distances, random_order
+from chunkclust.operators.blocks import PointBlocks, _forecast, _scores, distances, random_order
 
 SCHEMA = "gid long, point_id long, coords array<double>"
 
@@ -38,6 +38,18 @@ def test_forecast_picks_equal_one_by_one(blocks, points):
     assert [ids.tolist() for ids, _ in found] == [one_by_one(points[g], i, m) for g, i, _, m in starts]
 
 
+def test_copies_take_no_more_passes(spark, points, monkeypatch):
+    passes = []
+    monkeypatch.setattr("chunkclust.operators.blocks._scores", lambda wanted: passes.append(copies) or _scores(wanted))
+    found = {}
+    for copies in (1, 12):
+        rows = [(2, i + 1000 * n, c) for n in range(copies) for i, c in enumerate(points[2].tolist())]
+        b = PointBlocks(spark.createDataFrame(rows, SCHEMA).repartition(4))
+        found[copies] = b.farthest([(2, 3, points[2][3], 25)], [(np.zeros(0, np.int64), np.zeros((0, 2)))])[0][0].tolist()
+        b.release()
+    assert found[1] == found[12] and passes.count(12) == passes.count(1)
+
+
 def test_forecast_follows_the_known_points():
     x = np.array([[0.0], [10.0], [4.0], [10.0]])
     assert _forecast([x[0]], dict(enumerate(x)), 4).tolist() == [[10.0], [4.0]]
