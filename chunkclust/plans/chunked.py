@@ -12,7 +12,7 @@ nearest DS.  A cluster is only a summary, so points are never kept.
 Execution:
 
 * all runs advance together, round by round; one routing job per round
-  serves every run (the runs' summaries are one broadcast row per run);
+  serves every run (the runs' summaries go to every task);
 * within a round the model is frozen while the chunk is routed (optionally
   per sub-batch), so results do not depend on row order or partitioning;
 * every round is also published as if it were the last: its mini-clusters are
@@ -39,9 +39,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkclust.functions.vectors import nearest_gated
 from chunkclust.operators.kmeans import KMeansSpec, fit_kmeans
 from chunkclust.operators.model import Clusters, Summary, fold, merge_close
+from chunkclust.operators.routing import Gate, route, routed_summaries
 from chunkclust.operators.sample import smallest_by_hash
 from chunkclust.operators.summary import SUMMARY, SUMMARY_TYPES, summarize
 from chunkclust.session import checkpoint_root, path_exists
@@ -52,8 +52,6 @@ RUN_COLUMNS = ["run_id", "set_id", "dims", "k", "large_k", "max_iter", "init", "
 #: Clusters of a round.  Stages: as started, routed, merged, final (what the next round takes up) and
 #: ended (had it been the last).  A row of kind RS holds the number of retained points.
 MODEL_SCHEMA = f"run_id long, round_id int, stage string, set_kind string, cluster_id int, {SUMMARY_TYPES}"
-_GATE = "array<struct<cid:int,c:array<double>,s:array<double>>>"
-ROUTE_MODEL_SCHEMA = f"run_id long, thr double, ds {_GATE}, cs {_GATE}"
 _POINT = "run_id long, point_id long, coords array<double>"
 
 
@@ -141,12 +139,8 @@ class ChunkedJob:
     def _thr(self, run: int) -> float:
         return float(self.runs.loc[run, "alpha"]) * math.sqrt(float(self.runs.loc[run, "dims"]))
 
-    def _route_model(self, ids) -> DataFrame:
-        def pack(clusters: Clusters) -> list:
-            return [(c, s.centroid.tolist(), s.sd.tolist()) for c, s in sorted(clusters.items())]
-
-        rows = [(int(run), self._thr(run), pack(self.m.ds.get(run, {})), pack(self.m.cs.get(run, {}))) for run in ids]
-        return F.broadcast(self.spark.createDataFrame(rows, ROUTE_MODEL_SCHEMA))
+    def _route_model(self, ids) -> dict:
+        return {int(run): tuple(Gate.of(of.get(run, {}), self._thr(run), self.options.equal_only) for of in (self.m.ds, self.m.cs)) for run in ids}
 
     def _model_rows(self, r: int, stage: str, ids, ds: dict | None = None) -> list:
         """Rows of a stage; with ``ds``, of these discard clusters alone."""
@@ -192,23 +186,15 @@ class ChunkedJob:
 
     def _route(self, r: int, pts: DataFrame, ids):
         """Routes ``pts`` (run_id, point_id, coords) against the frozen model, then updates it."""
-        j = pts.join(self._route_model(ids), "run_id")
-        d, c = (nearest_gated(F.col("coords"), F.col(kind), F.col("thr"), self.options.equal_only) for kind in ("ds", "cs"))
-        routed = (j.withColumn("_d", d).withColumn("_c", F.when(F.col("_d").isNull(), c))
-                  .select("run_id", "point_id", "coords", F.lit(r).alias("round_id"),
-                          F.when(F.col("_d").isNotNull(), "DS").when(F.col("_c").isNotNull(), "CS")
-                          .otherwise("RS").alias("set_kind"),
-                          F.coalesce(F.col("_d.cid"), F.col("_c.cid")).alias("cluster_id"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-        self._write(routed.withColumn("coords", F.when(F.col("set_kind") == "RS", F.col("coords"))), r, "routes")
-        for x in summarize(routed, ["run_id", "set_kind", "cluster_id"]).toPandas().itertuples():
+        model = self._route_model(ids)
+        self._write(route(pts, model).withColumn("round_id", F.lit(r)), r, "routes")
+        for x in routed_summaries(pts, model).toPandas().itertuples():
             run = int(x.run_id)
             if x.set_kind == "RS":
                 self.m.rs[run] = self.m.rs.get(run, 0) + int(x.n)
             else:
                 clusters = self.m.ds[run] if x.set_kind == "DS" else self.m.cs[run]
                 clusters[int(x.cluster_id)] += Summary.of(x)
-        routed.unpersist()
 
     def _route_round(self, r: int, pts: DataFrame, ids):
         m = max(1, int(self.options.sub_batches))

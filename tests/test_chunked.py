@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chunkclust.plans import common
 from chunkclust.plans import chunked_queries as cq
 from chunkclust.plans.chunked import RUN_COLUMNS, ChunkedJob, ChunkedOptions
 from chunkclust.sources.accepted import accepted_points, chunk_rounds, with_rounds
@@ -189,3 +190,10 @@ def test_cluster_of_equal_points_takes_only_equal_points(spark, tmp_path):
         spark.createDataFrame(still[["round_id", "set_kind", "cluster_id"]]), ["round_id", "set_kind", "cluster_id"])
     assert [tuple(r.coords) for r in joined.select("coords").distinct().collect()] == [(5.0, 5.0)]
     assert res.retained().where("point_id >= 1000").count() == 5
+
+
+def test_accepted_points_are_resolved_once(spark, folder, monkeypatch):
+    n = accepted_points(spark, folder).count()
+    assert common.stored_points(spark, folder).count() == n
+    monkeypatch.setattr(common, "accepted_points", None)
+    assert common.stored_points(spark, folder).count() == n
