@@ -2,18 +2,19 @@
 
 ``fitted_chunked`` runs every valid chunked run of a folder in one
 :class:`~chunkclust.plans.chunked.ChunkedJob` (memoised per input files); the
-other jobs read its tables.  Labels are computed on the executors: every
-accepted point joins its run's broadcast row of final centroids.
+other jobs read its tables.  Labels are computed on the executors, where every
+accepted point meets the final centroids of its run.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkclust.functions.vectors import centroid, mahalanobis, nearest, squares, std_dev, variance
-from chunkclust.operators.assign import MAX_BROADCAST_ROWS, bounded_broadcast, pack_centroids
+from chunkclust.functions.vectors import centroid, mahalanobis, squares, std_dev, variance
+from chunkclust.operators.assign import MAX_BROADCAST_ROWS, bounded_broadcast, place
 from chunkclust.operators.merge import (
     cs_into_ds as _cs_into_ds, cs_into_ds_sequential as _cs_seq, cs_merge as _cs_merge,
     cs_pairs as _cs_pairs, cs_to_ds_target as _cs_target, rs_into_ds as _rs_into_ds,
@@ -21,7 +22,7 @@ from chunkclust.operators.merge import (
 from chunkclust.operators.sample import smallest_by_hash
 from chunkclust.plans.chunked import RUN_COLUMNS, ChunkedJob, ChunkedOptions, ChunkedResult
 from chunkclust.plans.common import cached, input_fingerprint, results_folder, stored_points, valid_runs
-from chunkclust.plans.kmeans_runs import labelled_points
+from chunkclust.plans.kmeans_runs import fitted_runs, labelled_points
 from chunkclust.sources.accepted import chunk_rounds, with_rounds
 from chunkclust.session import checkpoint_root, work_folder
 
@@ -155,8 +156,8 @@ def rs_into_ds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_points(spark: SparkSession, folder: str, res: ChunkedResult) -> DataFrame:
-    runs = res.runs_df()
-    return stored_points(spark, folder).join(runs, "set_id")
+    runs = res.runs_df().select("run_id", "set_id", "label_retained")
+    return stored_points(spark, folder).select("set_id", "point_id", "coords", "truth").join(runs, "set_id")
 
 
 def label_points(points: DataFrame, final_ds: DataFrame, retained: DataFrame | None) -> DataFrame:
@@ -165,16 +166,15 @@ def label_points(points: DataFrame, final_ds: DataFrame, retained: DataFrame | N
     ``points``: run_id, point_id, coords, label_retained.  ``retained``:
     (run_id, point_id) of the final retained set, or None.
     """
-    packed = bounded_broadcast(pack_centroids(
-        final_ds.select("run_id", "cluster_id", centroid("sum", "n").alias("coords")), ["run_id"]))
-    p = points.join(packed, "run_id", "left").withColumn("_b", nearest(F.col("coords"), F.col("cents")))
+    models: dict = {}
+    for run, c in final_ds.select("run_id", "cluster_id", centroid("sum", "n").alias("c")).toPandas().sort_values("cluster_id").groupby("run_id"):
+        models[int(run)] = [(int(run), c.cluster_id.to_numpy(), np.array(c.c.tolist(), float))]
+    p = place(points, "run_id", models).drop("fit")
+    label = F.col("cluster_id")
     if retained is not None:
         p = p.join(retained.select("run_id", "point_id", F.lit(True).alias("_rs")), ["run_id", "point_id"], "left")
-        flag = F.col("label_retained") & F.col("_rs").isNotNull()
-    else:
-        flag = F.lit(False)
-    return p.select("*", F.when(flag, F.lit(-1)).otherwise(F.col("_b.cid")).cast("int").alias("label"),
-                    F.col("_b.dist").alias("dist")).drop("_b", "cents", "_rs")
+        label = F.when(F.col("label_retained") & F.col("_rs").isNotNull(), F.lit(-1)).otherwise(label)
+    return p.withColumn("label", label.cast("int")).drop("cluster_id", "_rs")
 
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,13 +282,9 @@ def label_truth_contingency(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunked_kmeans_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """NMI between the labels of each chunked run and each kmeans run on the same set."""
-    from chunkclust.plans.kmeans_runs import kmeans_assign
-    runs = valid_runs(spark, folder).select("run_id", "set_id", "algo")
-    ch = chunked_labels(spark, folder).join(runs, "run_id").select(
-        "set_id", "point_id", F.col("run_id").alias("chunked_run_id"), F.col("label").alias("a"))
-    km = kmeans_assign(spark, folder).join(runs, "run_id").select(
-        "set_id", "point_id", F.col("run_id").alias("kmeans_run_id"), F.col("cluster_id").alias("b"))
-    pairs = ch.join(km, ["set_id", "point_id"])
+    # Labelled points go on to the centroids of the k-means runs, so the two labelings need no join by point.
+    chunked = _labels(spark, folder).select(F.col("set_id").alias("gid"), "coords", F.col("run_id").alias("chunked_run_id"), F.col("label").alias("a"))
+    pairs = fitted_runs(spark, folder).assign(chunked).select("chunked_run_id", F.col("gid").alias("kmeans_run_id"), "a", F.col("cluster_id").alias("b"))
     return nmi_from_pairs(pairs, ["chunked_run_id", "kmeans_run_id"], "a", "b")
 
 
