@@ -29,12 +29,22 @@ POINTS_SCHEMA = T.StructType([
 ])
 
 
+#: Bytes of landed files in one micro-batch, so that their number grows with the data and not with the files.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
+def landed_points(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the point files of a folder, in micro-batches of about BATCH_BYTES or of so many files."""
+    src = spark.readStream.schema(POINTS_SCHEMA)
+    src = src.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else src.option("maxBytesPerTrigger", BATCH_BYTES)
+    return src.parquet(landing)
+
+
 def run_clean_stream(spark: SparkSession, landing: str, point_sets: DataFrame, state: str,
-                     max_files_per_trigger: int = 1) -> None:
+                     max_files_per_trigger: int | None = None) -> None:
     """Processes every file landed so far (available-now trigger), resuming from the checkpoint."""
     sets = point_sets.select("set_id", "dims")
-    src = (spark.readStream.schema(POINTS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(landing))
+    src = landed_points(spark, landing, max_files_per_trigger)
 
     def batch(df: DataFrame, epoch: int) -> None:
         tagged = _with_reason(df, sets).persist()

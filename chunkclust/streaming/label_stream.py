@@ -17,21 +17,24 @@ from pyspark.sql import functions as F
 from chunkclust.plans.chunked_queries import label_points
 from chunkclust.session import path_exists
 from chunkclust.sources.points import _ROW, _with_reason, resolve_copies
-from chunkclust.streaming.clean_stream import POINTS_SCHEMA
+from chunkclust.streaming.clean_stream import landed_points
+
+#: An accepted delivery is the only one of its point and time.
+_DELIVERY = ["set_id", "point_id", "arrived_at"]
 
 
 def run_label_stream(spark: SparkSession, landing: str, point_sets: DataFrame, runs: DataFrame,
                      final_ds: DataFrame, state: str) -> None:
     """``runs``: (run_id, set_id) of finished runs; ``final_ds``: their final discard summaries."""
     sets = point_sets.select("set_id", "dims")
-    src = spark.readStream.schema(POINTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    src = landed_points(spark, landing)
 
     def batch(df: DataFrame, epoch: int) -> None:
         valid = (_with_reason(df, sets).where(F.col("reason").isNull())
                  .groupBy(*_ROW).agg(F.count(F.lit(1)).alias("copies")).persist())
         valid.write.mode("overwrite").parquet(f"{state}/valid/epoch={epoch}")
         pts = valid.join(F.broadcast(runs), "set_id").withColumn("label_retained", F.lit(False))
-        lab = label_points(pts, final_ds, None).select(*_ROW, "run_id", "label")
+        lab = label_points(pts, final_ds, None).select(*_DELIVERY, "run_id", "label")
         lab.write.mode("overwrite").parquet(f"{state}/labels/epoch={epoch}")
         valid.unpersist()
 
@@ -45,6 +48,6 @@ def current_labels(spark: SparkSession, state: str) -> DataFrame:
     if not path_exists(spark, f"{state}/labels"):
         return spark.createDataFrame([], "run_id long, point_id long, label int")
     v = spark.read.parquet(f"{state}/valid").drop("epoch").groupBy(*_ROW).agg(F.sum("copies").alias("copies"))
-    acc = resolve_copies(v).where(F.col("status") == "accepted").select(*_ROW)
-    lab = spark.read.parquet(f"{state}/labels").drop("epoch").dropDuplicates(_ROW + ["run_id"])
-    return lab.join(acc, _ROW).select("run_id", "point_id", "label")
+    acc = resolve_copies(v).where(F.col("status") == "accepted").select(*_DELIVERY)
+    lab = spark.read.parquet(f"{state}/labels").drop("epoch").dropDuplicates(_DELIVERY + ["run_id"])
+    return lab.join(acc, _DELIVERY).select("run_id", "point_id", "label")
