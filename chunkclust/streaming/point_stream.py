@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from chunkclust.plans.chunked import ChunkedJob, ChunkedOptions, ChunkedResult
 from chunkclust.session import path_exists
 from chunkclust.sources.points import QUARANTINE_COLUMNS, _ROW, _with_reason
-from chunkclust.streaming.clean_stream import POINTS_SCHEMA
+from chunkclust.streaming.clean_stream import landed_points
 
 _WEEK = dt.timedelta(days=7)
 
@@ -193,11 +193,10 @@ class PointStream:
 
 def run_point_stream(spark: SparkSession, landing: str, point_sets: DataFrame, runs: pd.DataFrame, base: str,
                      first_week_start: str, lateness: dt.timedelta = dt.timedelta(days=21),
-                     options: ChunkedOptions | None = None, max_files_per_trigger: int = 1) -> None:
+                     options: ChunkedOptions | None = None, max_files_per_trigger: int | None = None) -> None:
     """Processes every delivery landed so far (available-now trigger), resuming from the checkpoint."""
     ps = PointStream(spark, point_sets, runs, base, first_week_start, lateness, options)
-    src = (spark.readStream.schema(POINTS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(landing))
+    src = landed_points(spark, landing, max_files_per_trigger)
 
     def batch(df: DataFrame, epoch: int) -> None:
         ps.store_batch(df, epoch)
