@@ -38,22 +38,23 @@ class Gate:
 
     def nearest(self, x: np.ndarray) -> np.ndarray:
         """Place in ``ids`` of the nearest cluster by Mahalanobis distance, the lowest id first; -1 where none is near enough."""
-        if not len(self.ids) or not len(x):
-            return np.full(len(x), -1)
-        total = np.zeros((len(x), len(self.ids)))
-        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-            for j in range(x.shape[1]):
-                z = (x[:, j:j + 1] - self.centroids[:, j]) / self.sds[:, j]
-                # A dimension without spread adds nothing.
-                z[:, self.sds[:, j] == 0] = 0
-                total += z * z
-        d = np.sqrt(total)
-        if self.equal_only:
-            for i in np.flatnonzero((self.sds == 0).all(axis=1)):
-                d[:, i] = np.where((x == self.centroids[i]).all(axis=1), 0, np.inf)
-        d[~(d < self.threshold)] = np.inf
-        own = d.argmin(axis=1)
-        return np.where(np.isinf(d[np.arange(len(x)), own]), -1, own)
+        columns, own, best = np.ascontiguousarray(x.T), np.full(len(x), -1), np.full(len(x), float(self.threshold))
+        with np.errstate(invalid="ignore", over="ignore"):
+            for i, (centroid, sd) in enumerate(zip(self.centroids, self.sds)):
+                if self.equal_only and not sd.any():
+                    d = np.where((x == centroid).all(axis=1), 0, np.inf)
+                else:
+                    total = np.zeros(len(x))
+                    # A dimension without spread adds nothing.
+                    for j in np.flatnonzero(sd != 0):
+                        z = columns[j] - centroid[j]
+                        z /= sd[j]
+                        z *= z
+                        total += z
+                    d = np.sqrt(total)
+                less = d < best
+                own[less], best[less] = i, d[less]
+        return own
 
 
 #: By run: its discard clusters and its mini-clusters.
