@@ -6,7 +6,7 @@
 hash range is cut into 4096 buckets, bucket counts (a small table) locate
 the bucket where each group's cut falls, and the same is repeated once
 inside that bucket.  Only the rows of the final sub-bucket -- about n/16M
-of a group -- are ranked with a window.
+of a group -- are ranked with a window, which gives the last row of each sample.
 """
 
 from __future__ import annotations
@@ -37,40 +37,41 @@ def _cuts(counts: list, sizes: dict) -> dict:
     return out
 
 
-def smallest_by_hash(spark: SparkSession, df: DataFrame, key: str, sizes: dict, hash_col: str = "h",
-                     tie_col: str = "point_id") -> DataFrame:
-    """Rows of ``df`` with the ``sizes[key]`` smallest (hash, tie) per key.
+def mark_smallest(spark: SparkSession, df: DataFrame, key: str, sizes: dict, hash_col: str = "h",
+                  tie_col: str = "point_id") -> DataFrame:
+    """``df`` with ``sampled``: whether a row is among the ``sizes[key]`` smallest (hash, tie) of its key.
 
-    Keys missing from ``sizes`` contribute nothing; a size beyond the group
-    size takes the whole group.
+    No two rows of a key share both.  Keys missing from ``sizes`` have no such
+    rows; a size beyond the group size takes the whole group.  Each key's last
+    row is looked up, and every row compares itself with it, so sample and rest
+    are told apart without moving rows.
     """
-    sizes = {k: int(m) for k, m in sizes.items() if m > 0}
-    h = F.col(hash_col)
-    parts = []
-    cur = df.where(F.col(key).isin(list(sizes))) if sizes else df.limit(0)
-    sch = T.StructType([T.StructField(key, T.LongType()), T.StructField("_cut", T.LongType()),
-                        T.StructField("_need", T.LongType()), T.StructField("_all", T.BooleanType())])
+    h, schema = F.col(hash_col), T.StructType([T.StructField(key, T.LongType()), T.StructField("_cut", T.LongType()), T.StructField("_need", T.LongType())])
+    need, cur, whole = {k: int(m) for k, m in sizes.items() if m > 0}, df.select(key, hash_col, tie_col), []
     for level in range(2):
-        shift = 64 - _LEVEL_BITS * (level + 1)
-        bucket = F.shiftright(h, shift) if level == 0 else F.shiftright(h, shift).bitwiseAND(
-            (1 << _LEVEL_BITS) - 1)
-        cur = cur.withColumn("_b", bucket)
-        counts = [(r[0], r[1], r[2]) for r in cur.groupBy(key, "_b").count().collect()]
-        cuts = _cuts(counts, sizes)
-        rows = [(int(k), None if b is None else int(b), int(n), b is None) for k, (b, n) in cuts.items()]
-        cut_df = F.broadcast(spark.createDataFrame(rows, sch))
-        j = cur.join(cut_df, key)
-        parts.append(j.where(F.col("_all") | (F.col("_b") < F.col("_cut"))).drop("_b", "_cut", "_need", "_all"))
-        cur = j.where(~F.col("_all") & (F.col("_b") == F.col("_cut"))).drop("_b", "_cut", "_all")
-        sizes = {k: n for k, (b, n) in cuts.items() if b is not None and n > 0}
-        cur = cur.drop("_need")
-    w = Window.partitionBy(key).orderBy(h, F.col(tie_col))
-    need = F.broadcast(spark.createDataFrame([(int(k), int(n)) for k, n in sizes.items()],
-                                             T.StructType([T.StructField(key, T.LongType()),
-                                                           T.StructField("_need", T.LongType())])))
-    last = (cur.join(need, key).withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") <= F.col("_need")).drop("_r", "_need"))
-    out = parts[0]
-    for p in parts[1:] + [last]:
-        out = out.unionByName(p)
-    return out
+        bucket = F.shiftright(h, 64 - _LEVEL_BITS * (level + 1))
+        cur = cur.where(F.col(key).isin(list(need)))
+        cuts = _cuts([tuple(r) for r in cur.groupBy(key, bucket).count().collect()], need)
+        whole += [k for k, (b, _) in cuts.items() if b is None]
+        rows = [(int(k), int(b), int(n)) for k, (b, n) in cuts.items() if b is not None]
+        need = {k: n for k, _, n in rows}
+        cur = cur.join(F.broadcast(spark.createDataFrame(rows, schema)), key).where(bucket == F.col("_cut")).drop("_cut")
+        if level == 0:
+            cur = cur.drop("_need")
+    ranked = cur.withColumn("_r", F.row_number().over(Window.partitionBy(key).orderBy(h, tie_col)))
+    last = [(int(k), int(x), int(t), False) for k, x, t in ranked.where("_r = _need").select(key, hash_col, tie_col).collect()]
+    last_df = spark.createDataFrame(last + [(int(k), None, None, True) for k in whole], f"{key} long, _h long, _t long, _all boolean")
+    inside = F.col("_all") | (h < F.col("_h")) | ((h == F.col("_h")) & (F.col(tie_col) <= F.col("_t")))
+    return df.join(F.broadcast(last_df), key, "left").withColumn("sampled", F.coalesce(inside, F.lit(False))).drop("_h", "_t", "_all")
+
+
+def smallest_by_hash(spark: SparkSession, df: DataFrame, key: str, sizes: dict, hash_col: str = "h",
+                     tie_col: str = "point_id") -> DataFrame:
+    """Rows of ``df`` that :func:`mark_smallest` marks as sampled."""
+    return mark_smallest(spark, df, key, sizes, hash_col, tie_col).where("sampled").drop("sampled")
+
+
+def unsampled_values(marked: DataFrame) -> DataFrame:
+    """Distinct coordinates of each run that no sampled point has, with their lowest point id."""
+    found = marked.groupBy("run_id", "coords").agg(F.min("point_id").alias("point_id"), F.max("sampled").alias("sampled"))
+    return found.where("not sampled").select("run_id", "point_id", "coords")

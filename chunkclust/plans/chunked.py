@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 from chunkclust.operators.kmeans import KMeansSpec, fit_kmeans
 from chunkclust.operators.model import Clusters, Summary, fold, merge_close
 from chunkclust.operators.routing import Gate, route, routed_summaries
-from chunkclust.operators.sample import smallest_by_hash
+from chunkclust.operators.sample import mark_smallest, unsampled_values
 from chunkclust.operators.summary import SUMMARY, SUMMARY_TYPES, summarize
 from chunkclust.session import checkpoint_root, path_exists
 
@@ -242,14 +242,10 @@ class ChunkedJob:
             n0 = int(self.n0.get(int(self.runs.loc[run, "set_id"]), 0))
             sizes[run] = math.floor(Decimal(repr(float(self.runs.loc[run, "sample_ratio"]))) * n0)
         h = F.xxhash64(F.col("seed"), F.col("run_id"), F.lit("sample"), F.col("point_id"))
-        sample = smallest_by_hash(self.spark, p0.withColumn("h", h), "run_id", sizes)
-        self._write(sample.select("run_id", "point_id", "coords"), r, "sample")
+        marked = mark_smallest(self.spark, p0.withColumn("h", h), "run_id", sizes)
+        self._write(marked.where("sampled").select("run_id", "point_id", "coords"), r, "sample")
         sample = self.spark.read.schema(_POINT).parquet(f"{self._rd(r)}/sample")
-        if self.options.complement == "by_value":
-            comp = (p0.groupBy("run_id", "coords").agg(F.min("point_id").alias("point_id"))
-                    .join(sample.select("run_id", "coords").distinct(), ["run_id", "coords"], "left_anti"))
-        else:
-            comp = p0.join(sample.select("run_id", "point_id"), ["run_id", "point_id"], "left_anti")
+        comp = unsampled_values(marked) if self.options.complement == "by_value" else marked.where("not sampled")
         self._write(comp.select("run_id", "point_id", "coords"), r, "complement")
         comp = self.spark.read.schema(_POINT).parquet(f"{self._rd(r)}/complement")
 
