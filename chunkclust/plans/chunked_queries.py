@@ -22,7 +22,7 @@ from chunkclust.operators.merge import (
     cs_into_ds as _cs_into_ds, cs_into_ds_sequential as _cs_seq, cs_merge as _cs_merge,
     cs_pairs as _cs_pairs, cs_to_ds_target as _cs_target, rs_into_ds as _rs_into_ds,
 )
-from chunkclust.operators.sample import mark_smallest
+from chunkclust.operators.sample import mark_smallest, unsampled_values
 from chunkclust.plans.chunked import RUN_COLUMNS, ChunkedJob, ChunkedOptions, ChunkedResult
 from chunkclust.plans.common import cached, input_fingerprint, results_folder, stored_points, valid_runs
 from chunkclust.plans.kmeans_runs import fitted_runs, labelled_points
@@ -482,8 +482,4 @@ def sample_complement(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_complement_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct round-0 coordinate vectors equal to no sampled point (the set difference on values)."""
-    acc = with_rounds(stored_points(spark, folder)).where(F.col("round_id") == 0)
-    runs = valid_runs(spark, folder, "chunked").select("run_id", "set_id")
-    p = acc.join(runs, "set_id").groupBy("run_id", "coords").agg(F.min("point_id").alias("point_id"))
-    s = exact_sample(spark, folder).select("run_id", "coords").distinct()
-    return p.join(s, ["run_id", "coords"], "left_anti").select("run_id", "point_id", "coords")
+    return unsampled_values(_first_chunk(spark, folder))
