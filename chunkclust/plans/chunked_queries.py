@@ -201,9 +201,19 @@ def retained_flag(spark: SparkSession, folder: str) -> DataFrame:
 def retained_flag_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """Points whose coordinates equal those of any final retained point."""
     res = fitted_chunked(spark, folder)
-    rs = res.retained().select("run_id", "coords").distinct().withColumn("_hit", F.lit(True))
-    return (_run_points(spark, folder, res).join(rs, ["run_id", "coords"], "left")
-            .select("run_id", "point_id", F.col("_hit").isNotNull().alias("retained")))
+    rs = res.retained().select("run_id", "coords").distinct()
+    return equal_to_any(_run_points(spark, folder, res), rs).select("run_id", "point_id", "retained")
+
+
+def equal_to_any(points: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``points`` with ``retained``: whether the distinct ``vectors`` (run_id, coords) of their run hold their coordinates.
+
+    Rows meet by a hash of the coordinates, which sorts far faster than they do, and are then compared in full.
+    """
+    p, v = (df.withColumn("_h", F.xxhash64("coords")) for df in (points, vectors))
+    v = v.select(F.col("run_id").alias("_run"), F.col("_h").alias("_vh"), F.col("coords").alias("_v"))
+    same = (F.col("run_id") == F.col("_run")) & (F.col("_h") == F.col("_vh")) & (F.col("coords") == F.col("_v"))
+    return p.join(v, same, "left").withColumn("retained", F.col("_run").isNotNull()).drop("_h", "_run", "_vh", "_v")
 
 
 def assignments_json(spark: SparkSession, folder: str, buckets: int = 256) -> DataFrame:
