@@ -27,7 +27,7 @@ from chunkclust.plans.chunked import RUN_COLUMNS, ChunkedJob, ChunkedOptions, Ch
 from chunkclust.plans.common import cached, input_fingerprint, results_folder, stored_points, valid_runs
 from chunkclust.plans.kmeans_runs import fitted_runs, labelled_points
 from chunkclust.sources.accepted import chunk_rounds, with_rounds
-from chunkclust.session import checkpoint_root, work_folder
+from chunkclust.session import checkpoint_root, ship_package, side_by_side, work_folder
 
 
 def _runs_pdf(spark: SparkSession, folder: str) -> pd.DataFrame:
@@ -246,8 +246,16 @@ def label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return c.join(ds, ["run_id", "label"], "left")
 
 
+def _fit_all(spark: SparkSession, folder: str) -> None:
+    """Fits the chunked runs and the kmeans runs at the same time; both read the stored points."""
+    stored_points(spark, folder)
+    ship_package(spark)
+    side_by_side(spark, lambda: fitted_chunked(spark, folder), lambda: fitted_runs(spark, folder))
+
+
 def all_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(run_id, point_id, label, coords, truth) of chunked runs and of kmeans runs."""
+    _fit_all(spark, folder)
     km = labelled_points(spark, folder).withColumnRenamed("cluster_id", "label")
     columns = ["run_id", "point_id", "label", "coords", "truth"]
     return _labels(spark, folder).select(*columns).unionByName(km.select(*columns))
@@ -295,6 +303,7 @@ def label_truth_contingency(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunked_kmeans_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """NMI between the labels of each chunked run and each kmeans run on the same set."""
+    _fit_all(spark, folder)
     # Labelled points go on to the centroids of the k-means runs, so the two labelings need no join by point.
     chunked = _labels(spark, folder).select(F.col("set_id").alias("gid"), "coords", F.col("run_id").alias("chunked_run_id"), F.col("label").alias("a"))
     pairs = fitted_runs(spark, folder).assign(chunked).select("chunked_run_id", F.col("gid").alias("kmeans_run_id"), "a", F.col("cluster_id").alias("b"))
