@@ -44,7 +44,7 @@ from chunkclust.operators.model import Clusters, Summary, fold, merge_close
 from chunkclust.operators.routing import Gate, route, routed_summaries
 from chunkclust.operators.sample import mark_smallest, unsampled_values
 from chunkclust.operators.summary import SUMMARY, SUMMARY_TYPES, summarize
-from chunkclust.session import checkpoint_root, path_exists
+from chunkclust.session import checkpoint_root, path_exists, ship_package, side_by_side
 
 RUN_COLUMNS = ["run_id", "set_id", "dims", "k", "large_k", "max_iter", "init", "very_few", "alpha",
                "sample_ratio", "start_mode", "merge_cs", "label_retained", "seed"]
@@ -187,8 +187,10 @@ class ChunkedJob:
     def _route(self, r: int, pts: DataFrame, ids):
         """Routes ``pts`` (run_id, point_id, coords) against the frozen model, then updates it."""
         model = self._route_model(ids)
-        self._write(route(pts, model).withColumn("round_id", F.lit(r)), r, "routes")
-        for x in routed_summaries(pts, model).toPandas().itertuples():
+        ship_package(self.spark)
+        _, found = side_by_side(self.spark, lambda: self._write(route(pts, model).withColumn("round_id", F.lit(r)), r, "routes"),
+                                lambda: routed_summaries(pts, model).toPandas())
+        for x in found.itertuples():
             run = int(x.run_id)
             if x.set_kind == "RS":
                 self.m.rs[run] = self.m.rs.get(run, 0) + int(x.n)
@@ -243,10 +245,10 @@ class ChunkedJob:
             sizes[run] = math.floor(Decimal(repr(float(self.runs.loc[run, "sample_ratio"]))) * n0)
         h = F.xxhash64(F.col("seed"), F.col("run_id"), F.lit("sample"), F.col("point_id"))
         marked = mark_smallest(self.spark, p0.withColumn("h", h), "run_id", sizes)
-        self._write(marked.where("sampled").select("run_id", "point_id", "coords"), r, "sample")
-        sample = self.spark.read.schema(_POINT).parquet(f"{self._rd(r)}/sample")
         comp = unsampled_values(marked) if self.options.complement == "by_value" else marked.where("not sampled")
-        self._write(comp.select("run_id", "point_id", "coords"), r, "complement")
+        side_by_side(self.spark, lambda: self._write(marked.where("sampled").select("run_id", "point_id", "coords"), r, "sample"),
+                     lambda: self._write(comp.select("run_id", "point_id", "coords"), r, "complement"))
+        sample = self.spark.read.schema(_POINT).parquet(f"{self._rd(r)}/sample")
         comp = self.spark.read.schema(_POINT).parquet(f"{self._rd(r)}/complement")
 
         def of(points: DataFrame, runs: list, phase: int) -> DataFrame:
